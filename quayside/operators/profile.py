@@ -69,6 +69,7 @@ def group_status_by_aggregate(df: DataFrame, group: Sequence[str], flag: str, ou
     The aggregate is combined map-side, so a group holding a large share of
     the rows does not end up in a single window partition.
     """
-    status = df.groupBy(*group).agg(F.bool_and(F.coalesce(F.col(flag), F.lit(False))).alias(out))
-    return df.join(status, on=[F.col(g).eqNullSafe(status[g]) for g in group], how="left").drop(
-        *[status[g] for g in group])
+    status = df.groupBy(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)]).agg(
+        F.bool_and(F.coalesce(F.col(flag), F.lit(False))).alias(out))
+    cond = [df[g].eqNullSafe(status[f"_g{i}"]) for i, g in enumerate(group)]
+    return df.join(status, on=cond, how="left").drop(*[f"_g{i}" for i in range(len(group))])

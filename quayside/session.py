@@ -27,6 +27,7 @@ def local_session(app_name: str = "quayside", cores: str = "*", shuffle_partitio
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+        builder = builder.config("spark.sql.warehouse.dir", checkpoint_dir.rstrip("/") + "-warehouse")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,3 +66,27 @@ def file_digests(spark: SparkSession, path: str, pattern: str = "*") -> DataFram
     """SHA-256 of every file under ``path``, computed on the executors."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
             .load(path).select("path", "length", F.sha2(F.col("content"), 256).alias("sha256")))
+
+
+def input_checksums(spark: SparkSession, folder: str, expected: list[str]) -> DataFrame:
+    """Check the expected inputs of a folder: one row per file found, or one row per missing input.
+
+    ``expected`` names entries directly below ``folder`` (a file, or a table
+    folder whose part files are each digested).  Columns: ``expected``,
+    ``path``, ``size``, ``sha256``, ``present`` and ``digest_in_name`` (the
+    file name carries its own digest, as checksum-named deliveries do).
+    Digests are computed on the executors; the manifest is the caller's
+    short list, so it is the side that is broadcast.
+    """
+    root = folder.rstrip("/")
+    files = file_digests(spark, root).withColumn(
+        "_rel", F.regexp_replace(F.col("path"), r"^.*?" + re.escape(re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "", root)) + "/", ""))
+    files = files.withColumn("_top", F.element_at(F.split("_rel", "/"), 1))
+    manifest = spark.createDataFrame([(name,) for name in expected], "expected STRING")
+    joined = files.join(F.broadcast(manifest), files["_top"] == manifest["expected"], "right")
+    name = F.element_at(F.split(F.col("path"), "/"), -1)
+    return joined.select(
+        "expected", "path", "length", "sha256",
+        F.col("path").isNotNull().alias("present"),
+        F.coalesce(F.lower(name).contains(F.col("sha256")), F.lit(False)).alias("digest_in_name"),
+    ).withColumnRenamed("length", "size")

@@ -8,3 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread_for_cpu_work(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin when the input scans as fewer tasks than the session has cores.
+
+    A large table already splits into many more tasks than there are cores
+    and is returned as it is (no shuffle).  A small input that lands in one
+    file or row group would otherwise leave CPU-heavy parsing to a single
+    core.  Streams are returned as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -20,6 +20,11 @@ def optional_numeric(text: Column) -> Column:
 
 
 def duration_seconds(text: Column, sep: str = ":") -> Column:
-    """Base-60 text of any length (``h:mm:ss``, ``mm:ss``, ...) to seconds; NULL if a part is not a number."""
+    """Base-60 text of any length (``h:mm:ss``, ``mm:ss.ffffff``, ...) to seconds; NULL if a part is not a number.
+
+    Exact to the microsecond: parts are read as decimals, so a fractional
+    last part keeps its digits.
+    """
     parts = F.split(text, sep)
-    return F.aggregate(parts, F.lit(0).cast("bigint"), lambda acc, x: acc * 60 + x.try_cast("bigint"))
+    return F.aggregate(parts, F.lit(0).cast("decimal(38,6)"),
+                       lambda acc, x: (acc * 60 + x.try_cast("decimal(38,6)")).cast("decimal(38,6)"))

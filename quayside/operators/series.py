@@ -1,9 +1,10 @@
 """Ordered computations over keyed series: runs, balance points, segments, inversions, ranks.
 
 Each operator takes a long table of ``(group..., order..., value)`` rows and
-works per group with window functions or grouped aggregates, so a series is
-never gathered into one Python object.  Order columns must make the order
-within a group unique.
+works per group with grouped aggregates or the block-wise ordered scans of
+``quayside.operators.ordered``, so a series is never gathered into one
+Python object and a group holding most of the rows is still spread over
+many tasks.  Order columns must make the order within a group unique.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators import ordered
+
 
 def _cols(names: Sequence[str] | str) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
@@ -26,12 +29,14 @@ def rising_run_length(df: DataFrame, group: Sequence[str] | str, order: Sequence
     the previous one; the run length is the row's place within its run.
     """
     g, o = _cols(group), _cols(order)
-    w = Window.partitionBy(*g).orderBy(*o)
-    prev = F.lag(value).over(w)
-    starts = df.withColumn("_start", F.when(prev.isNull() | (F.col(value) < prev), 1).otherwise(0))
-    runs = starts.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    wr = Window.partitionBy(*g, "_run").orderBy(*o)
-    return runs.withColumn(out, F.row_number().over(wr).cast("bigint")).drop("_start", "_run")
+    blocked = ordered.ordered_blocks(df, g, o)
+    with_prev = ordered.previous_values(blocked, g, o, [value], prefix="_p_")
+    prev = F.col(f"_p_{value}")
+    numbered = ordered.running(with_prev, g, o, {"_pos": ("sum", F.lit(1).cast("bigint"))})
+    start = prev.isNull() | (F.col(value) < prev)
+    runs = ordered.running(numbered, g, o, {"_start_pos": ("max", F.when(start, F.col("_pos")))})
+    return (runs.withColumn(out, (F.col("_pos") - F.col("_start_pos") + 1).cast("bigint"))
+            .drop("_pos", "_start_pos", f"_p_{value}", "_p_exists", ordered.BLOCK))
 
 
 def balance_points(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
@@ -42,11 +47,13 @@ def balance_points(df: DataFrame, group: Sequence[str] | str, order: Sequence[st
     report ``-1`` and a count of 0.
     """
     g, o = _cols(group), _cols(order)
-    w = Window.partitionBy(*g).orderBy(*o)
-    before = F.coalesce(F.sum(flow).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    total = F.sum(flow).over(Window.partitionBy(*g))
-    pos = (F.row_number().over(w) - 1).cast("bigint")
-    marked = df.select(*g, pos.alias("_pos"), before.alias("_before"), total.alias("_total"), F.col(flow).alias("_f"))
+    blocked = ordered.ordered_blocks(df.select(*g, *o, F.col(flow).alias("_f")), g, o)
+    scanned = ordered.running(blocked, g, o, {"_upto": ("sum", F.col("_f")),
+                                              "_n": ("sum", F.lit(1).cast("bigint"))})
+    totals = blocked.groupBy(*g).agg(F.coalesce(F.sum("_f"), F.lit(0)).alias("_total"))
+    marked = scanned.join(totals, on=g).select(
+        *g, (F.col("_n") - 1).alias("_pos"), F.col("_total"), F.col("_f"),
+        (F.coalesce(F.col("_upto"), F.lit(0)) - F.coalesce(F.col("_f"), F.lit(0))).alias("_before"))
     balanced = F.col("_before") == (F.col("_total") - F.col("_before") - F.col("_f"))
     return marked.groupBy(*g).agg(
         F.coalesce(F.min(F.when(balanced, F.col("_pos"))), F.lit(-1).cast("bigint")).alias("first_position"),
@@ -63,9 +70,9 @@ def widest_segment(df: DataFrame, group: Sequence[str] | str, order: Sequence[st
     Groups shorter than ``parts`` give no row.
     """
     g, o = _cols(group), _cols(order)
-    w = Window.partitionBy(*g).orderBy(*o)
-    size = F.floor(F.count(F.lit(1)).over(Window.partitionBy(*g)) / parts)
-    numbered = df.select(*g, F.col(value).alias("_v"), F.row_number().over(w).alias("_pos"), size.alias("_m"))
+    blocked = ordered.ordered_blocks(df.select(*g, *o, F.col(value).alias("_v")), g, o)
+    sizes = blocked.groupBy(*g).agg(F.floor(F.count(F.lit(1)) / parts).alias("_m"))
+    numbered = ordered.row_numbers(blocked, g, o, "_pos").join(sizes, on=g)
     in_parts = numbered.filter((F.col("_m") > 0) & (F.col("_pos") <= F.col("_m") * parts))
     seg = in_parts.withColumn("segment", F.ceil(F.col("_pos") / F.col("_m")).cast("int"))
     ranges = seg.groupBy(*g, "segment").agg((F.max("_v") - F.min("_v")).alias("price_range"))
@@ -110,29 +117,33 @@ def order_inversions(df: DataFrame, group: Sequence[str] | str, order: Sequence[
     above ``cap`` it reports -1.  Instead of a quadratic self-join, each
     value's dense rank is split into bits: for every bit position and every
     prefix of higher bits, a row whose bit is 0 pairs with the earlier rows
-    of the same prefix whose bit is 1.  That is ``n log n`` rows and one sort.
+    of the same prefix whose bit is 1.  That is ``n log n`` rows, scanned block-wise.
 
     ``far_ahead`` counts rows whose place in ``(value, order)`` order is more
     than ``jump`` places later than their actual place.
     """
     g, o = _cols(group), _cols(order)
-    w_act = Window.partitionBy(*g).orderBy(*o)
-    w_sorted = Window.partitionBy(*g).orderBy(F.col("_v").asc_nulls_last(), *o)
     base = df.select(*g, *o, F.col(value).alias("_v"))
-    ranks = (base.select(*g, "_v").filter(F.col("_v").isNotNull()).distinct()
-             .withColumn("_r", F.dense_rank().over(Window.partitionBy(*g).orderBy("_v")) - 1))
+    values = base.select(*g, "_v").filter(F.col("_v").isNotNull()).distinct()
+    ranks = ordered.row_numbers(ordered.ordered_blocks(values, g, ["_v"]), g, ["_v"], "_r1").select(
+        *g, "_v", (F.col("_r1") - 1).alias("_r"))
     ranked = base.join(ranks, on=[*g, "_v"], how="left")
     bits = ranked.groupBy(*g).agg(F.max("_r").alias("_maxr")).withColumn(
         "_nbits", F.greatest(F.lit(1), F.length(F.bin(F.col("_maxr")))))
     exploded = (ranked.filter(F.col("_r").isNotNull()).join(bits, on=g)
                 .withColumn("_b", F.explode(F.sequence(F.lit(0), F.col("_nbits") - 1)))
-                .withColumn("_bit", F.expr("shiftright(_r, _b) & 1"))
-                .withColumn("_prefix", F.expr("shiftright(_r, _b + 1)")))
-    w_bits = Window.partitionBy(*g, "_b", "_prefix").orderBy(*o).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_ones = F.coalesce(F.sum("_bit").over(w_bits), F.lit(0))
-    pairs = (exploded.withColumn("_ones", earlier_ones)
-             .groupBy(*g).agg(F.sum(F.when(F.col("_bit") == 0, F.col("_ones")).otherwise(0)).alias("_inv")))
-    places = base.select(*g, (F.row_number().over(w_sorted) - F.row_number().over(w_act)).alias("_ahead"))
+                .select(*g, *o, "_b", F.expr("shiftright(_r, _b) & 1").alias("_bit"),
+                        F.expr("shiftright(_r, _b + 1)").alias("_prefix")))
+    key = [*g, "_b", "_prefix"]
+    ones = ordered.running(ordered.ordered_blocks(exploded, key, o), key, o,
+                           {"_ones": ("sum", F.col("_bit"))}, include_current=False)
+    pairs = ones.groupBy(*g).agg(
+        F.sum(F.when(F.col("_bit") == 0, F.coalesce(F.col("_ones"), F.lit(0))).otherwise(0)).alias("_inv"))
+    actual = ordered.row_numbers(ordered.ordered_blocks(base, g, o), g, o, "_act").select(*g, *o, "_act")
+    by_value = base.withColumn("_vnull", F.col("_v").isNull())
+    sorted_o = ["_vnull", "_v", *o]
+    in_value_order = ordered.row_numbers(ordered.ordered_blocks(by_value, g, sorted_o), g, sorted_o, "_srt")
+    places = in_value_order.join(actual, on=[*g, *o]).select(*g, (F.col("_srt") - F.col("_act")).alias("_ahead"))
     lines = places.groupBy(*g).agg(F.count(F.lit(1)).alias("lines"),
                                    F.count_if(F.col("_ahead") > jump).alias("far_ahead"))
     inv = F.coalesce(F.col("_inv"), F.lit(0)).cast("bigint")
@@ -144,53 +155,57 @@ def dense_rank_against_board(board: DataFrame, probes: DataFrame, key: Sequence[
                              value: str, out: str = "rank") -> DataFrame:
     """Rank each probe as 1 + the number of distinct board values above it, per key.
 
-    The board's distinct values are counted per key and value, then matched to
-    probes with a running count over the union of board and probe rows, so no
-    probe is compared with every board value.
+    The board's distinct values are matched to probes with a running count
+    over the union of board and probe rows (values must be numeric), so no
+    probe is compared with every board value and a hot key spans many tasks.
     """
     k = _cols(key)
-    distinct_board = board.select(*k, F.col(value).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-    marks = distinct_board.select(*k, "_v", F.lit(1).alias("_is_board"), F.lit(None).cast("long").alias("_pid"))
-    probe_rows = probes.withColumn("_pid", F.monotonically_increasing_id())
-    probe_marks = probe_rows.select(*k, F.col(value).alias("_v"), F.lit(0).alias("_is_board"), "_pid")
-    both = marks.unionByName(probe_marks)
-    # Board values strictly above a probe: order descending, board rows after probes on ties.
-    w = Window.partitionBy(*k).orderBy(F.col("_v").desc(), F.col("_is_board").asc()).rowsBetween(
-        Window.unboundedPreceding, 0)
-    counted = both.withColumn("_above", F.sum("_is_board").over(w)).filter(F.col("_is_board") == 0)
-    ranks = counted.select("_pid", (F.col("_above") + 1).cast("bigint").alias(out))
-    return probe_rows.join(ranks, on="_pid").drop("_pid")
+    board_marks = (board.select(*k, F.col(value).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
+                   .withColumn("_is_board", F.lit(1)))
+    probe_marks = probes.withColumn("_v", F.col(value)).withColumn("_is_board", F.lit(0))
+    both = (probe_marks.unionByName(board_marks, allowMissingColumns=True)
+            .withColumn("_vnull", F.col("_v").isNull()).withColumn("_neg", -F.col("_v")))
+    # Board values strictly above a probe: values descending (NULL last), probes before board rows on ties.
+    order = ["_vnull", "_neg", "_is_board"]
+    counted = ordered.running(ordered.ordered_blocks(both, k, order), k, order,
+                              {"_above": ("sum", F.col("_is_board"))})
+    return (counted.filter(F.col("_is_board") == 0)
+            .withColumn(out, (F.coalesce(F.col("_above"), F.lit(0)) + 1).cast("bigint"))
+            .drop("_v", "_is_board", "_vnull", "_neg", "_above", ordered.BLOCK))
 
 
 def drop_repeats(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
                  compare: Sequence[str]) -> DataFrame:
     """Drop rows whose ``compare`` columns equal (NULL-safe) those of the previous row of the group."""
     g, o = _cols(group), _cols(order)
-    w = Window.partitionBy(*g).orderBy(*o)
-    first = F.row_number().over(w) == 1
+    blocked = ordered.ordered_blocks(df, g, o)
+    with_prev = ordered.previous_values(blocked, g, o, list(compare), prefix="_p_")
     same: Column = F.lit(True)
     for c in compare:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    return df.withColumn("_keep", first | ~same).filter("_keep").drop("_keep")
+        same = same & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+    keep = ~F.col("_p_exists") | ~same
+    return with_prev.filter(keep).drop(*[f"_p_{c}" for c in compare], "_p_exists", ordered.BLOCK)
 
 
 def timeline(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str, ts: str,
              seq: str = "seq", gap: str = "gap_seconds") -> DataFrame:
     """Number each group's rows from 1 and give the seconds since the previous row (0 for the first)."""
     g, o = _cols(group), _cols(order)
-    w = Window.partitionBy(*g).orderBy(*o)
     seconds = F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(1_000_000.0)
-    prev = F.lag(seconds).over(w)
-    return (df.withColumn(seq, F.row_number().over(w).cast("bigint"))
-            .withColumn(gap, F.coalesce(seconds - prev, F.lit(0.0))))
+    blocked = ordered.ordered_blocks(df.withColumn("_sec", seconds), g, o)
+    with_prev = ordered.previous_values(blocked, g, o, ["_sec"], prefix="_p_")
+    numbered = ordered.row_numbers(with_prev, g, o, seq)
+    return (numbered.withColumn(gap, F.coalesce(F.col("_sec") - F.col("_p__sec"), F.lit(0.0)))
+            .drop("_sec", "_p__sec", "_p_exists", ordered.BLOCK))
 
 
 def successor_pairs(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str, value: str,
                     start: str = "^", end: str = "$") -> DataFrame:
     """Distinct 'is followed by' pairs with start and end markers, and how many groups produce each."""
     g, o = _cols(group), _cols(order)
-    w = Window.partitionBy(*g).orderBy(*o)
-    steps = df.select(*g, F.coalesce(F.lag(value).over(w), F.lit(start)).alias("a"), F.col(value).alias("b"))
+    blocked = ordered.ordered_blocks(df.select(*g, *o, value), g, o)
+    with_prev = ordered.previous_values(blocked, g, o, [value], prefix="_p_")
+    steps = with_prev.select(*g, F.coalesce(F.col(f"_p_{value}"), F.lit(start)).alias("a"), F.col(value).alias("b"))
     lasts = df.groupBy(*g).agg(F.max_by(F.col(value), F.struct(*o)).alias("a")).select(*g, "a", F.lit(end).alias("b"))
     pairs = steps.unionByName(lasts)
     return pairs.groupBy(F.col("a").alias("topic_a"), F.col("b").alias("topic_b")).agg(
@@ -198,7 +213,16 @@ def successor_pairs(df: DataFrame, group: Sequence[str] | str, order: Sequence[s
 
 
 def top_k(df: DataFrame, group: Sequence[str] | str, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group by ``order``, numbered from 1."""
+    """The first ``k`` rows of each group by ``order``, numbered from 1.
+
+    Each group is first cut to its top ``k`` within hash buckets of its rows
+    (a hot group spreads over every bucket), then the survivors, at most
+    ``k`` per bucket, are ranked per group.  The result is exact.
+    """
     g = _cols(group)
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = df.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)))
+    local = Window.partitionBy(*g, "_bucket").orderBy(*order)
+    survivors = salted.withColumn("_r", F.row_number().over(local)).filter(F.col("_r") <= k).drop("_r", "_bucket")
     w = Window.partitionBy(*g).orderBy(*order)
-    return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= k)
+    return survivors.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= k)

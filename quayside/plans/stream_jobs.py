@@ -98,8 +98,10 @@ def tennis_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _records(spark, data_dir)
     start = r.groupBy("msg_key").agg(F.min("ts").alias("_t0"))
     secs = (F.unix_micros(F.col("ts").cast("timestamp")) - F.unix_micros(F.col("_t0").cast("timestamp")))
-    with_clock = r.join(start, "msg_key").withColumn("_s", (secs / 1_000_000).cast("bigint")).withColumn(
-        "clock", F.format_string("%d:%02d:%02d", F.col("_s") / 3600, (F.col("_s") / 60) % 60, F.col("_s") % 60))
+    us = F.col("_us")
+    with_clock = r.join(start, "msg_key").withColumn("_us", secs).withColumn(
+        "clock", F.format_string("%d:%02d:%02d.%06d", F.floor(us / 3_600_000_000), F.floor(us / 60_000_000) % 60,
+                                 F.floor(us / 1_000_000) % 60, us % 1_000_000))
     events = with_clock.select(
         F.col("msg_key").alias("match_id"), "clock", numbers.duration_seconds(F.col("clock")).alias("elapsed"),
         F.concat_ws("|", "topic", "kpartition", "koffset", F.coalesce(F.col("value").cast("string"), F.lit(""))).alias(

@@ -123,7 +123,8 @@ def order_inversions(df: DataFrame, group: Sequence[str] | str, order: Sequence[
     than ``jump`` places later than their actual place.
     """
     g, o = _cols(group), _cols(order)
-    base = df.select(*g, *o, F.col(value).alias("_v"))
+    in_order = ordered.ordered_blocks(df.select(*g, *o, F.col(value).alias("_v")), g, o)
+    base = in_order.drop(ordered.BLOCK)
     values = base.select(*g, "_v").filter(F.col("_v").isNotNull()).distinct()
     ranks = ordered.row_numbers(ordered.ordered_blocks(values, g, ["_v"]), g, ["_v"], "_r1").select(
         *g, "_v", (F.col("_r1") - 1).alias("_r"))
@@ -139,7 +140,7 @@ def order_inversions(df: DataFrame, group: Sequence[str] | str, order: Sequence[
                            {"_ones": ("sum", F.col("_bit"))}, include_current=False)
     pairs = ones.groupBy(*g).agg(
         F.sum(F.when(F.col("_bit") == 0, F.coalesce(F.col("_ones"), F.lit(0))).otherwise(0)).alias("_inv"))
-    actual = ordered.row_numbers(ordered.ordered_blocks(base, g, o), g, o, "_act").select(*g, *o, "_act")
+    actual = ordered.row_numbers(in_order, g, o, "_act").select(*g, *o, "_act")
     by_value = base.withColumn("_vnull", F.col("_v").isNull())
     sorted_o = ["_vnull", "_v", *o]
     in_value_order = ordered.row_numbers(ordered.ordered_blocks(by_value, g, sorted_o), g, sorted_o, "_srt")

@@ -138,3 +138,6 @@ SELECT ubo_type AS form, false AS folded, count(*) AS rows FROM owners GROUP BY
 UNION ALL
 SELECT upper(ubo_type), true, count(*) FROM owners GROUP BY upper(ubo_type)
 """
+
+# The ERROR rows of the classification, in the same SQL terms.
+CLASSIFICATION_ERRORS_SQL = "SELECT * FROM (" + CLASSIFY_TRANSACTIONS_SQL + ") c WHERE trans_type = 'ERROR'"

@@ -222,3 +222,12 @@ def test_fetch_with_injected_fetcher(spark):
     got = file_jobs.fetch_pages(pages.select("page_id", "url"), fetcher=from_table)
     assert got.filter("error IS NOT NULL").count() == 0
     assert json.dumps(sorted((r["url"], r["body"]) for r in got.collect())) == json.dumps(sorted(bodies.items()))
+
+
+def test_feed_schema_capture_many_types_uses_one_aggregate(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(feed, "FILE_INFERENCE_TYPES", 1)
+    out = {r["msg_type"]: r for r in file_jobs.feed_schema_capture(spark, sf0001).collect()}
+    assert out["12"]["ddl"].startswith("OBJECT<") and "bookEntry_" in out["12"]["ddl"]
+    monkeypatch.undo()
+    exact = {r["msg_type"]: r["lines"] for r in file_jobs.feed_schema_capture(spark, sf0001).collect()}
+    assert {t: r["lines"] for t, r in out.items()} == exact

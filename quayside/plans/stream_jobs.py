@@ -21,15 +21,26 @@ from quayside.streaming import feed as feed_stream
 from quayside.streaming import topics
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None,
+            spread: bool = False) -> DataFrame:
+    """The table read as a stream of its files.
+
+    A micro-batch gets one task per file.  With ``spread`` (for CPU-heavy
+    parsing), when the table is held in fewer files than the session has
+    cores, each micro-batch is spread round-robin first; a table of many
+    files is not shuffled.
+    """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    return read_stream(spark, path, spark.read.parquet(path).schema, max_files_per_trigger=max_files)
+    table = spark.read.parquet(path)
+    stream = read_stream(spark, path, table.schema, max_files_per_trigger=max_files)
+    cores = spark.sparkContext.defaultParallelism
+    return stream.repartition(cores) if spread and len(table.inputFiles()) < cores else stream
 
 
 def stream_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed report kept as running state over the feed read as a stream."""
     out = scratch_path(spark, "feed-report")
-    q = feed_stream.start_report(_stream(spark, data_dir, "feed_lines"), f"{out}/report", f"{out}/checkpoint")
+    q = feed_stream.start_report(_stream(spark, data_dir, "feed_lines", spread=True), f"{out}/report", f"{out}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{out}/report")
 
@@ -37,7 +48,7 @@ def stream_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders routed from the feed read as a stream (definitions and rejects land beside them)."""
     out = scratch_path(spark, "feed-parse")
-    q = feed_stream.start_parse(_stream(spark, data_dir, "feed_lines"), out, f"{out}/checkpoint")
+    q = feed_stream.start_parse(_stream(spark, data_dir, "feed_lines", spread=True), out, f"{out}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{out}/orders").drop("batch_id")
 

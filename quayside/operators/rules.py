@@ -4,11 +4,12 @@ Each rule sees the row as earlier rules left it.  A rule becomes one
 projection: the condition (NULL counts as false) selects rows, the target
 column takes the new value cast to its type, and a counter records the hit.
 Rules are configuration, a few hundred at most, so they are read to the
-driver and compiled into column expressions; the data never leaves Spark.
+driver and compiled into SQL expressions; the data never leaves Spark.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -25,29 +26,48 @@ def rules_from_table(rules: DataFrame, order: str = "rule_id", column: str = "co
     return [(r[column], r[set_expr], r[where_expr]) for r in rules.orderBy(order).collect()]
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def apply_rules(df: DataFrame, rules: Sequence[tuple[str, str, str]], hits: str = HITS,
                 checkpoint_every: int = 0) -> DataFrame:
     """Apply rules in order; adds ``hits``, the number of rules whose condition held for the row.
 
-    With ``checkpoint_every`` > 0 the lineage is cut every that many rules
-    (long chains otherwise make plans that are slow to analyse); checkpoints
-    go to the shared folder named by ``spark.checkpoint.dir``.
+    The chain is stated as one SQL query of nested projections, one per
+    rule, so it is analysed once; building it step by step through the
+    DataFrame API would re-analyse the growing plan after every rule.  A
+    column that a rule rewrites is referenced twice by the next rule, so
+    Catalyst keeps the projections apart instead of inlining them into one
+    expression that grows with every rule.  With ``checkpoint_every`` > 0
+    the lineage is cut every that many rules, in the shared folder named
+    by ``spark.checkpoint.dir``.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    out = df.withColumn(hits, F.lit(0))
-    if checkpoint_every:
-        checkpoint_root(df.sparkSession)
-    for i, (column, set_expr, where_expr) in enumerate(rules, start=1):
+    spark = df.sparkSession
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    columns = [c for c in df.columns if c != hits]
+    for i, (column, _, _) in enumerate(rules, start=1):
         if column not in types:
             raise ValueError(f"rule {i} sets unknown column {column!r}")
-        cond = F.coalesce(F.expr(where_expr).cast("boolean"), F.lit(False))
-        new_value = F.expr(set_expr).cast(types[column])
-        out = out.select(
-            *[F.when(cond, new_value).otherwise(F.col(f"`{c}`")).alias(c) if c == column else F.col(f"`{c}`")
-              for c in out.columns if c != hits],
-            (F.col(hits) + cond.cast("int")).alias(hits))
-        if checkpoint_every and i % checkpoint_every == 0:
-            out = out.checkpoint(eager=True)
+    if checkpoint_every:
+        checkpoint_root(spark)
+    view = f"_rules_{uuid.uuid4().hex}"
+    df.createOrReplaceTempView(view)
+    query = f"SELECT {', '.join(_q(c) for c in columns)}, 0 AS {_q(hits)} FROM {view}"
+    out = None
+    for i, (column, set_expr, where_expr) in enumerate(rules, start=1):
+        cond = f"coalesce(CAST(({where_expr}) AS BOOLEAN), false)"
+        picked = [f"CASE WHEN {cond} THEN CAST(({set_expr}) AS {types[c]}) ELSE {_q(c)} END AS {_q(c)}"
+                  if c == column else _q(c) for c in columns]
+        query = f"SELECT {', '.join(picked)}, {_q(hits)} + CAST({cond} AS INT) AS {_q(hits)} FROM ({query}) r{i}"
+        if checkpoint_every and i % checkpoint_every == 0 and i < len(rules):
+            out = spark.sql(query).checkpoint(eager=True)
+            spark.catalog.dropTempView(view)
+            view = f"_rules_{uuid.uuid4().hex}"
+            out.createOrReplaceTempView(view)
+            query = f"SELECT * FROM {view}"
+    out = spark.sql(query)
+    spark.catalog.dropTempView(view)
     return out
 
 

@@ -42,39 +42,67 @@ def ordered_blocks(df: DataFrame, group: Sequence[str] | str, order: Sequence[st
     return ranged.withColumn(BLOCK, F.spark_partition_id()).checkpoint(eager=True)
 
 
-def running(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
-            aggs: Mapping[str, tuple[str, Column]], include_current: bool = True) -> DataFrame:
-    """Add running aggregates over each group in order: ``{out: (fn, column)}``, fn one of sum, max, min.
-
-    With ``include_current`` false the current row is left out (the frame
-    ends at the previous row), and a group's first row gets NULL.
+def scan(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
+         aggs: Mapping[str, tuple[str, Column]] | None = None, previous: Sequence[str] = (),
+         prefix: str = "prev_", include_current: bool = True) -> DataFrame:
+    """Running aggregates and previous-row values per group, in one pass over the blocks.
+
+    ``aggs`` is ``{out: (fn, column)}`` with fn one of sum, max, min; with
+    ``include_current`` false the frame ends at the previous row.  For each
+    column in ``previous``, ``prefix + column`` holds the previous row's
+    value in the group (NULL on the group's first row), and
+    ``prefix + "exists"`` tells whether there is a previous row.  Each block
+    computes its part with one window; one table with a row per (block,
+    group) gives the carry from earlier blocks, joined back once.
     """
     g, o = _cols(group), _cols(order)
+    aggs = dict(aggs or {})
     end = 0 if include_current else -1
-    local_w = Window.partitionBy(BLOCK, *g).orderBy(*o).rowsBetween(Window.unboundedPreceding, end)
+    w = Window.partitionBy(BLOCK, *g).orderBy(*o)
+    frame = w.rowsBetween(Window.unboundedPreceding, end)
     fns = {"sum": F.sum, "max": F.max, "min": F.min}
-    out = blocked
-    totals = []
-    for name, (fn, col) in aggs.items():
-        out = out.withColumn(f"_loc_{name}", fns[fn](col).over(local_w))
-        totals.append(fns[fn](col).alias(f"_tot_{name}"))
-    per_block = blocked.groupBy(BLOCK, *g).agg(*totals)
-    carry_w = Window.partitionBy(*g).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carries = per_block.select(BLOCK, *g, *[
-        fns[fn](F.col(f"_tot_{name}")).over(carry_w).alias(f"_car_{name}") for name, (fn, _) in aggs.items()])
-    out = out.join(carries, on=[BLOCK, *g], how="left")
+    local = [fns[fn](col).over(frame).alias(f"_loc_{name}") for name, (fn, col) in aggs.items()]
+    local += [F.lag(c).over(w).alias(f"_lag_{c}") for c in previous]
+    if previous:
+        local.append((F.row_number().over(w) == 1).alias("_first_in_block"))
+    out = blocked.select("*", *local)
+    per_block = [fns[fn](col).alias(f"_tot_{name}") for name, (fn, col) in aggs.items()]
+    if previous:
+        per_block.append(F.max_by(F.struct(*previous), F.struct(*o)).alias("_last"))
+    totals = blocked.groupBy(BLOCK, *g).agg(*per_block)
+    carry_w = Window.partitionBy(*g).orderBy(BLOCK)
+    before = carry_w.rowsBetween(Window.unboundedPreceding, -1)
+    carries = [fns[fn](F.col(f"_tot_{name}")).over(before).alias(f"_car_{name}") for name, (fn, _) in aggs.items()]
+    if previous:
+        carries.append(F.lag("_last").over(carry_w).alias("_carry"))
+    out = out.join(totals.select(BLOCK, *g, *carries), on=[BLOCK, *g], how="left")
     for name, (fn, _) in aggs.items():
         loc, car = F.col(f"_loc_{name}"), F.col(f"_car_{name}")
         if fn == "sum":
             value = F.when(loc.isNull() & car.isNull(), F.lit(None)).otherwise(
                 F.coalesce(loc, F.lit(0)) + F.coalesce(car, F.lit(0)))
         else:
-            combine = F.greatest if fn == "max" else F.least
-            value = combine(loc, car)
+            value = (F.greatest if fn == "max" else F.least)(loc, car)
         out = out.withColumn(name, value).drop(f"_loc_{name}", f"_car_{name}")
+    if previous:
+        first = F.col("_first_in_block")
+        for c in previous:
+            out = out.withColumn(prefix + c, F.when(first, F.col("_carry")[c]).otherwise(F.col(f"_lag_{c}")))
+        out = out.withColumn(prefix + "exists", ~first | F.col("_carry").isNotNull()).drop(
+            "_first_in_block", "_carry", *[f"_lag_{c}" for c in previous])
     return out
 
 
+def running(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
+            aggs: Mapping[str, tuple[str, Column]], include_current: bool = True) -> DataFrame:
+    """Add running aggregates over each group in order: ``{out: (fn, column)}``, fn one of sum, max, min.
+
+    With ``include_current`` false the current row is left out (the frame
+    ends at the previous row), and a group's first row gets NULL.
+    """
+    return scan(blocked, group, order, aggs=aggs, include_current=include_current)
+
+
 def row_numbers(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
                 out: str = "row_number") -> DataFrame:
     """Number each group's rows from 1 in order."""
@@ -88,19 +116,4 @@ def previous_values(blocked: DataFrame, group: Sequence[str] | str, order: Seque
     ``prefix + "exists"`` tells whether there is a previous row, so a NULL
     value and a missing row can be told apart.
     """
-    g, o = _cols(group), _cols(order)
-    w = Window.partitionBy(BLOCK, *g).orderBy(*o)
-    first_in_block = F.row_number().over(w) == 1
-    out = blocked.withColumn("_first_in_block", first_in_block)
-    for c in columns:
-        out = out.withColumn(f"_lag_{c}", F.lag(c).over(w))
-    lasts = blocked.groupBy(BLOCK, *g).agg(F.max_by(F.struct(*columns), F.struct(*o)).alias("_last"))
-    carry_w = Window.partitionBy(*g).orderBy(BLOCK)
-    carries = lasts.select(BLOCK, *g, F.lag("_last").over(carry_w).alias("_carry"))
-    out = out.join(carries, on=[BLOCK, *g], how="left")
-    for c in columns:
-        out = out.withColumn(prefix + c, F.when(F.col("_first_in_block"), F.col("_carry")[c])
-                             .otherwise(F.col(f"_lag_{c}")))
-    exists = ~F.col("_first_in_block") | F.col("_carry").isNotNull()
-    return out.withColumn(prefix + "exists", exists).drop(
-        "_first_in_block", "_carry", *[f"_lag_{c}" for c in columns])
+    return scan(blocked, group, order, previous=columns, prefix=prefix)

@@ -29,14 +29,33 @@ def rising_run_length(df: DataFrame, group: Sequence[str] | str, order: Sequence
     the previous one; the run length is the row's place within its run.
     """
     g, o = _cols(group), _cols(order)
+    blk = ordered.BLOCK
     blocked = ordered.ordered_blocks(df, g, o)
-    with_prev = ordered.previous_values(blocked, g, o, [value], prefix="_p_")
-    prev = F.col(f"_p_{value}")
-    numbered = ordered.running(with_prev, g, o, {"_pos": ("sum", F.lit(1).cast("bigint"))})
-    start = prev.isNull() | (F.col(value) < prev)
-    runs = ordered.running(numbered, g, o, {"_start_pos": ("max", F.when(start, F.col("_pos")))})
-    return (runs.withColumn(out, (F.col("_pos") - F.col("_start_pos") + 1).cast("bigint"))
-            .drop("_pos", "_start_pos", f"_p_{value}", "_p_exists", ordered.BLOCK))
+    w = Window.partitionBy(blk, *g).orderBy(*o)
+    v, lag = F.col(value), F.lag(value).over(w)
+    # Within a block: local position, whether a row after the block's first starts a run, last such start.
+    local = (blocked.withColumn("_lp", F.row_number().over(w))
+             .withColumn("_ls", F.coalesce((F.col("_lp") > 1) & (lag.isNull() | (v < lag)), F.lit(False))))
+    local = local.withColumn("_lmax", F.max(F.when(F.col("_ls"), F.col("_lp"))).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    per_block = local.groupBy(blk, *g).agg(
+        F.count(F.lit(1)).alias("_n"), F.min_by(v, F.struct(*o)).alias("_first_v"),
+        F.max_by(v, F.struct(*o)).alias("_last_v"), F.max(F.when(F.col("_ls"), F.col("_lp"))).alias("_last_ls"))
+    # Across blocks of a group: rows before the block, and whether the block's first row starts a run.
+    cw = Window.partitionBy(*g).orderBy(blk)
+    before = cw.rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_block.select(
+        blk, *g, "_last_ls", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_cn"),
+        ((F.row_number().over(cw) == 1) | F.lag("_last_v").over(cw).isNull()
+         | F.coalesce(F.col("_first_v") < F.lag("_last_v").over(cw), F.lit(False))).alias("_fs"))
+    carried = carried.withColumn(
+        "_block_start", F.col("_cn") + F.coalesce(F.col("_last_ls"), F.when(F.col("_fs"), F.lit(1))))
+    carried = carried.withColumn("_carry_start", F.max("_block_start").over(before))
+    joined = local.join(carried.select(blk, *g, "_cn", "_fs", "_carry_start"), on=[blk, *g])
+    start = (F.when(F.col("_lmax").isNotNull(), F.col("_cn") + F.col("_lmax"))
+             .when(F.col("_fs"), F.col("_cn") + 1).otherwise(F.col("_carry_start")))
+    return (joined.withColumn(out, (F.col("_cn") + F.col("_lp") - start + 1).cast("bigint"))
+            .drop("_lp", "_ls", "_lmax", "_cn", "_fs", "_carry_start", blk))
 
 
 def balance_points(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
@@ -194,8 +213,8 @@ def timeline(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | s
     g, o = _cols(group), _cols(order)
     seconds = F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(1_000_000.0)
     blocked = ordered.ordered_blocks(df.withColumn("_sec", seconds), g, o)
-    with_prev = ordered.previous_values(blocked, g, o, ["_sec"], prefix="_p_")
-    numbered = ordered.row_numbers(with_prev, g, o, seq)
+    numbered = ordered.scan(blocked, g, o, aggs={seq: ("sum", F.lit(1).cast("bigint"))}, previous=["_sec"],
+                            prefix="_p_")
     return (numbered.withColumn(gap, F.coalesce(F.col("_sec") - F.col("_p__sec"), F.lit(0.0)))
             .drop("_sec", "_p__sec", "_p_exists", ordered.BLOCK))
 

@@ -76,3 +76,37 @@ def test_tennis_clock_round_trips(spark, sf001):
         assert r["elapsed"] == Decimal(h) * 3600 + Decimal(m) * 60 + Decimal(s)
     firsts = [r for r in rows if r["seq"] == 1]
     assert all(r["gap_seconds"] == 0.0 for r in firsts)
+
+
+def test_rising_run_length_across_blocks(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "g string, o long, v long")
+    got = {(r["g"], r["o"]): r["run_length"] for r in series.rising_run_length(df, "g", "o", "v").collect()}
+    expected = {}
+    by_group = {}
+    for g, o, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        by_group.setdefault(g, []).append((o, v))
+    for g, items in by_group.items():
+        run, prev = 0, None
+        for i, (o, v) in enumerate(items):
+            start = i == 0 or prev is None or (v is not None and v < prev)
+            run = 1 if start else run + 1
+            expected[(g, o)] = run
+            prev = v
+    assert got == expected
+
+
+def test_timeline_across_blocks(spark):
+    import datetime
+    base = datetime.datetime(2024, 1, 1)
+    rows = [(g, o, base + datetime.timedelta(seconds=o * 1.5)) for g, o, _ in _rows()]
+    df = spark.createDataFrame(rows, "g string, o long, ts timestamp")
+    got = {(r["g"], r["o"]): (r["seq"], r["gap_seconds"]) for r in series.timeline(df, "g", "o", "ts").collect()}
+    expected = {}
+    by_group = {}
+    for g, o, ts in sorted(rows, key=lambda r: (r[0], r[1])):
+        by_group.setdefault(g, []).append((o, ts))
+    for g, items in by_group.items():
+        for i, (o, ts) in enumerate(items):
+            expected[(g, o)] = (i + 1, 0.0 if i == 0 else (ts - items[i - 1][1]).total_seconds())
+    assert got == expected

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,8 +59,7 @@ def group_collect(df: DataFrame, group: Sequence[str], set_col: str, list_col: s
 
 def group_status(df: DataFrame, group: Sequence[str], flag: str, out: str) -> DataFrame:
     """Attach whether ``flag`` holds for every row of the group (NULL counts as false)."""
-    w = Window.partitionBy(*group)
-    return df.withColumn(out, F.bool_and(F.coalesce(F.col(flag), F.lit(False))).over(w))
+    return group_status_by_aggregate(df, group, flag, out)
 
 
 def group_status_by_aggregate(df: DataFrame, group: Sequence[str], flag: str, out: str) -> DataFrame:

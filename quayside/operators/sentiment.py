@@ -9,7 +9,7 @@ in -1..1.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A small market-news lexicon of our own: word and valence.
@@ -31,13 +31,15 @@ def lexicon_table(spark: SparkSession) -> DataFrame:
 def polarity(docs: DataFrame, key: str, text_col: str) -> DataFrame:
     """Per document: token count, positive and negative sums and the compound score."""
     spark = docs.sparkSession
-    tokens = docs.select(key, F.posexplode(F.split(F.lower(F.col(text_col)), r"[^a-z']+")).alias("_pos", "word"))
+    words = docs.select(key, F.split(F.lower(F.col(text_col)), r"[^a-z']+").alias("_words"))
+    tokens = words.select(key, "_words", F.posexplode("_words").alias("_pos", "word"))
     tokens = tokens.filter(F.length("word") > 0)
-    w = Window.partitionBy(key).orderBy("_pos")
-    prev = F.lag("word").over(w)
+    # The previous word comes from the document's own word array (positions from 0), so a long
+    # document needs no window and no shuffle; separators only leave empty words at the ends.
+    prev = F.when(F.col("_pos") > 0, F.element_at("_words", F.col("_pos").cast("int")))
     boost = F.coalesce(F.element_at(F.create_map(*[x for k, v in BOOSTERS.items() for x in (F.lit(k), F.lit(v))]),
                                     prev), F.lit(0.0))
-    marked = tokens.withColumn("_neg", prev.isin(*NEGATORS)).withColumn("_boost", boost)
+    marked = tokens.withColumn("_neg", prev.isin(*NEGATORS)).withColumn("_boost", boost).drop("_words")
     scored = marked.join(F.broadcast(lexicon_table(spark)), "word", "left")
     v = F.col("valence") + F.signum(F.col("valence")) * F.col("_boost")
     v = F.when(F.col("_neg"), v * NEGATION_FACTOR).otherwise(v)

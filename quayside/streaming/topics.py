@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from quayside.operators import ordered
+
 RECORD_KEY = ["topic", "kpartition", "koffset"]
 GREETINGS, RESET, STATS = "greetings", "reset_counter", "print_stats"
 ORDER = ["ts", "topic", "kpartition", "koffset"]
@@ -123,15 +125,24 @@ def start_resettable_count(records: DataFrame, table_path: str, checkpoint: str,
 
 
 def resettable_counts(records: DataFrame) -> DataFrame:
-    """Batch form of the counter over a whole table, with windows: epochs are numbered by a running count of resets."""
-    r = counter_records(records)
-    w = Window.partitionBy("msg_key").orderBy(*ORDER)
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    staged = r.withColumn("_epoch", F.sum((F.col("topic") == RESET).cast("int")).over(running))
-    we = Window.partitionBy("msg_key", "_epoch").orderBy(*ORDER)
-    staged = (staged.withColumn("_clock", F.first("ts").over(we.rowsBetween(Window.unboundedPreceding, 0)))
-              .withColumn("count", F.sum((F.col("topic") == GREETINGS).cast("bigint")).over(
-                  we.rowsBetween(Window.unboundedPreceding, 0))))
-    elapsed = (F.unix_micros(F.col("ts").cast("timestamp")) - F.unix_micros(F.col("_clock").cast("timestamp"))) / 1e6
+    """Batch form of the counter over a whole table.
+
+    An epoch starts at a sender's first message and at each reset.  Running
+    counts come from block-wise ordered scans, so a sender holding most of
+    the messages still spreads over many tasks: one scan numbers rows and
+    counts resets and greetings, a second carries the latest epoch start
+    (its time and the greetings before it) forward.
+    """
+    r = counter_records(records).withColumn("_reset", (F.col("topic") == RESET).cast("bigint")).withColumn(
+        "_greet", (F.col("topic") == GREETINGS).cast("bigint"))
+    blocked = ordered.ordered_blocks(r, "msg_key", ORDER)
+    counted = ordered.scan(blocked, "msg_key", ORDER, aggs={
+        "_pos": ("sum", F.lit(1).cast("bigint")), "_greets": ("sum", F.col("_greet"))})
+    start = F.when((F.col("_reset") == 1) | (F.col("_pos") == 1),
+                   F.struct(F.col("_pos"), F.col("ts").alias("t0"), (F.col("_greets") - F.col("_greet")).alias("g0")))
+    staged = ordered.scan(counted, "msg_key", ORDER, aggs={"_start": ("max", start)})
+    elapsed = (F.unix_micros(F.col("ts").cast("timestamp"))
+               - F.unix_micros(F.col("_start.t0").cast("timestamp"))) / 1e6
     return staged.filter(F.col("topic") == STATS).select(
-        "msg_key", "kpartition", "koffset", "ts", F.col("count").cast("bigint"), elapsed.alias("elapsed_seconds"))
+        "msg_key", "kpartition", "koffset", "ts", (F.col("_greets") - F.col("_start.g0")).cast("bigint").alias("count"),
+        elapsed.alias("elapsed_seconds"))

@@ -147,16 +147,17 @@ def order_inversions(df: DataFrame, group: Sequence[str] | str, order: Sequence[
     values = base.select(*g, "_v").filter(F.col("_v").isNotNull()).distinct()
     ranks = ordered.row_numbers(ordered.ordered_blocks(values, g, ["_v"]), g, ["_v"], "_r1").select(
         *g, "_v", (F.col("_r1") - 1).alias("_r"))
-    ranked = base.join(ranks, on=[*g, "_v"], how="left")
+    # Rows keep the block of their place in the series: within any (group, bit, prefix) the blocks
+    # still increase with the order, so the bit table below is scanned without a new partitioning.
+    ranked = in_order.join(ranks, on=[*g, "_v"], how="left")
     bits = ranked.groupBy(*g).agg(F.max("_r").alias("_maxr")).withColumn(
         "_nbits", F.greatest(F.lit(1), F.length(F.bin(F.col("_maxr")))))
     exploded = (ranked.filter(F.col("_r").isNotNull()).join(bits, on=g)
                 .withColumn("_b", F.explode(F.sequence(F.lit(0), F.col("_nbits") - 1)))
-                .select(*g, *o, "_b", F.expr("shiftright(_r, _b) & 1").alias("_bit"),
+                .select(ordered.BLOCK, *g, *o, "_b", F.expr("shiftright(_r, _b) & 1").alias("_bit"),
                         F.expr("shiftright(_r, _b + 1)").alias("_prefix")))
     key = [*g, "_b", "_prefix"]
-    ones = ordered.running(ordered.ordered_blocks(exploded, key, o), key, o,
-                           {"_ones": ("sum", F.col("_bit"))}, include_current=False)
+    ones = ordered.running(exploded, key, o, {"_ones": ("sum", F.col("_bit"))}, include_current=False)
     pairs = ones.groupBy(*g).agg(
         F.sum(F.when(F.col("_bit") == 0, F.coalesce(F.col("_ones"), F.lit(0))).otherwise(0)).alias("_inv"))
     actual = ordered.row_numbers(in_order, g, o, "_act").select(*g, *o, "_act")

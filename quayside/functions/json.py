@@ -14,9 +14,9 @@ def infer_json_schema(df: DataFrame, col: str, scratch_dir: str) -> StructType:
     """The schema of a JSON text column, inferred from all of its values.
 
     Spark infers JSON schemas from files only, so the column is written once
-    as text below ``scratch_dir`` (shared storage) and read back.
+    as text to ``scratch_dir`` (a new folder on shared storage) and read back.
     """
-    df.select(F.col(col).alias("value")).filter(F.col("value").isNotNull()).write.mode("overwrite").text(scratch_dir)
+    df.select(F.col(col).alias("value")).filter(F.col("value").isNotNull()).write.text(scratch_dir)
     return df.sparkSession.read.json(scratch_dir).schema
 
 

@@ -125,7 +125,7 @@ def suite_from_json(text: str) -> list[Check]:
 
 def save_suite(spark: SparkSession, checks: Sequence[Check], path: str) -> None:
     """Write the suite document as one text file to (shared) storage."""
-    spark.createDataFrame([(suite_to_json(checks),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(suite_to_json(checks),)], "value string").coalesce(1).write.text(path)
 
 
 def load_suite(spark: SparkSession, path: str) -> list[Check]:

@@ -22,6 +22,10 @@ from pyspark.sql import types as T
 from quayside.operators.numbering import global_row_number
 
 
+# Tables this process created; only these are ever dropped and re-created.
+_CREATED: set[str] = set()
+
+
 @dataclass(frozen=True)
 class ColumnSpec:
     """A column: name, SQL type, optional SQL default expression, or a serial number."""
@@ -59,18 +63,31 @@ def columns_from_schema(schema: T.StructType, with_defaults: bool) -> list[Colum
 
 def create_table(spark: SparkSession, name: str, columns: Sequence[ColumnSpec], location: str,
                  replace: bool = True) -> DataFrame:
-    """Create a Parquet table at ``location`` with defaults; serial columns are BIGINT."""
-    if replace:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Create a Parquet table at ``location`` with defaults; serial columns are BIGINT.
+
+    ``replace`` drops an earlier table of that name only if this process
+    created it; any other existing table is an error, never dropped.
+    """
+    _drop_own(spark, name, replace)
     cols = []
     for c in columns:
         sql_type = "BIGINT" if c.serial else c.sql_type
         default = f" DEFAULT {c.default}" if c.default is not None and not c.serial else ""
         cols.append(f"`{c.name}` {sql_type}{default}")
     spark.sql(f"CREATE TABLE {name} ({', '.join(cols)}) USING parquet LOCATION '{location}'")
+    _CREATED.add(name.lower())
     return spark.table(name)
 
 
+def _drop_own(spark: SparkSession, name: str, replace: bool) -> None:
+    if not spark.catalog.tableExists(name):
+        return
+    if replace and name.lower() in _CREATED:
+        spark.sql(f"DROP TABLE {name}")
+        return
+    raise ValueError(f"table {name} already exists")
+
+
 def empty_table(spark: SparkSession, name: str) -> None:
     """Remove every row; an external Parquet table refuses TRUNCATE and DELETE, so overwrite with nothing."""
     target = spark.table(name)
@@ -114,9 +131,14 @@ def view_definition(spark: SparkSession, view: str) -> str:
 
 
 def register_parquet_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """An external catalog table over existing Parquet data, so views can be defined on it."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """An external catalog table over existing Parquet data, so views can be defined on it.
+
+    Dropping an external table leaves its files alone; a table of that name
+    that this process did not create is an error.
+    """
+    _drop_own(spark, name, True)
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    _CREATED.add(name.lower())
     return spark.table(name)
 
 

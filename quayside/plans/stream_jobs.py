@@ -19,6 +19,7 @@ from quayside.sources.files import read_stream
 from quayside.sources.tables import read_table
 from quayside.streaming import feed as feed_stream
 from quayside.streaming import topics
+from quayside.streaming.snapshots import read_latest
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None,
@@ -42,7 +43,7 @@ def stream_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "feed-report")
     q = feed_stream.start_report(_stream(spark, data_dir, "feed_lines", spread=True), f"{out}/report", f"{out}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/report")
+    return read_latest(spark, f"{out}/report")
 
 
 def stream_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def stream_greeting_count(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "greeting-count")
     q = topics.start_greeting_count(_stream(spark, data_dir, "topic_messages"), f"{out}/counts", f"{out}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/counts")
+    return read_latest(spark, f"{out}/counts")
 
 
 def stream_resettable_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators import feed
+from quayside.streaming.snapshots import write_snapshot
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -25,12 +26,15 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 def start_report(lines: DataFrame, report_path: str, checkpoint: str, available_now: bool = True,
                  interval: str | None = None, missing_label: str = feed.MISSING_LABEL) -> StreamingQuery:
-    """Keep the report as running state and rewrite the report table after every micro-batch."""
+    """Keep the report as running state and write a snapshot of the report after every micro-batch.
+
+    Read the current report with ``snapshots.read_latest(spark, report_path)``.
+    """
     stats = feed.usable_messages(feed.classified_feed(lines)).groupBy("security_id").agg(
         *feed.statistics_aggregates())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        feed.format_report(batch, missing_label).write.mode("overwrite").parquet(report_path)
+        write_snapshot(feed.format_report(batch, missing_label), report_path, batch_id)
 
     writer = stats.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, interval).start()

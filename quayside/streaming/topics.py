@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quayside.operators import ordered
+from quayside.streaming.snapshots import write_snapshot
 
 RECORD_KEY = ["topic", "kpartition", "koffset"]
 GREETINGS, RESET, STATS = "greetings", "reset_counter", "print_stats"
@@ -64,9 +65,9 @@ def greeting_counts(records: DataFrame) -> DataFrame:
 
 
 def start_greeting_count(records: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the per-sender count as streaming state and rewrite the count table after every batch."""
+    """Keep the per-sender count as streaming state and write a snapshot of it after every batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        write_snapshot(batch, table_path, batch_id)
 
     writer = (greeting_counts(records).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(write))

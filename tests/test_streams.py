@@ -8,6 +8,7 @@ from quayside.plans import stream_jobs as sj
 from quayside.sources.files import read_stream
 from quayside.streaming import feed as feed_stream
 from quayside.streaming import topics
+from quayside.streaming.snapshots import read_latest
 from tests.oracle import assert_same_rows
 
 
@@ -32,7 +33,7 @@ def test_feed_report_stream_survives_restart(spark, sf001):
         stream = read_stream(spark, land + "/", lines.schema, max_files_per_trigger=1)
         q = feed_stream.start_report(stream, f"{out}/report", f"{out}/ck")
         q.awaitTermination()
-    got = spark.read.parquet(f"{out}/report")
+    got = read_latest(spark, f"{out}/report")
     cols = feed.REPORT_COLUMNS
     assert _rows(got, cols) == _rows(feed.security_report(lines), cols)
 

@@ -42,6 +42,28 @@ def ordered_blocks(df: DataFrame, group: Sequence[str] | str, order: Sequence[st
     return ranged.withColumn(BLOCK, F.spark_partition_id()).checkpoint(eager=True)
 
 
+def value_blocks(df: DataFrame, order: Sequence[str] | str, width: int) -> DataFrame:
+    """Blocks cut by value instead of by sample: the order's leading columns plus the last one divided by ``width``.
+
+    For series ordered by a dense whole number (a line number within a
+    file), ``(file, line_no div width)`` already follows the order and
+    holds at most ``width`` rows per group, so blocks need no sampling pass
+    and no range shuffle: the block is computed from the row.  The rows are
+    still written once to the checkpoint folder, so the branches of a scan
+    read them instead of recomputing the input.
+    """
+    o = _cols(order)
+    checkpoint_root(df.sparkSession)
+    return df.withColumn(BLOCK, F.struct(*[F.col(c) for c in o[:-1]],
+                                         F.floor(F.col(o[-1]) / F.lit(width)).alias("_bucket"))).checkpoint(eager=True)
+
+
+def blocks(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
+           width: int | None = None) -> DataFrame:
+    """``value_blocks`` when a block width is given for a dense whole-number order, else ``ordered_blocks``."""
+    return value_blocks(df, order, width) if width else ordered_blocks(df, group, order)
+
+
 def scan(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
          aggs: Mapping[str, tuple[str, Column]] | None = None, previous: Sequence[str] = (),
          prefix: str = "prev_", include_current: bool = True) -> DataFrame:
@@ -69,7 +91,8 @@ def scan(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] |
     per_block = [fns[fn](col).alias(f"_tot_{name}") for name, (fn, col) in aggs.items()]
     if previous:
         per_block.append(F.max_by(F.struct(*previous), F.struct(*o)).alias("_last"))
-    totals = blocked.groupBy(BLOCK, *g).agg(*per_block)
+    # Totals come from the windowed rows, already partitioned by (block, group): no new shuffle.
+    totals = out.groupBy(BLOCK, *g).agg(*per_block)
     carry_w = Window.partitionBy(*g).orderBy(BLOCK)
     before = carry_w.rowsBetween(Window.unboundedPreceding, -1)
     carries = [fns[fn](F.col(f"_tot_{name}")).over(before).alias(f"_car_{name}") for name, (fn, _) in aggs.items()]

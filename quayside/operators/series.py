@@ -22,7 +22,7 @@ def _cols(names: Sequence[str] | str) -> list[str]:
 
 
 def rising_run_length(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
-                      value: str, out: str = "run_length") -> DataFrame:
+                      value: str, out: str = "run_length", block_width: int | None = None) -> DataFrame:
     """Length of the non-decreasing run of ``value`` ending at each row.
 
     A row starts a new run when it is its group's first or its value is below
@@ -30,7 +30,7 @@ def rising_run_length(df: DataFrame, group: Sequence[str] | str, order: Sequence
     """
     g, o = _cols(group), _cols(order)
     blk = ordered.BLOCK
-    blocked = ordered.ordered_blocks(df, g, o)
+    blocked = ordered.blocks(df, g, o, block_width)
     w = Window.partitionBy(blk, *g).orderBy(*o)
     v, lag = F.col(value), F.lag(value).over(w)
     # Within a block: local position, whether a row after the block's first starts a run, last such start.
@@ -59,17 +59,17 @@ def rising_run_length(df: DataFrame, group: Sequence[str] | str, order: Sequence
 
 
 def balance_points(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
-                   flow: str) -> DataFrame:
+                   flow: str, block_width: int | None = None) -> DataFrame:
     """First 0-based position whose earlier flow equals its later flow, and how many positions balance.
 
     The row itself is on neither side.  Groups without a balancing position
     report ``-1`` and a count of 0.
     """
     g, o = _cols(group), _cols(order)
-    blocked = ordered.ordered_blocks(df.select(*g, *o, F.col(flow).alias("_f")), g, o)
+    blocked = ordered.blocks(df.select(*g, *o, F.col(flow).alias("_f")), g, o, block_width)
     scanned = ordered.running(blocked, g, o, {"_upto": ("sum", F.col("_f")),
                                               "_n": ("sum", F.lit(1).cast("bigint"))})
-    totals = blocked.groupBy(*g).agg(F.coalesce(F.sum("_f"), F.lit(0)).alias("_total"))
+    totals = scanned.groupBy(*g).agg(F.coalesce(F.sum("_f"), F.lit(0)).alias("_total"))
     marked = scanned.join(totals, on=g).select(
         *g, (F.col("_n") - 1).alias("_pos"), F.col("_total"), F.col("_f"),
         (F.coalesce(F.col("_upto"), F.lit(0)) - F.coalesce(F.col("_f"), F.lit(0))).alias("_before"))
@@ -81,7 +81,7 @@ def balance_points(df: DataFrame, group: Sequence[str] | str, order: Sequence[st
 
 
 def widest_segment(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
-                   value: str, parts: int = 4) -> DataFrame:
+                   value: str, parts: int = 4, block_width: int | None = None) -> DataFrame:
     """Which of ``parts`` equal consecutive parts of each series has the widest value range.
 
     With ``n`` rows a part holds ``floor(n / parts)`` rows and the remainder
@@ -89,9 +89,10 @@ def widest_segment(df: DataFrame, group: Sequence[str] | str, order: Sequence[st
     Groups shorter than ``parts`` give no row.
     """
     g, o = _cols(group), _cols(order)
-    blocked = ordered.ordered_blocks(df.select(*g, *o, F.col(value).alias("_v")), g, o)
-    sizes = blocked.groupBy(*g).agg(F.floor(F.count(F.lit(1)) / parts).alias("_m"))
-    numbered = ordered.row_numbers(blocked, g, o, "_pos").join(sizes, on=g)
+    blocked = ordered.blocks(df.select(*g, *o, F.col(value).alias("_v")), g, o, block_width)
+    numbered = ordered.row_numbers(blocked, g, o, "_pos")
+    sizes = numbered.groupBy(*g).agg(F.floor(F.count(F.lit(1)) / parts).alias("_m"))
+    numbered = numbered.join(sizes, on=g)
     in_parts = numbered.filter((F.col("_m") > 0) & (F.col("_pos") <= F.col("_m") * parts))
     seg = in_parts.withColumn("segment", F.ceil(F.col("_pos") / F.col("_m")).cast("int"))
     ranges = seg.groupBy(*g, "segment").agg((F.max("_v") - F.min("_v")).alias("price_range"))

@@ -110,3 +110,16 @@ def test_timeline_across_blocks(spark):
         for i, (o, ts) in enumerate(items):
             expected[(g, o)] = (i + 1, 0.0 if i == 0 else (ts - items[i - 1][1]).total_seconds())
     assert got == expected
+
+
+def test_value_blocks_match_range_blocks(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "g string, o long, v long")
+    by_range = sorted(map(tuple, series.rising_run_length(df, "g", "o", "v").collect()))
+    by_value = sorted(map(tuple, series.rising_run_length(df, "g", "o", "v", block_width=64).collect()))
+    assert by_range == by_value
+    flows = df.withColumn("f", F.coalesce(F.col("v"), F.lit(0)))
+    assert sorted(map(tuple, series.balance_points(flows, "g", "o", "f").collect())) == sorted(
+        map(tuple, series.balance_points(flows, "g", "o", "f", block_width=64).collect()))
+    assert sorted(map(tuple, series.widest_segment(df, "g", "o", "v").collect())) == sorted(
+        map(tuple, series.widest_segment(df, "g", "o", "v", block_width=64).collect()))

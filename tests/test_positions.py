@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +99,19 @@ def test_summary_counts(spark, sf001):
 def test_correction_rules_run(spark, sf001):
     out = pj.apply_correction_rules(spark, sf001)
     assert out.count() > 0 and out.filter("rules_matched = 0").count() == 0
+
+
+def test_folded_rule_chain_equals_one_by_one(spark, sf001):
+    for folder in (sf001, os.path.join(os.environ["TEST_DATA_DIR"], "odd")):
+        ledger = spark.read.parquet(f"{folder}/ledger_positions.parquet")
+        chain = rules.rules_from_table(spark.read.parquet(f"{folder}/correction_rules.parquet"))
+        folded = rules.apply_rules(ledger, chain)
+        single = rules.apply_rules(ledger, chain, fold=False)
+        assert folded.exceptAll(single).count() == 0 and single.exceptAll(folded).count() == 0
+
+
+def test_fold_keeps_dependent_rules_apart():
+    # made-up rules for the test: the second reads what the first sets, the third is independent
+    chain = [("a", "1", "b > 0"), ("b", "a + 1", "true"), ("c", "'x'", "c IS NULL")]
+    runs = rules.fold_rules(chain, ["a", "b", "c"])
+    assert [len(r) for r in runs] == [1, 2]

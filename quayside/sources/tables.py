@@ -20,7 +20,10 @@ def spread_for_cpu_work(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    spark = df.sparkSession
+    cores = int(spark.conf.get("spark.default.parallelism", None) or spark.sparkContext.defaultParallelism)
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        splits = len(df.inputFiles())
+    return df.repartition(cores) if splits < cores else df

@@ -50,7 +50,9 @@ def value_blocks(df: DataFrame, order: Sequence[str] | str, width: int) -> DataF
     holds at most ``width`` rows per group, so blocks need no sampling pass
     and no range shuffle: the block is computed from the row.  The rows are
     still written once to the checkpoint folder, so the branches of a scan
-    read them instead of recomputing the input.
+    read them instead of recomputing the input.  Pick ``width`` well below
+    a group's length: a group of few rows per block keeps every block small,
+    but a single long group cut into only a few blocks leaves few tasks.
     """
     o = _cols(order)
     checkpoint_root(df.sparkSession)

@@ -130,7 +130,8 @@ def majority_value(df: DataFrame, group: Sequence[str] | str, value: str,
 
 
 def order_inversions(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
-                     value: str, cap: int = 1_000_000_000, jump: int = 2) -> DataFrame:
+                     value: str, cap: int = 1_000_000_000, jump: int = 2,
+                     block_width: int | None = None) -> DataFrame:
     """Pairs out of order and rows that jumped ahead, per group.
 
     ``inversions`` counts pairs ``i < j`` (by order) with ``value_i > value_j``;
@@ -143,7 +144,7 @@ def order_inversions(df: DataFrame, group: Sequence[str] | str, order: Sequence[
     than ``jump`` places later than their actual place.
     """
     g, o = _cols(group), _cols(order)
-    in_order = ordered.ordered_blocks(df.select(*g, *o, F.col(value).alias("_v")), g, o)
+    in_order = ordered.blocks(df.select(*g, *o, F.col(value).alias("_v")), g, o, block_width)
     base = in_order.drop(ordered.BLOCK)
     values = base.select(*g, "_v").filter(F.col("_v").isNotNull()).distinct()
     ranks = ordered.row_numbers(ordered.ordered_blocks(values, g, ["_v"]), g, ["_v"], "_r1").select(

@@ -123,3 +123,20 @@ def test_value_blocks_match_range_blocks(spark):
         map(tuple, series.balance_points(flows, "g", "o", "f", block_width=64).collect()))
     assert sorted(map(tuple, series.widest_segment(df, "g", "o", "v").collect())) == sorted(
         map(tuple, series.widest_segment(df, "g", "o", "v", block_width=64).collect()))
+
+
+def test_order_inversions_brute_force_both_block_kinds(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "g string, o long, v long")
+    expected = {}
+    by_group = {}
+    for g, o, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        by_group.setdefault(g, []).append(v)
+    for g, vals in by_group.items():
+        inv = sum(1 for i in range(len(vals)) for j in range(i + 1, len(vals))
+                  if vals[i] is not None and vals[j] is not None and vals[i] > vals[j])
+        expected[g] = (len(vals), inv)
+    for width in (None, 50):
+        got = {r["g"]: (r["lines"], r["inversions"]) for r in
+               series.order_inversions(df, "g", "o", "v", block_width=width).collect()}
+        assert got == expected

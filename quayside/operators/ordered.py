@@ -17,6 +17,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.session import checkpoint_root
 
@@ -68,7 +69,7 @@ def blocks(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str
 
 def scan(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
          aggs: Mapping[str, tuple[str, Column]] | None = None, previous: Sequence[str] = (),
-         prefix: str = "prev_", include_current: bool = True) -> DataFrame:
+         prefix: str = "prev_", include_current: bool = True, contiguous: bool = False) -> DataFrame:
     """Running aggregates and previous-row values per group, in one pass over the blocks.
 
     ``aggs`` is ``{out: (fn, column)}`` with fn one of sum, max, min; with
@@ -78,6 +79,10 @@ def scan(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] |
     ``prefix + "exists"`` tells whether there is a previous row.  Each block
     computes its part with one window; one table with a row per (block,
     group) gives the carry from earlier blocks, joined back once.
+
+    ``contiguous`` says the blocks came from ``ordered_blocks`` on this same
+    group and order, so each block is one stretch of the ordered sequence;
+    the carry then comes from one summary row per block instead.
     """
     g, o = _cols(group), _cols(order)
     aggs = dict(aggs or {})
@@ -90,6 +95,8 @@ def scan(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] |
     if previous:
         local.append((F.row_number().over(w) == 1).alias("_first_in_block"))
     out = blocked.select("*", *local)
+    if contiguous and _fast_carry_ok(out, aggs):
+        return _finish(out, g, _carry_by_block(out, g, o, aggs, previous, include_current), aggs, previous, prefix)
     per_block = [fns[fn](col).alias(f"_tot_{name}") for name, (fn, col) in aggs.items()]
     if previous:
         per_block.append(F.max_by(F.struct(*previous), F.struct(*o)).alias("_last"))
@@ -101,6 +108,87 @@ def scan(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] |
     if previous:
         carries.append(F.lag("_last").over(carry_w).alias("_carry"))
     out = out.join(totals.select(BLOCK, *g, *carries), on=[BLOCK, *g], how="left")
+    return _finish(out, g, None, aggs, previous, prefix)
+
+
+_NUMERIC = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+
+
+def _fast_carry_ok(out: DataFrame, aggs: Mapping[str, tuple[str, Column]]) -> bool:
+    """Range blocks (integer block ids) with numeric running values can take their carry from one row per block."""
+    types = dict(out.dtypes)
+    if types.get(BLOCK) != "int":
+        return False
+    return all(fn == "sum" or types[f"_loc_{name}"].startswith(_NUMERIC) for name, (fn, _) in aggs.items())
+
+
+def _combine(fn: str, a, b):
+    if a is None:
+        return b
+    if b is None:
+        return a
+    return a + b if fn == "sum" else (max(a, b) if fn == "max" else min(a, b))
+
+
+def _carry_by_block(out: DataFrame, g: list[str], o: list[str], aggs: Mapping[str, tuple[str, Column]],
+                    previous: Sequence[str], include_current: bool) -> DataFrame:
+    """Carry into each range block, from one summary row per block.
+
+    Range blocks hold contiguous runs of the ``(group, order)`` sequence, so
+    only a block's first group can continue from earlier blocks, and only
+    through the chain of blocks that end with that group.  The summaries
+    (first group, last group with its totals and last row) are one row per
+    block, so they are gathered and chained on the driver, and the carries
+    go back as a broadcast table with at most one row per block.
+    """
+    spark = out.sparkSession
+    gkey = F.struct(*[F.col(c) for c in g])
+    order_key = F.struct(gkey, *[F.col(c) for c in o])
+    fns = {"sum": F.sum, "max": F.greatest, "min": F.least}
+    totals = []
+    for name, (fn, col) in aggs.items():
+        loc = F.col(f"_loc_{name}")
+        if include_current:
+            totals.append(loc.alias(name))
+        elif fn == "sum":
+            totals.append(F.when(loc.isNull() & col.isNull(), F.lit(None)).otherwise(
+                F.coalesce(loc, F.lit(0)) + F.coalesce(col, F.lit(0))).alias(name))
+        else:
+            totals.append(fns[fn](loc, col).alias(name))
+    last = F.struct(gkey.alias("g"), *totals, *([F.struct(*previous).alias("prev")] if previous else []))
+    summary = out.groupBy(BLOCK).agg(F.min_by(gkey, order_key).alias("first_g"), F.max_by(last, order_key).alias("last"))
+    rows = sorted(summary.collect(), key=lambda r: r[BLOCK])
+    carried = []
+    chain_g, chain_tot, chain_prev = None, None, None
+    for r in rows:
+        first_g, tail = r["first_g"], r["last"]
+        carry_in = None
+        if chain_g is not None and first_g == chain_g:
+            carry_in = chain_tot
+            carried.append((r[BLOCK], *first_g, *[chain_tot[n] for n in aggs], *([chain_prev] if previous else [])))
+        block_tot = {n: tail[n] for n in aggs}
+        if carry_in is not None and tail["g"] == first_g:
+            chain_tot = {n: _combine(aggs[n][0], carry_in[n], block_tot[n]) for n in aggs}
+        else:
+            chain_tot = block_tot
+        chain_g, chain_prev = tail["g"], (tail["prev"] if previous else None)
+    types = dict((f.name, f.dataType) for f in out.schema.fields)
+    fields = [T.StructField(BLOCK, T.IntegerType())] + [T.StructField(c, types[c]) for c in g]
+    fields += [T.StructField(f"_car_{n}", types[f"_loc_{n}"]) for n in aggs]
+    if previous:
+        fields.append(T.StructField("_carry", T.StructType([T.StructField(c, types[c]) for c in previous])))
+    return spark.createDataFrame(carried, T.StructType(fields))
+
+
+def _finish(out: DataFrame, g: list[str], carries: DataFrame | None, aggs: Mapping[str, tuple[str, Column]],
+            previous: Sequence[str], prefix: str) -> DataFrame:
+    if carries is not None:
+        c = carries.alias("_c")
+        cond = out[BLOCK] == c[BLOCK]
+        for k in g:
+            cond = cond & out[k].eqNullSafe(c[k])
+        out = out.join(F.broadcast(c), cond, "left").select(
+            out["*"], *[c[f"_car_{n}"] for n in aggs], *([c["_carry"]] if previous else []))
     for name, (fn, _) in aggs.items():
         loc, car = F.col(f"_loc_{name}"), F.col(f"_car_{name}")
         if fn == "sum":
@@ -119,26 +207,27 @@ def scan(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] |
 
 
 def running(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
-            aggs: Mapping[str, tuple[str, Column]], include_current: bool = True) -> DataFrame:
+            aggs: Mapping[str, tuple[str, Column]], include_current: bool = True,
+            contiguous: bool = False) -> DataFrame:
     """Add running aggregates over each group in order: ``{out: (fn, column)}``, fn one of sum, max, min.
 
     With ``include_current`` false the current row is left out (the frame
     ends at the previous row), and a group's first row gets NULL.
     """
-    return scan(blocked, group, order, aggs=aggs, include_current=include_current)
+    return scan(blocked, group, order, aggs=aggs, include_current=include_current, contiguous=contiguous)
 
 
 def row_numbers(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
-                out: str = "row_number") -> DataFrame:
+                out: str = "row_number", contiguous: bool = False) -> DataFrame:
     """Number each group's rows from 1 in order."""
-    return running(blocked, group, order, {out: ("sum", F.lit(1).cast("bigint"))})
+    return running(blocked, group, order, {out: ("sum", F.lit(1).cast("bigint"))}, contiguous=contiguous)
 
 
 def previous_values(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
-                    columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
+                    columns: Sequence[str], prefix: str = "prev_", contiguous: bool = False) -> DataFrame:
     """Add ``prefix + column`` holding the previous row's value in the group (NULL on the first row).
 
     ``prefix + "exists"`` tells whether there is a previous row, so a NULL
     value and a missing row can be told apart.
     """
-    return scan(blocked, group, order, previous=columns, prefix=prefix)
+    return scan(blocked, group, order, previous=columns, prefix=prefix, contiguous=contiguous)

@@ -68,7 +68,7 @@ def balance_points(df: DataFrame, group: Sequence[str] | str, order: Sequence[st
     g, o = _cols(group), _cols(order)
     blocked = ordered.blocks(df.select(*g, *o, F.col(flow).alias("_f")), g, o, block_width)
     scanned = ordered.running(blocked, g, o, {"_upto": ("sum", F.col("_f")),
-                                              "_n": ("sum", F.lit(1).cast("bigint"))})
+                                              "_n": ("sum", F.lit(1).cast("bigint"))}, contiguous=True)
     totals = scanned.groupBy(*g).agg(F.coalesce(F.sum("_f"), F.lit(0)).alias("_total"))
     marked = scanned.join(totals, on=g).select(
         *g, (F.col("_n") - 1).alias("_pos"), F.col("_total"), F.col("_f"),
@@ -90,7 +90,7 @@ def widest_segment(df: DataFrame, group: Sequence[str] | str, order: Sequence[st
     """
     g, o = _cols(group), _cols(order)
     blocked = ordered.blocks(df.select(*g, *o, F.col(value).alias("_v")), g, o, block_width)
-    numbered = ordered.row_numbers(blocked, g, o, "_pos")
+    numbered = ordered.row_numbers(blocked, g, o, "_pos", contiguous=True)
     sizes = numbered.groupBy(*g).agg(F.floor(F.count(F.lit(1)) / parts).alias("_m"))
     numbered = numbered.join(sizes, on=g)
     in_parts = numbered.filter((F.col("_m") > 0) & (F.col("_pos") <= F.col("_m") * parts))
@@ -147,7 +147,7 @@ def order_inversions(df: DataFrame, group: Sequence[str] | str, order: Sequence[
     in_order = ordered.blocks(df.select(*g, *o, F.col(value).alias("_v")), g, o, block_width)
     base = in_order.drop(ordered.BLOCK)
     values = base.select(*g, "_v").filter(F.col("_v").isNotNull()).distinct()
-    ranks = ordered.row_numbers(ordered.ordered_blocks(values, g, ["_v"]), g, ["_v"], "_r1").select(
+    ranks = ordered.row_numbers(ordered.ordered_blocks(values, g, ["_v"]), g, ["_v"], "_r1", contiguous=True).select(
         *g, "_v", (F.col("_r1") - 1).alias("_r"))
     # Rows keep the block of their place in the series: within any (group, bit, prefix) the blocks
     # still increase with the order, so the bit table below is scanned without a new partitioning.
@@ -162,10 +162,11 @@ def order_inversions(df: DataFrame, group: Sequence[str] | str, order: Sequence[
     ones = ordered.running(exploded, key, o, {"_ones": ("sum", F.col("_bit"))}, include_current=False)
     pairs = ones.groupBy(*g).agg(
         F.sum(F.when(F.col("_bit") == 0, F.coalesce(F.col("_ones"), F.lit(0))).otherwise(0)).alias("_inv"))
-    actual = ordered.row_numbers(in_order, g, o, "_act").select(*g, *o, "_act")
+    actual = ordered.row_numbers(in_order, g, o, "_act", contiguous=True).select(*g, *o, "_act")
     by_value = base.withColumn("_vnull", F.col("_v").isNull())
     sorted_o = ["_vnull", "_v", *o]
-    in_value_order = ordered.row_numbers(ordered.ordered_blocks(by_value, g, sorted_o), g, sorted_o, "_srt")
+    in_value_order = ordered.row_numbers(ordered.ordered_blocks(by_value, g, sorted_o), g, sorted_o, "_srt",
+                                         contiguous=True)
     places = in_value_order.join(actual, on=[*g, *o]).select(*g, (F.col("_srt") - F.col("_act")).alias("_ahead"))
     lines = places.groupBy(*g).agg(F.count(F.lit(1)).alias("lines"),
                                    F.count_if(F.col("_ahead") > jump).alias("far_ahead"))
@@ -191,7 +192,7 @@ def dense_rank_against_board(board: DataFrame, probes: DataFrame, key: Sequence[
     # Board values strictly above a probe: values descending (NULL last), probes before board rows on ties.
     order = ["_vnull", "_neg", "_is_board"]
     counted = ordered.running(ordered.ordered_blocks(both, k, order), k, order,
-                              {"_above": ("sum", F.col("_is_board"))})
+                              {"_above": ("sum", F.col("_is_board"))}, contiguous=True)
     return (counted.filter(F.col("_is_board") == 0)
             .withColumn(out, (F.coalesce(F.col("_above"), F.lit(0)) + 1).cast("bigint"))
             .drop("_v", "_is_board", "_vnull", "_neg", "_above", ordered.BLOCK))
@@ -202,7 +203,7 @@ def drop_repeats(df: DataFrame, group: Sequence[str] | str, order: Sequence[str]
     """Drop rows whose ``compare`` columns equal (NULL-safe) those of the previous row of the group."""
     g, o = _cols(group), _cols(order)
     blocked = ordered.ordered_blocks(df, g, o)
-    with_prev = ordered.previous_values(blocked, g, o, list(compare), prefix="_p_")
+    with_prev = ordered.previous_values(blocked, g, o, list(compare), prefix="_p_", contiguous=True)
     same: Column = F.lit(True)
     for c in compare:
         same = same & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
@@ -217,7 +218,7 @@ def timeline(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | s
     seconds = F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(1_000_000.0)
     blocked = ordered.ordered_blocks(df.withColumn("_sec", seconds), g, o)
     numbered = ordered.scan(blocked, g, o, aggs={seq: ("sum", F.lit(1).cast("bigint"))}, previous=["_sec"],
-                            prefix="_p_")
+                            prefix="_p_", contiguous=True)
     return (numbered.withColumn(gap, F.coalesce(F.col("_sec") - F.col("_p__sec"), F.lit(0.0)))
             .drop("_sec", "_p__sec", "_p_exists", ordered.BLOCK))
 
@@ -227,7 +228,7 @@ def successor_pairs(df: DataFrame, group: Sequence[str] | str, order: Sequence[s
     """Distinct 'is followed by' pairs with start and end markers, and how many groups produce each."""
     g, o = _cols(group), _cols(order)
     blocked = ordered.ordered_blocks(df.select(*g, *o, value), g, o)
-    with_prev = ordered.previous_values(blocked, g, o, [value], prefix="_p_")
+    with_prev = ordered.previous_values(blocked, g, o, [value], prefix="_p_", contiguous=True)
     steps = with_prev.select(*g, F.coalesce(F.col(f"_p_{value}"), F.lit(start)).alias("a"), F.col(value).alias("b"))
     lasts = df.groupBy(*g).agg(F.max_by(F.col(value), F.struct(*o)).alias("a")).select(*g, "a", F.lit(end).alias("b"))
     pairs = steps.unionByName(lasts)

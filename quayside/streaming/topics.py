@@ -138,7 +138,7 @@ def resettable_counts(records: DataFrame) -> DataFrame:
         "_greet", (F.col("topic") == GREETINGS).cast("bigint"))
     blocked = ordered.ordered_blocks(r, "msg_key", ORDER)
     counted = ordered.scan(blocked, "msg_key", ORDER, aggs={
-        "_pos": ("sum", F.lit(1).cast("bigint")), "_greets": ("sum", F.col("_greet"))})
+        "_pos": ("sum", F.lit(1).cast("bigint")), "_greets": ("sum", F.col("_greet"))}, contiguous=True)
     start = F.when((F.col("_reset") == 1) | (F.col("_pos") == 1),
                    F.struct(F.col("_pos"), F.col("ts").alias("t0"), (F.col("_greets") - F.col("_greet")).alias("g0")))
     staged = ordered.scan(counted, "msg_key", ORDER, aggs={"_start": ("max", start)})

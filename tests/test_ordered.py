@@ -39,21 +39,23 @@ def test_block_scans_match_brute_force(spark):
     df = spark.createDataFrame(rows, "g string, o long, v long")
     blocked = ordered.ordered_blocks(df, "g", "o", blocks=7)
     assert blocked.filter("g = 'hot'").select(ordered.BLOCK).distinct().count() > 3
-    scanned = ordered.running(blocked, "g", "o", {"s": ("sum", F.col("v")), "m": ("max", F.col("v")),
-                                                  "n": ("sum", F.lit(1).cast("bigint"))})
-    scanned = ordered.previous_values(scanned, "g", "o", ["v"], prefix="p_")
     expected = _brute(rows)
-    got = {(r["g"], r["o"]): (r["n"], r["s"], r["m"], r["p_v"], r["p_exists"]) for r in scanned.collect()}
-    assert got == expected
+    for contiguous in (False, True):
+        scanned = ordered.running(blocked, "g", "o", {"s": ("sum", F.col("v")), "m": ("max", F.col("v")),
+                                                      "n": ("sum", F.lit(1).cast("bigint"))}, contiguous=contiguous)
+        scanned = ordered.previous_values(scanned, "g", "o", ["v"], prefix="p_", contiguous=contiguous)
+        got = {(r["g"], r["o"]): (r["n"], r["s"], r["m"], r["p_v"], r["p_exists"]) for r in scanned.collect()}
+        assert got == expected
 
 
 def test_running_excluding_current(spark):
     rows = [("a", 1, 5), ("a", 2, None), ("a", 3, 2), ("b", 1, 1)]
     df = spark.createDataFrame(rows, "g string, o long, v long")
-    out = ordered.running(ordered.ordered_blocks(df, "g", "o", blocks=3), "g", "o", {"s": ("sum", F.col("v"))},
-                          include_current=False)
-    assert sorted((r["g"], r["o"], r["s"]) for r in out.collect()) == [
-        ("a", 1, None), ("a", 2, 5), ("a", 3, 5), ("b", 1, None)]
+    for contiguous in (False, True):
+        out = ordered.running(ordered.ordered_blocks(df, "g", "o", blocks=3), "g", "o", {"s": ("sum", F.col("v"))},
+                              include_current=False, contiguous=contiguous)
+        assert sorted((r["g"], r["o"], r["s"]) for r in out.collect()) == [
+            ("a", 1, None), ("a", 2, 5), ("a", 3, 5), ("b", 1, None)]
 
 
 def test_top_k_exact_with_hot_group(spark):
@@ -140,3 +142,18 @@ def test_order_inversions_brute_force_both_block_kinds(spark):
         got = {r["g"]: (r["lines"], r["inversions"]) for r in
                series.order_inversions(df, "g", "o", "v", block_width=width).collect()}
         assert got == expected
+
+
+def test_null_group_spanning_blocks(spark):
+    # made-up rows for the test: a NULL group long enough to cross several blocks
+    rows = [(None, i, i % 5) for i in range(400)] + [("x", i, 1) for i in range(50)]
+    df = spark.createDataFrame(rows, "g string, o long, v long")
+    blocked = ordered.ordered_blocks(df, "g", "o", blocks=6)
+    out = ordered.scan(blocked, "g", "o", aggs={"s": ("sum", F.col("v"))}, previous=["v"], contiguous=True)
+    got = {(r["g"], r["o"]): (r["s"], r["prev_v"]) for r in out.collect()}
+    for g in (None, "x"):
+        items = [r for r in rows if r[0] == g]
+        total = 0
+        for i, (_, o, v) in enumerate(items):
+            total += v
+            assert got[(g, o)] == (total, items[i - 1][2] if i else None)

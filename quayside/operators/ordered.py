@@ -96,7 +96,7 @@ def scan(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] |
         local.append((F.row_number().over(w) == 1).alias("_first_in_block"))
     out = blocked.select("*", *local)
     if contiguous and _fast_carry_ok(out, aggs):
-        return _finish(out, g, _carry_by_block(out, g, o, aggs, previous, include_current), aggs, previous, prefix)
+        return _finish(out, g, _carry_by_block(blocked, out, g, o, aggs, previous), aggs, previous, prefix)
     per_block = [fns[fn](col).alias(f"_tot_{name}") for name, (fn, col) in aggs.items()]
     if previous:
         per_block.append(F.max_by(F.struct(*previous), F.struct(*o)).alias("_last"))
@@ -130,33 +130,26 @@ def _combine(fn: str, a, b):
     return a + b if fn == "sum" else (max(a, b) if fn == "max" else min(a, b))
 
 
-def _carry_by_block(out: DataFrame, g: list[str], o: list[str], aggs: Mapping[str, tuple[str, Column]],
-                    previous: Sequence[str], include_current: bool) -> DataFrame:
+def _carry_by_block(blocked: DataFrame, out: DataFrame, g: list[str], o: list[str],
+                    aggs: Mapping[str, tuple[str, Column]], previous: Sequence[str]) -> DataFrame:
     """Carry into each range block, from one summary row per block.
 
     Range blocks hold contiguous runs of the ``(group, order)`` sequence, so
     only a block's first group can continue from earlier blocks, and only
     through the chain of blocks that end with that group.  The summaries
-    (first group, last group with its totals and last row) are one row per
-    block, so they are gathered and chained on the driver, and the carries
-    go back as a broadcast table with at most one row per block.
+    (first group, last group with its totals and last row) are two grouped
+    aggregates over the blocked rows, one row per block, so they are
+    gathered and chained on the driver, and the carries go back as a
+    broadcast table with at most one row per block.
     """
-    spark = out.sparkSession
+    spark = blocked.sparkSession
     gkey = F.struct(*[F.col(c) for c in g])
-    order_key = F.struct(gkey, *[F.col(c) for c in o])
-    fns = {"sum": F.sum, "max": F.greatest, "min": F.least}
-    totals = []
-    for name, (fn, col) in aggs.items():
-        loc = F.col(f"_loc_{name}")
-        if include_current:
-            totals.append(loc.alias(name))
-        elif fn == "sum":
-            totals.append(F.when(loc.isNull() & col.isNull(), F.lit(None)).otherwise(
-                F.coalesce(loc, F.lit(0)) + F.coalesce(col, F.lit(0))).alias(name))
-        else:
-            totals.append(fns[fn](loc, col).alias(name))
-    last = F.struct(gkey.alias("g"), *totals, *([F.struct(*previous).alias("prev")] if previous else []))
-    summary = out.groupBy(BLOCK).agg(F.min_by(gkey, order_key).alias("first_g"), F.max_by(last, order_key).alias("last"))
+    fns = {"sum": F.sum, "max": F.max, "min": F.min}
+    per_group = blocked.groupBy(BLOCK, *g).agg(
+        *[fns[fn](col).alias(n) for n, (fn, col) in aggs.items()],
+        *([F.max_by(F.struct(*previous), F.struct(*o)).alias("prev")] if previous else []))
+    last = F.struct(gkey.alias("g"), *[F.col(n) for n in aggs], *([F.col("prev")] if previous else []))
+    summary = per_group.groupBy(BLOCK).agg(F.min(gkey).alias("first_g"), F.max_by(last, gkey).alias("last"))
     rows = sorted(summary.collect(), key=lambda r: r[BLOCK])
     carried = []
     chain_g, chain_tot, chain_prev = None, None, None

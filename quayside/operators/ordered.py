@@ -4,11 +4,12 @@
 group that holds a large share of the data is processed by a single core.
 Here the rows are range-partitioned by ``(group, order)`` into blocks: a hot
 group spans many consecutive blocks and each block is one task.  Each block
-computes its running values locally; the carry from earlier blocks comes
-from a table with one row per (block, group) pair, which has at most as
-many rows per group as there are blocks, so its windows stay small.  The
-blocks are written to the shared checkpoint folder once so that block
-numbers are stable across the branches of the plan.
+computes its running values locally.  The carry from earlier blocks comes
+from one summary row per block when the blocks are stretches of the scan's
+own order, or else from a table with one row per (block, group) pair, which
+has at most as many rows per group as there are blocks, so its windows stay
+small.  The blocks are written to the shared checkpoint folder once so that
+block numbers are stable across the branches of the plan.
 """
 
 from __future__ import annotations

@@ -69,7 +69,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
                        (F.col("n_hit") > 0).alias("contaminated"))
 
 
-def _words(text: str | None) -> list[bytes]:
+def normal_words(text: str | None) -> list[bytes]:
+    """Words of a text in normal form: digits, letters and other scripts, A-Z folded to a-z."""
     return (text or "").encode().translate(_NORMAL).split()
 
 
@@ -78,7 +79,7 @@ def _windows(length: int) -> Callable:
         for frame in frames:
             rows = []
             for item, text in zip(frame["item"], frame["text"], strict=True):
-                words = _words(text)
+                words = normal_words(text)
                 rows += [(item, b" ".join(words[i:i + length]).decode())
                          for i in range(max(len(words) - length, 0) + 1) if words]
             yield pd.DataFrame(rows, columns=["item", "passage"])
@@ -103,7 +104,7 @@ def _scan(passages) -> Callable:
         for batch in batches:
             counts, hits, items = [], [], []
             for text, known, names in zip(batch["text"], batch["hits"].to_pylist(), batch["items"].to_pylist(), strict=True):
-                words = _words(text.as_py())
+                words = normal_words(text.as_py())
                 line = b" %b " % b" ".join(words) if words else b""
                 matches = list(automaton.iter(line.decode("latin-1"))) if automaton and words else []
                 if matches:

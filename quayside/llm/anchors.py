@@ -13,20 +13,22 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.texts import with_document
 from quayside.session import scratch_path
 
 FILTER_BITS = 1 << 27
 _BITS_PER_ROW = 1 << 15
 
 
-def keyed_documents(documents: DataFrame) -> DataFrame:
+def keyed_documents(documents: DataFrame, carry: bool = False) -> DataFrame:
     """The texts with a key for each row: its ``doc_id`` and a ``version``, the hash of its text.
 
     Rows equal in both are one document.  Rows that share only the id are
     different documents, and a NULL id is an id like any other.
     """
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
-                            F.xxhash64("text").alias("version"), F.col("text").cast("string").alias("text"))
+                            F.xxhash64("text").alias("version"), F.col("text").cast("string").alias("text"),
+                            *([with_document(documents)] if carry else []))
 
 
 def hash_filter(hashes: DataFrame, bits: int = FILTER_BITS) -> Broadcast:

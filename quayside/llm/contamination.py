@@ -17,19 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.anchors import stored
-from quayside.llm.texts import covered
+from quayside.llm.texts import covered, handed_on, result_schema, with_document
 from quayside.sources.tables import read_table
 
 WINDOW_WORDS = 10
 AUTOMATON_BYTES = 4 << 20
 
 #: Keeps digits, letters and all bytes of other scripts; folds A-Z to a-z; all else separates words.
-_NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+NORMAL_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 _FOUND = "n_words bigint, hits array<struct<first:int,after:int>>, items array<string>"
 
 
-def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, carry: bool = False) -> DataFrame:
     """Words of each document that lie in a window of a benchmark item.
 
     A window is ``window`` consecutive words of one item's ``text``; an item
@@ -37,7 +37,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     for every input row ``doc_id, n_words, n_hit, items, spans``: the ids of
     the items found, as text, and the matched stretches of the original text
     as character offsets.  An item without an id marks words but is not
-    listed.  A NULL text has no words.
+    listed.  A NULL text has no words.  ``carry`` adds all columns of the
+    document as ``document``.
 
     A benchmark is small by nature, and its windows are broadcast.  One with
     more than ``AUTOMATON_BYTES`` of windows is split into several automata
@@ -50,15 +51,15 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     found = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"),
                              F.lit(None).cast("bigint").alias("n_words"),
                              F.array().cast("array<struct<first:int,after:int>>").alias("hits"),
-                             F.array().cast("array<string>").alias("items"))
+                             F.array().cast("array<string>").alias("items"), *([with_document(documents)] if carry else []))
     for part in range(parts):
         rows = windows.where(F.pmod(F.xxhash64("item", "passage"), F.lit(parts)) == part).collect()
         passages = documents.sparkSession.sparkContext.broadcast([(r["item"], r["passage"]) for r in rows])
-        found = found.mapInArrow(_scan(passages), f"doc_id bigint, text string, {_FOUND}")
+        found = found.mapInArrow(_scan(passages), result_schema(f"doc_id bigint, text string, {_FOUND}", documents, carry))
         if part < parts - 1:
             found = stored(found, "benchmark-scan")
-    return found.mapInArrow(_placed, "doc_id bigint, n_words bigint, n_hit bigint, items array<string>, "
-                                     "spans array<struct<start:int,end:int>>")
+    columns = "doc_id bigint, n_words bigint, n_hit bigint, items array<string>, spans array<struct<start:int,end:int>>"
+    return found.mapInArrow(_placed, result_schema(columns, documents, carry))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normal_words(text: str | None) -> list[bytes]:
     """Words of a text in normal form: digits, letters and other scripts, A-Z folded to a-z."""
-    return (text or "").encode().translate(_NORMAL).split()
+    return (text or "").encode().translate(NORMAL_BYTES).split()
 
 
 def _windows(length: int) -> Callable:
@@ -115,10 +116,10 @@ def _scan(passages) -> Callable:
                 counts.append(len(words))
                 hits.append(known)
                 items.append(names)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text"], pa.array(counts, pa.int64()),
-                 pa.array(hits, pa.list_(pa.struct([("first", pa.int32()), ("after", pa.int32())]))),
-                 pa.array(items, pa.list_(pa.string()))], ["doc_id", "text", "n_words", "hits", "items"])
+            kind = pa.list_(pa.struct([("first", pa.int32()), ("after", pa.int32())]))
+            found = {"doc_id": batch["doc_id"], "text": batch["text"], "n_words": pa.array(counts, pa.int64()),
+                     "hits": pa.array(hits, kind), "items": pa.array(items, pa.list_(pa.string())), **handed_on(batch)}
+            yield pa.RecordBatch.from_arrays([*found.values()], [*found])
 
     return scan
 
@@ -135,13 +136,13 @@ def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hit = covered(np.array([h["first"] for h in hits]), np.array([h["after"] for h in hits]), words)
             edges = np.flatnonzero(np.diff(np.concatenate(([0], hit.astype(np.int8), [0]))))
             original = text.as_py().encode()
-            inside = np.frombuffer(original.translate(_NORMAL), np.uint8) != 32
+            inside = np.frombuffer(original.translate(NORMAL_BYTES), np.uint8) != 32
             borders = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).astype(np.int8)))
             characters = np.concatenate(([0], np.cumsum((np.frombuffer(original, np.uint8) & 0xC0) != 0x80)))
             counts.append(int(hit.sum()))
             spans.append([{"start": int(characters[borders[2 * a]]), "end": int(characters[borders[2 * b - 1]])}
                           for a, b in edges.reshape(-1, 2)])
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["n_words"], pa.array(counts, pa.int64()), batch["items"],
-             pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
-            ["doc_id", "n_words", "n_hit", "items", "spans"])
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        found = {"doc_id": batch["doc_id"], "n_words": batch["n_words"], "n_hit": pa.array(counts, pa.int64()),
+                 "items": batch["items"], "spans": pa.array(spans, kind), **handed_on(batch)}
+        yield pa.RecordBatch.from_arrays([*found.values()], [*found])

@@ -110,6 +110,26 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = WEIGHTS, share: f
                     .cast("bigint").alias("taken")))
 
 
+def mixed_texts(documents: DataFrame, **options) -> DataFrame:
+    """The mix as texts: ``doc_id, source, pass, n_words, text``, one row for each time a document is taken.
+
+    A document that the mix takes in part gives its first words, joined by
+    one space.  ``options`` are those of ``mix_sources``.  Rows that repeat
+    an id and a size are taken equally often.
+    """
+    taken = (mix_sources(documents, **options).where("taken > 0").groupBy(F.col("doc_id").alias("_id"), "size")
+             .agg(F.max("taken").alias("taken")))
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
+    passes = F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)).alias("pass")
+    words = F.least("size", F.col("taken") - F.col("pass") * F.col("size"))
+    first = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("n_words").cast("int")), " ")
+    return (texts.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
+            .where(F.regexp_count("text", F.lit(WORD)) == F.col("size"))
+            .select("doc_id", "source", "size", "taken", "text", passes).withColumn("n_words", words)
+            .select("doc_id", "source", "pass", "n_words",
+                    F.when(F.col("n_words") == F.col("size"), F.col("text")).otherwise(first).alias("text")))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken of every document when sources are mixed 5 : 2 : 1 to one and a half times the corpus."""
     return mix_sources(read_table(spark, data_dir, "documents")).drop("source")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.anchors import hash_filter, keyed_documents, passes, repeated, stored, with_stretches
-from quayside.llm.texts import BYTE_CODES, anchored_runs, covered, mixed, rolling_hashes, text_chunks
+from quayside.llm.texts import BYTE_CODES, anchored_runs, covered, handed_on, mixed, result_schema, rolling_hashes, text_chunks
 from quayside.sources.tables import read_table
 
 STRING_BYTES = 100
@@ -141,20 +141,23 @@ def earlier_strings(documents: DataFrame, length: int = STRING_BYTES) -> DataFra
                     (F.col("first") + F.col("s.b") + length - 1).alias("end")))
 
 
-def without_earlier_strings(documents: DataFrame, length: int = STRING_BYTES) -> DataFrame:
+def without_earlier_strings(documents: DataFrame, length: int = STRING_BYTES, carry: bool = False) -> DataFrame:
     """Each document with the bytes that remain.
 
-    Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` with
-    ``kept`` as binary, for a cut may fall inside a character.  A NULL text
-    counts as empty.  Every input row gives one row; other columns are ignored.
+    Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept_text``.
+    The digest covers all remaining bytes; ``kept_text`` leaves out the halves
+    of characters that a cut fell into.  A NULL text counts as empty.  Every
+    input row gives one row, with all its columns in ``document`` if ``carry``
+    is set.
     """
-    return with_stretches(keyed_documents(documents), earlier_strings(documents, length)).mapInArrow(
-        _remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
+    columns = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text string"
+    return with_stretches(keyed_documents(documents, carry), earlier_strings(documents, length)).mapInArrow(
+        _remove, result_schema(columns, documents, carry))
 
 
 def earlier_string_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte counts and digest of every document after strings of 100 bytes that occurred earlier are removed."""
-    return without_earlier_strings(read_table(spark, data_dir, "documents")).drop("kept")
+    return without_earlier_strings(read_table(spark, data_dir, "documents")).drop("kept_text")
 
 
 def _text_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int):
@@ -254,7 +257,7 @@ def _open(length: int) -> Callable:
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, data, offsets in text_chunks(batches):
-        columns: dict[str, list] = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept_sha256": [], "kept": []}
+        columns: dict[str, list] = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept_sha256": [], "kept_text": []}
         for row, spans in enumerate(batch["spans"]):
             kept, removed, stretches = data[offsets[row]:offsets[row + 1]], 0, 0
             size = len(kept)
@@ -266,8 +269,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 kept = kept[~gone]
             kept = kept.tobytes()
             for name, value in (("n_bytes", size), ("n_removed", removed), ("n_spans", stretches),
-                                ("kept_sha256", hashlib.sha256(kept).hexdigest()), ("kept", kept)):
+                                ("kept_sha256", hashlib.sha256(kept).hexdigest()), ("kept_text", kept.decode(errors="ignore"))):
                 columns[name].append(value)
-        kinds = {"kept_sha256": pa.string(), "kept": pa.binary()}
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], *(pa.array(v, kinds.get(k, pa.int64())) for k, v in columns.items())], ["doc_id", *columns])
+        kinds = {"kept_sha256": pa.string(), "kept_text": pa.string()}
+        found = {"doc_id": batch["doc_id"], **{k: pa.array(v, kinds.get(k, pa.int64())) for k, v in columns.items()}, **handed_on(batch)}
+        yield pa.RecordBatch.from_arrays([*found.values()], [*found])

@@ -12,6 +12,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 2 << 20
 CHUNK_TEXTS = 1 << 16
@@ -27,6 +30,22 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _POWERS: dict[int, np.ndarray] = {}
 
 
+def with_document(documents: DataFrame) -> Column:
+    """All columns of a document as one, ``document``, for an operator that hands them on beside its result."""
+    return F.struct(*[documents[c] for c in documents.columns]).alias("document")
+
+
+def result_schema(columns: str, documents: DataFrame, carry: bool) -> StructType:
+    """Schema of an operator's result, with the whole ``document`` at the end if it is handed on."""
+    schema = StructType.fromDDL(columns)
+    return schema.add("document", documents.schema) if carry else schema
+
+
+def handed_on(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    """The column ``document`` of a batch, if it has one."""
+    return {"document": batch["document"]} if "document" in batch.schema.names else {}
+
+
 class Words(NamedTuple):
     """Words of a chunk: hash, index of the text, first byte and byte after the last."""
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.anchors import stored
 from quayside.llm.contamination import normal_words
+from quayside.llm.texts import handed_on, result_schema, with_document
 from quayside.sources.tables import read_table
 
 EXAMPLES = 20_000
@@ -82,19 +83,21 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, examples: int = EXAMPL
     return _calibrated(_index(idf, sorted(rows, key=lambda r: (r["terms"], r["weights"], r["doc_id"]))), toxic / max(total, 1))
 
 
-def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: Model, carry: bool = False) -> DataFrame:
     """Score every document from its whole text.
 
-    Returns ``doc_id, score, predicted, evidence``: the chance of label 1,
-    whether it is 0.5 or more, and the nearest examples with their cosine and
-    label.  A text without known words, an empty or a NULL one takes the rate
+    Returns ``doc_id, score, evidence, predicted``: the chance of label 1,
+    the nearest examples with their cosine and label, and whether
+    the score is 0.5 or more.  A text without known words, an empty or a NULL one takes the rate
     of label 1 among examples without known words, and has no evidence.
+    ``carry`` adds all columns of the document as ``document``.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return (texts.mapInArrow(_score(shared), "doc_id bigint, score double, "
-                             "evidence array<struct<doc_id:bigint,cosine:double,label:int>>")
-            .select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"))
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                             *([with_document(documents)] if carry else []))
+    columns = "doc_id bigint, score double, evidence array<struct<doc_id:bigint,cosine:double,label:int>>"
+    return (texts.mapInArrow(_score(shared), result_schema(columns, documents, carry))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
 def is_held_out(doc_id: str = "doc_id"):
@@ -218,9 +221,8 @@ def _score(shared) -> Callable:
                 scores.append(float(1 / (1 + np.exp(-np.clip(vote, -30, 30)))))
                 evidence.append([{"doc_id": int(model.index.doc_id[i]), "cosine": float(c), "label": int(model.index.label[i])}
                                  for i, c in zip(found[:EVIDENCE], cosine[:EVIDENCE], strict=True)])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(scores, pa.float64()),
-                 pa.array(evidence, pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("label", pa.int32())])))],
-                ["doc_id", "score", "evidence"])
+            kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("label", pa.int32())]))
+            found = {"doc_id": batch["doc_id"], "score": pa.array(scores, pa.float64()), "evidence": pa.array(evidence, kind), **handed_on(batch)}
+            yield pa.RecordBatch.from_arrays([*found.values()], [*found])
 
     return scan

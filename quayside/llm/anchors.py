@@ -42,7 +42,7 @@ def hash_filter(hashes: DataFrame, bits: int = FILTER_BITS) -> Broadcast:
     rows = (hashes.groupBy(F.floor(place / _BITS_PER_ROW).cast("int").alias("row"))
             .agg(F.bitmap_construct_agg(F.pmod(place, F.lit(_BITS_PER_ROW))).alias("map")))
     filled = np.zeros((bits // _BITS_PER_ROW, _BITS_PER_ROW // 8), np.uint8)
-    for row, part in rows.toLocalIterator():
+    for row, part in rows.collect():
         filled[row] = np.frombuffer(part, np.uint8)
     return hashes.sparkSession.sparkContext.broadcast(filled.ravel())
 

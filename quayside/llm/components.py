@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +19,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     both = stored(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct(), "links")
     labels = both.groupBy("a").agg(F.min("b").alias("b")).select(
-        F.col("a").alias("node"), F.least("a", "b").alias("component"))
+        F.col("a").alias("node"), F.col("a").alias("old"), F.least("a", "b").alias("component"))
     while True:
         labels = stored(labels, "labels")
-        near = (both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
+        if labels.where("component <> old").isEmpty():
+            return labels.select("node", "component")
+        near = (both.join(labels.select(F.col("node").alias("b"), "component"), "b").groupBy(F.col("a").alias("node"))
                 .agg(F.min("component").alias("near")))
-        nearest = labels.join(near, "node").select("node", "component", F.least("component", "near").alias("near"))
         jump = labels.select(F.col("node").alias("near"), F.col("component").alias("next"))
-        after = stored(nearest.join(jump, "near", "left")
-                       .select("node", F.col("component").alias("old"), F.least("near", "next").alias("component")), "labels")
-        labels = after.select("node", "component")
-        if after.where("component <> old").isEmpty():
-            return labels
+        labels = (labels.join(near, "node").select("node", "component", F.least("component", "near").alias("near"))
+                  .join(jump, "near").select("node", F.col("component").alias("old"), F.least("near", "next").alias("component")))
+
+
+def group_roots(linked: np.ndarray) -> np.ndarray:
+    """The first member of each row's group, from a symmetric matrix of links between few rows."""
+    left, right = np.nonzero(linked)
+    root = np.arange(len(linked))
+    while True:
+        low = root.copy()
+        np.minimum.at(low, left, root[right])
+        low = low[low]
+        if (low == root).all():
+            return root
+        root = low

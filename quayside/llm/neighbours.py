@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.anchors import hash_filter, passes, stored
-from quayside.llm.components import connected_components
+from quayside.llm.components import connected_components, group_roots
 from quayside.llm.texts import mixed, rolling_hashes, shingle_sets, split_words, text_chunks
 from quayside.sources.tables import read_table
 
@@ -26,7 +26,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 TREES = 12
 FIRST_DEPTH = 3
-SMALL_NODE = 64
+SMALL_NODE = 512
+OUTSIDERS = 256
 
 _COORDINATES = 64
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, _COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -81,58 +82,75 @@ def _links(texts: DataFrame, sets: DataFrame, shingle_words: int, percent: int,
     rows = sets.mapInArrow(_plant(trees, percent), "node bigint, set bigint, bits bigint, n int")
     alike = ((F.bit_count(F.col("bits").bitwiseXOR(F.col("pivot.bits"))) <= _MOST_BITS_APART)
              & (100 * F.least("n", "pivot.n") >= percent * F.greatest("n", "pivot.n")))
-    links, small = [], []
+    links = small = clusters = groups = None
     while True:
         order = F.xxhash64("node", "set")
         nodes = (rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"),
                                           F.min(F.struct(order.alias("order"), "set", "bits", "n")).alias("pivot"))
                  .where("size > 1"))
         placed = stored(rows.join(nodes, "node"), "nodes")
-        small.append(placed.where(F.col("size") <= SMALL_NODE))
+        small = _union(small, placed.where(F.col("size") <= SMALL_NODE).select("node", "set", "bits", "n"))
         large = placed.where((F.col("size") > SMALL_NODE) & (F.col("set") != F.col("pivot.set")))
         if large.isEmpty():
             break
         part = F.xxhash64("pivot.set", F.pmod("set", F.floor(F.col("size") / SMALL_NODE) + 1))
         stars = large.where(alike).select(part.alias("cluster"), F.explode(F.array("set", "pivot.set")).alias("set"))
-        links.append(_confirmed(texts, sets, stars, shingle_words, percent))
-        large = _undecided(large, links)
-        rows = (large.select("node", "set").join(sets.select("set", "sketch", "bits", "n"), "set")
+        links = _union(links, _confirmed(texts, sets, stars, shingle_words, percent))
+        groups = connected_components(links)
+        outside, rows = _outsiders(large.select("node", "set"), groups)
+        clusters = _union(clusters, outside)
+        rows = (rows.join(sets.select("set", "sketch", "bits", "n"), "set")
                 .mapInArrow(_branch(percent), "node bigint, set bigint, bits bigint, n int"))
-    rest = small[0]
-    for more in small[1:]:
-        rest = rest.union(more)
-    rest = _undecided(rest, links) if links else rest
-    block = F.pmod("node", F.lit(max(rest.count() // 100_000, 1) * 2 + 1))
-    clusters = (rest.select(block.alias("block"), "node", "set", "bits", "n")
-                .groupBy("block").applyInArrow(_clusters(percent), "cluster bigint, set bigint"))
-    found = _confirmed(texts, sets, clusters, shingle_words, percent)
-    for more in links:
-        found = found.union(more)
-    return found
-
-
-def _undecided(rows: DataFrame, links: list[DataFrame]) -> DataFrame:
-    """Rows of the nodes that hold sets of more than one group, by the links known so far."""
-    known = links[0]
-    for more in links[1:]:
-        known = known.union(more)
-    if known.isEmpty():
-        return rows
-    groups = connected_components(known).withColumnRenamed("node", "set")
-    named = rows.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
-    several = named.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return rows.join(several.where("low < high").select("node"), "node", "left_semi")
+    if groups is not None:
+        several = _grouped(small, groups).groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        small = small.join(several.where("low < high").select("node"), "node", "left_semi")
+    block = F.pmod("node", F.lit(small.count() // 50_000 + 1))
+    clusters = _union(clusters, small.select(block.alias("block"), "node", "set", "bits", "n")
+                      .groupBy("block").applyInArrow(_clusters(percent), "cluster bigint, set bigint"))
+    return _union(links, _confirmed(texts, sets, clusters, shingle_words, percent))
+
+
+def _union(known: DataFrame | None, more: DataFrame) -> DataFrame:
+    return more if known is None else known.union(more)
+
+
+def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows with the group that their set belongs to so far; a set without links is a group of its own."""
+    return (rows.join(groups.withColumnRenamed("node", "set"), "set", "left")
+            .withColumn("component", F.coalesce("component", "set")))
+
+
+def _outsiders(rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What large nodes still need after one comparison with their pivot.
+
+    Sets of one group need no more links among themselves.  Where few sets
+    stand outside the largest group of a node, each of them is compared with
+    the whole node, in clusters of bounded size, and the node is done.  The
+    rows of all other nodes come back to be branched further.
+    """
+    named = stored(_grouped(rows, groups), "grouped")
+    counts = named.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = (counts.groupBy("node").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main"))
+            .select("node", "size", F.col("main.component").alias("main"), (F.col("size") - F.col("main.n")).alias("outside"))
+            .where("outside > 0"))
+    named = named.join(main, "node")
+    parts = F.floor(F.col("size") / (SMALL_NODE - OUTSIDERS)).cast("int")
+    part = F.when(F.col("component") == F.col("main"), F.array(F.pmod("set", parts + 1).cast("int"))).otherwise(F.sequence(F.lit(0), parts))
+    few = F.col("outside") <= OUTSIDERS
+    clusters = (named.where(few).select("node", "set", F.explode(part).alias("part"))
+                .select(F.xxhash64("node", "part").alias("cluster"), "set"))
+    return clusters, named.where(~few).select("node", "set")
 
 
 def _confirmed(texts: DataFrame, sets: DataFrame, clusters: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links inside clusters of at most about 64 sets (``cluster, set``), from the full sets of shingles."""
+    """Links inside clusters of at most about ``SMALL_NODE`` sets (``cluster, set``), from the full sets of shingles."""
     clusters = stored(clusters.distinct(), "clusters")
     owners = clusters.select("set").distinct().join(sets.select("set", "doc_id"), "set")
     wanted = hash_filter(owners.select(F.xxhash64("doc_id").alias("hash")))
     full = texts.withColumn("hash", F.xxhash64("doc_id")).mapInArrow(_full_sets(shingle_words, wanted),
                                                                      "set bigint, shingles binary")
     members = clusters.join(full, "set")
-    block = F.pmod("cluster", F.lit(clusters.count() // 512 + 1))
+    block = F.pmod("cluster", F.lit(clusters.count() // 1024 + 1))
     return stored(members.withColumn("block", block).groupBy("block")
                   .applyInArrow(_compare(percent), "a bigint, b bigint"), "links")
 
@@ -205,8 +223,10 @@ def _plant(trees: int, percent: int) -> Callable:
 def _branch(percent: int) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            node = batch["node"].to_numpy().view(np.uint64)
-            yield _node_rows(batch, *_children(node, _sketch_rows(batch), percent))
+            sketch = _sketch_rows(batch)
+            row, node = _children(batch["node"].to_numpy().view(np.uint64), sketch, percent)
+            below, node = _children(node, sketch[row], percent)
+            yield _node_rows(batch, row[below], node)
 
     return scan
 
@@ -225,13 +245,15 @@ def _clusters(percent: int) -> Callable:
                 break
             far = near + apart
             small, large = np.minimum(size[near], size[far]), np.maximum(size[near], size[far])
-            ok = (np.bitwise_count(bits[near] ^ bits[far]) <= _MOST_BITS_APART) & (100 * small.astype(np.int64) >= percent * large.astype(np.int64))
+            ok = (np.bitwise_count(bits[near] ^ bits[far]) <= _MOST_BITS_APART) & (label[near] != label[far])
+            ok &= 100 * small.astype(np.int64) >= percent * large.astype(np.int64)
             for a, b in zip(near[ok].tolist(), far[ok].tolist(), strict=True):
                 while label[a] != a:
                     a = label[a]
                 while label[b] != b:
                     b = label[b]
                 label[max(a, b)] = min(a, b)
+            label = label[label]
         while (label[label] != label).any():
             label = label[label]
         order = np.argsort(label, kind="stable")
@@ -256,29 +278,39 @@ def _full_sets(length: int, wanted) -> Callable:
 
 
 def _compare(percent: int) -> Callable:
-    """Exhaustive comparison inside each cluster; pairs that other links already join are left out."""
+    """Exhaustive comparison inside each cluster: every set is tied to the first one of its linked group."""
 
     def compare(block: pa.Table) -> pa.Table:
         clusters: dict[int, dict[int, bytes]] = {}
         for cluster, name, shingles in zip(*(block[c].to_pylist() for c in ("cluster", "set", "shingles")), strict=True):
             clusters.setdefault(cluster, {})[name] = shingles
-        links = []
+        left, right = [], []
         for members in clusters.values():
-            names = sorted(members)
-            full = [np.frombuffer(members[n], np.uint64) for n in names]
-            group = list(range(len(names)))
-            for i in range(len(names)):
-                for j in range(i + 1, len(names)):
-                    few, many = sorted((len(full[i]), len(full[j])))
-                    if group[i] == group[j] or 100 * few < percent * many:
-                        continue
-                    both = np.concatenate((full[i], full[j]))
-                    both.sort(kind="stable")
-                    common = int((both[1:] == both[:-1]).sum())
-                    if 100 * common >= percent * (few + many - common):
-                        links.append((names[i], names[j]))
-                        old, new = group[j], group[i]
-                        group = [new if g == old else g for g in group]
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+            names = np.array(sorted(members), np.int64)
+            sets = [np.frombuffer(members[n], np.uint64) for n in names.tolist()]
+            sizes = np.array([len(s) for s in sets])
+            common = _common(sets)
+            linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+            root = group_roots(linked)
+            tied = root != np.arange(len(root))
+            left.append(names[root[tied]])
+            right.append(names[tied])
+        return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
 
     return compare
+
+
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of each two sets, by products of their incidence in blocks of shingles."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles, kind="stable")
+    owner, shingles = owner[order], shingles[order]
+    number = np.cumsum(np.concatenate(([0], shingles[1:] != shingles[:-1])))
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    for first in range(0, int(number[-1]) + 1, 4096):
+        here = slice(*np.searchsorted(number, [first, first + 4096]))
+        incidence = np.zeros((len(sets), 4096), np.float32)
+        incidence[owner[here], number[here] - first] = 1
+        common += (incidence @ incidence.T).astype(np.int64)
+    return common

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.anchors import stored
-from quayside.llm.components import connected_components
+from quayside.llm.components import connected_components, group_roots
 from quayside.sources.tables import read_table
 
 COSINE = 0.93
@@ -121,15 +121,7 @@ def _join(cosine: float) -> Callable:
         if key[1] != key[2]:
             linked &= own[:, None] != own[None, :]
         counts = np.where(home, linked.sum(1), 0)
-        left, right = np.nonzero(linked)
-        root = np.arange(len(names))
-        while len(left):
-            low = root.copy()
-            np.minimum.at(low, left, root[right])
-            low = low[low]
-            if (low == root).all():
-                break
-            root = low
+        root = group_roots(linked)
         some = linked.any(1)
         return pa.table({"row": names[some], "n": counts[some].astype(np.int64), "root": names[root[some]]})
 

@@ -109,15 +109,18 @@ def earlier_strings(documents: DataFrame, length: int = STRING_BYTES) -> DataFra
     gram = min(ANCHOR_BYTES, length)
     shared = hash_filter(repeated(keyed.select("text").mapInArrow(_anchors(length, gram), "hash bigint")))
     place = F.struct("doc_id", "version", "first")
-    contents = stored(
-        keyed.mapInArrow(_runs(length, gram, shared, True),
-                         "run bigint, doc_id bigint, version bigint, first int, anchor bigint, content binary")
-        .groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"),
-                            F.first("anchor").alias("anchor"), F.first("content").alias("content")), "string-runs")
-    weights = (contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"), F.sum(F.length("content")).alias("bytes"))
-               .where("runs > 1").drop("runs"))
+    places = keyed.mapInArrow(_runs(length, gram, shared, False),
+                              "run bigint, anchor bigint, windows int, doc_id bigint, version bigint, first int")
+    contents = stored(places.groupBy("run").agg(
+        F.count(F.lit(1)).alias("n"), F.min(place).alias("place"), F.min("anchor").alias("anchor"),
+        F.min("windows").alias("windows")), "string-runs")
+    weights = stored(contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"), F.sum(F.col("windows") + length - 1).alias("bytes"))
+                     .where("runs > 1").drop("runs"), "shared-anchors")
     total = weights.where(F.col("bytes") <= LARGE_ANCHOR_BYTES).agg(F.sum("bytes")).first()[0] or 0
-    compared = contents.join(weights, "anchor")
+    several = hash_filter(weights.select(F.col("anchor").alias("hash")))
+    texts = (keyed.select("text").mapInArrow(_runs(length, gram, several, True), "run bigint, content binary")
+             .groupBy("run").agg(F.first("content").alias("content")))
+    compared = stored(contents.join(weights, "anchor").select("run", "anchor", "bytes", "place").join(texts, "run"), "run-texts")
     blocks = (compared.where(F.col("bytes") <= LARGE_ANCHOR_BYTES)
               .select(F.pmod(F.xxhash64("anchor"), F.lit(total // BLOCK_BYTES + 1)).alias("block"),
                       "run", "place", "content"))
@@ -131,10 +134,8 @@ def earlier_strings(documents: DataFrame, length: int = STRING_BYTES) -> DataFra
     verdicts = (contents.select("run", "n", "place")
                 .join(cut.union(late).groupBy("run").agg(F.collect_list(F.struct("a", "b")).alias("cut")), "run", "left")
                 .where("n > 1 or cut is not null"))
-    places = keyed.mapInArrow(_runs(length, gram, shared, False),
-                              "run bigint, doc_id bigint, version bigint, first int, windows int")
     whole = F.array(F.struct(F.lit(0).alias("a"), F.col("windows").alias("b")))
-    return (places.join(verdicts.drop("n"), "run")
+    return (places.drop("anchor").join(verdicts.drop("n"), "run")
             .select("doc_id", "version", "first",
                     F.explode(F.when(place == F.col("place"), F.col("cut")).otherwise(whole)).alias("s"))
             .select("doc_id", "version", (F.col("first") + F.col("s.a")).alias("start"),
@@ -190,15 +191,14 @@ def _runs(length: int, gram: int, shared, with_content: bool) -> Callable:
             may = passes(shared.value, runs.anchors)
             start, end = runs.start[may], runs.end[may]
             run = mixed(rolling_hashes(codes, start, end + length - 1)) + (end - start).astype(np.uint64)
-            rows = text[start]
-            columns = {"run": pa.array(run.view(np.int64)), "doc_id": batch["doc_id"].take(pa.array(rows)),
-                       "version": batch["version"].take(pa.array(rows)),
-                       "first": pa.array((start - offsets[rows]).astype(np.int32))}
+            columns = {"run": pa.array(run.view(np.int64))}
             if with_content:
-                columns |= {"anchor": pa.array(runs.anchors[may].view(np.int64)),
-                            "content": _pieces(data, start, end + length - 1)}
+                columns["content"] = _pieces(data, start, end + length - 1)
             else:
-                columns["windows"] = pa.array((end - start).astype(np.int32))
+                rows = text[start]
+                columns |= {"anchor": pa.array(runs.anchors[may].view(np.int64)), "windows": pa.array((end - start).astype(np.int32)),
+                            "doc_id": batch["doc_id"].take(pa.array(rows)), "version": batch["version"].take(pa.array(rows)),
+                            "first": pa.array((start - offsets[rows]).astype(np.int32))}
             yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
     return scan

@@ -27,7 +27,7 @@ def keyed_documents(documents: DataFrame, carry: bool = False) -> DataFrame:
     different documents, and a NULL id is an id like any other.
     """
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
-                            F.xxhash64("text").alias("version"), F.col("text").cast("string").alias("text"),
+                            F.hash("text").alias("version"), F.col("text").cast("string").alias("text"),
                             *([with_document(documents)] if carry else []))
 
 

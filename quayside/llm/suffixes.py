@@ -22,7 +22,7 @@ from quayside.llm.texts import BYTE_CODES, anchored_runs, covered, handed_on, mi
 from quayside.sources.tables import read_table
 
 STRING_BYTES = 100
-ANCHOR_BYTES = 32
+ANCHOR_BYTES = 20
 BLOCK_BYTES = 1 << 19
 LARGE_ANCHOR_BYTES = 1 << 17
 
@@ -110,7 +110,7 @@ def earlier_strings(documents: DataFrame, length: int = STRING_BYTES) -> DataFra
     shared = hash_filter(repeated(keyed.select("text").mapInArrow(_anchors(length, gram), "hash bigint")))
     place = F.struct("doc_id", "version", "first")
     places = keyed.mapInArrow(_runs(length, gram, shared, False),
-                              "run bigint, anchor bigint, windows int, doc_id bigint, version bigint, first int")
+                              "run bigint, anchor bigint, windows int, doc_id bigint, version int, first int")
     contents = stored(places.groupBy("run").agg(
         F.count(F.lit(1)).alias("n"), F.min(place).alias("place"), F.min("anchor").alias("anchor"),
         F.min("windows").alias("windows")), "string-runs")

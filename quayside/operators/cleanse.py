@@ -86,8 +86,8 @@ def cleanse(df: DataFrame) -> DataFrame:
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Drop rows holding any NULL."""
-    return df.na.drop(how="any")
+    """Drop rows holding any NULL; NaN is a value and stays."""
+    return df.where(F.forall(F.array(*[F.col(f"`{c}`").isNotNull() for c in df.columns]), lambda known: known))
 
 
 def date_flag(c: Column, threshold: str | datetime.date) -> Column:

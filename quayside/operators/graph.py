@@ -8,13 +8,13 @@ never leaves the executors.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.session import checkpoint_root
 
-MAX_HOPS = 10_000
-
 
 def arcs_from_edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Distinct directed arcs ``src -> dst`` of edges whose ends are both non-NULL and non-empty."""
@@ -28,7 +28,7 @@ def undirected(arcs: DataFrame) -> DataFrame:
     return arcs.unionByName(back).distinct()
 
 
-def reachable(arcs: DataFrame, start: str, max_hops: int = MAX_HOPS) -> DataFrame:
+def reachable(arcs: DataFrame, start: str) -> DataFrame:
     """Nodes reachable by one or more arcs from ``start`` with the fewest hops.
 
     ``start`` itself appears only when it lies on a cycle.
@@ -38,7 +38,7 @@ def reachable(arcs: DataFrame, start: str, max_hops: int = MAX_HOPS) -> DataFram
     spark = arcs.sparkSession
     frontier = spark.createDataFrame([(start,)], "node string")
     visited = None
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         step = frontier.join(a, frontier["node"] == a["src"]).select(F.col("dst").alias("node")).distinct()
         if visited is not None:
             step = step.join(visited, "node", "left_anti")
@@ -47,21 +47,19 @@ def reachable(arcs: DataFrame, start: str, max_hops: int = MAX_HOPS) -> DataFram
             break
         visited = step if visited is None else visited.unionByName(step).checkpoint(eager=True)
         frontier = step.select("node")
-    else:
-        raise RuntimeError(f"search did not finish within {max_hops} hops")
     if visited is None:
         return spark.createDataFrame([], "node string, hops int")
     return visited.select("node", F.col("hops").cast("int"))
 
 
-def simple_paths(arcs: DataFrame, start: str, max_hops: int = MAX_HOPS) -> DataFrame:
+def simple_paths(arcs: DataFrame, start: str) -> DataFrame:
     """Every path of one or more arcs from ``start`` that visits no node twice."""
     checkpoint_root(arcs.sparkSession)
     a = arcs.checkpoint(eager=True)
     spark = arcs.sparkSession
     frontier = spark.createDataFrame([([start], start)], "path array<string>, end_node string")
     found = []
-    for _ in range(1, max_hops + 1):
+    while True:
         step = (frontier.join(a, frontier["end_node"] == a["src"])
                 .filter(~F.array_contains("path", F.col("dst")))
                 .select(F.concat("path", F.array("dst")).alias("path"), F.col("dst").alias("end_node"))
@@ -70,8 +68,6 @@ def simple_paths(arcs: DataFrame, start: str, max_hops: int = MAX_HOPS) -> DataF
             break
         found.append(step)
         frontier = step
-    else:
-        raise RuntimeError(f"search did not finish within {max_hops} hops")
     if not found:
         return spark.createDataFrame([], "path array<string>, end_node string, hops int")
     out = found[0]
@@ -80,22 +76,21 @@ def simple_paths(arcs: DataFrame, start: str, max_hops: int = MAX_HOPS) -> DataF
     return out.select("path", "end_node", (F.size("path") - 1).cast("int").alias("hops"))
 
 
-def _distances(arcs: DataFrame, start: str, max_hops: int) -> DataFrame:
+def _distances(arcs: DataFrame, start: str) -> DataFrame:
     """Fewest hops from ``start`` to every node reachable from it, ``start`` at 0."""
     spark = arcs.sparkSession
     dist = spark.createDataFrame([(start, 0)], "node string, d int")
     frontier = dist
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         step = (frontier.join(arcs, frontier["node"] == arcs["src"]).select(F.col("dst").alias("node")).distinct()
                 .join(dist, "node", "left_anti").withColumn("d", F.lit(hop)).checkpoint(eager=True))
         if step.isEmpty():
             return dist
         dist = dist.unionByName(step).checkpoint(eager=True)
         frontier = step
-    raise RuntimeError(f"search did not finish within {max_hops} hops")
 
 
-def all_shortest_paths(links: DataFrame, a: str, b: str, max_hops: int = MAX_HOPS) -> DataFrame:
+def all_shortest_paths(links: DataFrame, a: str, b: str) -> DataFrame:
     """Every path from ``a`` to ``b`` with the least number of links.
 
     Distances from both ends keep only links on some shortest path
@@ -108,13 +103,13 @@ def all_shortest_paths(links: DataFrame, a: str, b: str, max_hops: int = MAX_HOP
     empty = spark.createDataFrame([], "path array<string>, hops int")
     if a == b:
         return spark.createDataFrame([([a], 0)], "path array<string>, hops int")
-    da = _distances(arcs, a, max_hops)
+    da = _distances(arcs, a)
     target = da.filter(F.col("node") == b).collect()
     if not target:
         return empty
     total = target[0]["d"]
     back = arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    db = _distances(back, b, max_hops)
+    db = _distances(back, b)
     on_path = (arcs.join(da.select(F.col("node").alias("src"), F.col("d").alias("du")), "src")
                .join(db.select(F.col("node").alias("dst"), F.col("d").alias("dv")), "dst")
                .filter(F.col("du") + 1 + F.col("dv") == total)

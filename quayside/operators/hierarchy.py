@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,6 @@ ROOT = "root"
 AMOUNT = "decimal(24,3)"
 OUT_AMOUNT = "decimal(38,3)"
 FRACTION = "decimal(16,10)"
-MAX_LEVELS = 10_000
 
 # numpy.isclose defaults, as used by the checks: atol + rtol * |expected|.
 AMOUNT_ATOL, AMOUNT_RTOL = 0.001, 1e-5
@@ -59,7 +60,7 @@ def _split(parent_amount: Column, rate: Column) -> Column:
     return F.bround(parent_amount.cast(AMOUNT) * _fraction(rate), 3).cast(AMOUNT)
 
 
-def build_nodes(edges: DataFrame, top_amounts: DataFrame | None = None, max_levels: int = MAX_LEVELS) -> DataFrame:
+def build_nodes(edges: DataFrame, top_amounts: DataFrame | None = None) -> DataFrame:
     """Expand cleaned edges into one row per node.
 
     Columns: ``path`` (codes from root), ``level``, ``code``, ``rate``,
@@ -83,11 +84,9 @@ def build_nodes(edges: DataFrame, top_amounts: DataFrame | None = None, max_leve
     levels = [level]
     children = e.select(F.col("parent_code").alias("_p"), F.col("code").alias("_code"),
                         F.col("rate").alias("_rate"), F.col("edge_id").alias("_eid"))
-    for depth in range(2, max_levels + 2):
+    for depth in count(2):
         if level.isEmpty():
             break
-        if depth > max_levels:
-            raise RuntimeError(f"tree deeper than {max_levels} levels")
         step = level.join(children, level["code"] == children["_p"]).filter(~F.array_contains("path", F.col("_code")))
         cols = [
             F.concat("path", F.array("_code")).alias("path"), F.lit(depth).alias("level"),

@@ -85,7 +85,7 @@ def _regex(df: DataFrame, name: str, column: str, pattern: str, condition: str |
     c = F.col(column)
     cond = F.coalesce(F.expr(condition).cast("boolean"), F.lit(False)) if condition else F.lit(True)
     examined = cond & c.isNotNull()
-    bad = examined & ~c.rlike(pattern)
+    bad = examined & ~c.rlike(rf"\A(?:{pattern})\z")
     aggs = [F.count_if(examined).alias(f"{name}__n"), F.count_if(bad).alias(f"{name}__bad")]
     return _Compiled(aggs, lambda: _row(name, F.col(f"{name}__bad") == 0, F.col(f"{name}__n"),
                                         F.col(f"{name}__bad"), F.lit(None)), bad)

@@ -8,6 +8,7 @@ projection over one join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,8 @@ def _same(left: Column, right: Column, dtype: T.DataType, tolerance: float) -> C
     NULL when either side is NULL; two NaNs are equal.
     """
     if isinstance(dtype, _TOLERANT):
-        close = F.abs(left.cast("double") - right.cast("double")) < F.lit(tolerance)
+        exact = isinstance(dtype, T.DecimalType)
+        close = F.abs(left - right) < F.lit(Decimal(str(tolerance)) if exact else tolerance)
         return F.when(left.isNull() | right.isNull(), F.lit(None).cast("boolean")).otherwise((left == right) | close)
     return left == right
 

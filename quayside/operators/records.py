@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators import quality
+from quayside.operators.cleanse import drop_incomplete
 
 TRANSACTION_TYPES = ["INT", "DIV"]
 # Tax forms of a beneficial owner.
@@ -59,7 +60,7 @@ def classify(txns: DataFrame, periods: DataFrame, account: str = "account_no", d
     withholding period of its account (exact text match); a missing account
     on either sheet drops the transaction, several periods multiply it.
     """
-    clean = txns.na.drop(how="any")
+    clean = drop_incomplete(txns)
     p = periods.filter(F.col("icy_no").isNotNull() & F.col("from_dt").isNotNull() & F.col("to_dt").isNotNull())
     alloc = p.filter(F.col("sheet") == ALLOC_SHEET).select(
         F.col("icy_no").alias("_a_acc"), F.col("from_dt").alias("_a_from"), F.col("to_dt").alias("_a_to"))

@@ -215,12 +215,11 @@ def timeline(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | s
              seq: str = "seq", gap: str = "gap_seconds") -> DataFrame:
     """Number each group's rows from 1 and give the seconds since the previous row (0 for the first)."""
     g, o = _cols(group), _cols(order)
-    seconds = F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(1_000_000.0)
-    blocked = ordered.ordered_blocks(df.withColumn("_sec", seconds), g, o)
-    numbered = ordered.scan(blocked, g, o, aggs={seq: ("sum", F.lit(1).cast("bigint"))}, previous=["_sec"],
+    blocked = ordered.ordered_blocks(df.withColumn("_us", F.unix_micros(F.col(ts).cast("timestamp"))), g, o)
+    numbered = ordered.scan(blocked, g, o, aggs={seq: ("sum", F.lit(1).cast("bigint"))}, previous=["_us"],
                             prefix="_p_", contiguous=True)
-    return (numbered.withColumn(gap, F.coalesce(F.col("_sec") - F.col("_p__sec"), F.lit(0.0)))
-            .drop("_sec", "_p__sec", "_p_exists", ordered.BLOCK))
+    return (numbered.withColumn(gap, F.coalesce((F.col("_us") - F.col("_p__us")) / 1_000_000.0, F.lit(0.0)))
+            .drop("_us", "_p__us", "_p_exists", ordered.BLOCK))
 
 
 def successor_pairs(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str, value: str,

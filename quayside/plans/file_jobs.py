@@ -59,7 +59,7 @@ CLASSIFICATION_INPUTS = ["ubo_periods.parquet", "transactions.parquet"]
 
 def feed_schema_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per message type of the feed: how many valid repaired messages, and their inferred schema as DDL."""
-    return feed.message_schemas(read_table(spark, data_dir, "feed_lines"), scratch_path(spark, "feed-schemas"))
+    return feed.message_schemas(read_table(spark, data_dir, "feed_lines"))
 
 
 def input_file_checksums(spark: SparkSession, data_dir: str, expected: list[str] | None = None) -> DataFrame:

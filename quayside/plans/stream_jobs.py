@@ -16,7 +16,7 @@ from quayside.functions import numbers
 from quayside.operators import series
 from quayside.session import scratch_path
 from quayside.sources.files import read_stream
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_table, spread_for_cpu_work
 from quayside.streaming import feed as feed_stream
 from quayside.streaming import topics
 from quayside.streaming.snapshots import read_latest
@@ -26,16 +26,13 @@ def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None
             spread: bool = False) -> DataFrame:
     """The table read as a stream of its files.
 
-    A micro-batch gets one task per file.  With ``spread`` (for CPU-heavy
-    parsing), when the table is held in fewer files than the session has
-    cores, each micro-batch is spread round-robin first; a table of many
-    files is not shuffled.
+    A micro-batch gets one task per file; ``spread`` marks CPU-heavy parsing,
+    which the session can spread over more tasks (``spread_for_cpu_work``).
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     table = spark.read.parquet(path)
     stream = read_stream(spark, path, table.schema, max_files_per_trigger=max_files)
-    cores = spark.sparkContext.defaultParallelism
-    return stream.repartition(cores) if spread and len(table.inputFiles()) < cores else stream
+    return spread_for_cpu_work(stream) if spread else stream
 
 
 def stream_feed_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +68,15 @@ def stream_greeting_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_resettable_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-sender greeting counter with resets, reported at every stats message."""
+    """Per-sender greeting counter with resets, reported at every stats message.
+
+    The stream lands each control record once; the reports follow from all
+    landed records, so they don't depend on how batches cut the stream.
+    """
     out = scratch_path(spark, "resettable-count")
-    q = topics.start_resettable_count(_stream(spark, data_dir, "topic_messages"), f"{out}/reports",
-                                      f"{out}/checkpoint")
+    q = topics.start_counter_records(_stream(spark, data_dir, "topic_messages"), f"{out}/records", f"{out}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/reports")
+    return topics.resettable_counts(spark.read.parquet(f"{out}/records"))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def tennis_event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 MESSAGE_TIMELINE_SQL = """
 WITH r AS (SELECT DISTINCT ON (topic, kpartition, koffset) * FROM topic_messages WHERE msg_key IS NOT NULL)
 SELECT msg_key, row_number() OVER w AS seq, topic, kpartition, koffset, ts,
-       coalesce(epoch_us(ts) / 1e6 - epoch_us(lag(ts) OVER w) / 1e6, 0.0) AS gap_seconds
+       coalesce((epoch_us(ts) - epoch_us(lag(ts) OVER w)) / 1e6, 0.0) AS gap_seconds
 FROM r WINDOW w AS (PARTITION BY msg_key ORDER BY ts, topic, kpartition, koffset)
 """
 

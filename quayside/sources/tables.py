@@ -10,20 +10,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+SPREAD_TASKS = "spark.quayside.spreadTasks"
+
+
 def spread_for_cpu_work(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin when the input scans as fewer tasks than the session has cores.
+    """Deal rows to as many tasks as the session setting ``spark.quayside.spreadTasks`` names; off by default.
 
-    A large table already splits into many more tasks than there are cores
-    and is returned as it is (no shuffle).  A small input that lands in one
-    file or row group would otherwise leave CPU-heavy parsing to a single
-    core.  Streams are returned as they are.
+    It helps where one large file without row groups would leave CPU-heavy
+    parsing to a single task, at the price of a shuffle of the input.
     """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = int(spark.conf.get("spark.default.parallelism", None) or spark.sparkContext.defaultParallelism)
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        splits = len(df.inputFiles())
-    return df.repartition(cores) if splits < cores else df
+    tasks = df.sparkSession.conf.get(SPREAD_TASKS, None)
+    return df.repartition(int(tasks)) if tasks else df

@@ -2,18 +2,16 @@
 
 Records equal in ``(topic, kpartition, koffset)`` are redeliveries of one
 record; streaming de-duplication on that key makes every record count once
-across batches and restarts.
+across batches and restarts.  Topics are filtered first, so the state holds only
+the keys a job needs; a long-running job should keep it in a disk-backed store
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quayside.operators import ordered
 from quayside.streaming.snapshots import write_snapshot
@@ -22,9 +20,6 @@ RECORD_KEY = ["topic", "kpartition", "koffset"]
 GREETINGS, RESET, STATS = "greetings", "reset_counter", "print_stats"
 ORDER = ["ts", "topic", "kpartition", "koffset"]
 
-COUNTER_OUTPUT = "msg_key string, kpartition int, koffset bigint, ts timestamp, count bigint, elapsed_seconds double"
-COUNTER_STATE = "count long, clock_us long"
-
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record; redeliveries dropped (works on batch and streaming DataFrames)."""
@@ -33,7 +28,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 def routed(records: DataFrame, topic: str = GREETINGS, out_topic: str = "greetings_out") -> DataFrame:
     """Records of one topic, value unchanged, addressed to the output topic."""
-    return distinct_records(records).filter(F.col("topic") == topic).select(
+    return distinct_records(records.filter(F.col("topic") == topic)).select(
         "topic", "kpartition", "koffset", "msg_key", "value", F.lit(out_topic).alias("out_topic"))
 
 
@@ -60,7 +55,7 @@ def start_router(records: DataFrame, sink_path: str, checkpoint: str, fmt: str =
 
 def greeting_counts(records: DataFrame) -> DataFrame:
     """Greetings per sender key (NULL is its own key)."""
-    return distinct_records(records).filter(F.col("topic") == GREETINGS).groupBy("msg_key").agg(
+    return distinct_records(records.filter(F.col("topic") == GREETINGS)).groupBy("msg_key").agg(
         F.count(F.lit(1)).alias("greetings"))
 
 
@@ -76,49 +71,16 @@ def start_greeting_count(records: DataFrame, table_path: str, checkpoint: str, a
     return writer.start()
 
 
-def _counter(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one sender's counter over its records of this micro-batch, in time order."""
-    batch = pd.concat(list(chunks), ignore_index=True).sort_values(ORDER, kind="mergesort")
-    if state.exists:
-        count, clock = state.get
-    else:
-        count, clock = 0, None
-    ts_us = batch["ts"].astype("datetime64[us]").astype("int64")
-    out = []
-    for topic, part, offset, ts, t_us in zip(batch["topic"], batch["kpartition"], batch["koffset"], batch["ts"], ts_us):
-        if clock is None:
-            clock = int(t_us)
-        if topic == RESET:
-            count, clock = 0, int(t_us)
-        elif topic == GREETINGS:
-            count += 1
-        elif topic == STATS:
-            out.append((key[0], part, offset, ts, count, (int(t_us) - clock) / 1_000_000.0))
-    state.update((count, clock))
-    yield pd.DataFrame(out, columns=["msg_key", "kpartition", "koffset", "ts", "count", "elapsed_seconds"])
-
-
 def counter_records(records: DataFrame) -> DataFrame:
     """Records the counter looks at: one per record, with a sender key, of the three control topics."""
-    return distinct_records(records).filter(
-        F.col("msg_key").isNotNull() & F.col("topic").isin(GREETINGS, RESET, STATS)).select(
+    return distinct_records(records.filter(
+        F.col("msg_key").isNotNull() & F.col("topic").isin(GREETINGS, RESET, STATS))).select(
         "msg_key", "topic", "kpartition", "koffset", "ts")
 
 
-def resettable_counts_stream(records: DataFrame) -> DataFrame:
-    """Stateful per-sender counter: greetings add one, a reset zeroes count and clock, stats report them.
-
-    Each call sees one sender's records of one micro-batch, so the memory it
-    needs is bounded by the trigger size (``maxFilesPerTrigger``).
-    """
-    return counter_records(records).groupBy("msg_key").applyInPandasWithState(
-        _counter, COUNTER_OUTPUT, COUNTER_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_resettable_count(records: DataFrame, table_path: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Append every stats report to a table; state survives restarts in the checkpoint."""
-    writer = (resettable_counts_stream(records).writeStream.format("parquet").outputMode("append")
+def start_counter_records(records: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each control record to a table once; the checkpoint remembers across restarts what has landed."""
+    writer = (counter_records(records).writeStream.format("parquet").outputMode("append")
               .option("path", table_path).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -20,8 +20,8 @@ def _tmp():
 def test_feed_schema_capture_matches_types_seen(spark, sf001):
     out = {r["msg_type"]: r for r in file_jobs.feed_schema_capture(spark, sf001).collect()}
     assert {"8", "12"} <= set(out)
-    assert "bookEntry_ STRUCT<" in out["12"]["ddl"] and "side_: STRING" in out["12"]["ddl"]
-    assert "security_ STRUCT<" in out["8"]["ddl"]
+    assert "bookEntry_: STRUCT<" in out["12"]["ddl"] and "side_: STRING" in out["12"]["ddl"]
+    assert "security_: STRUCT<" in out["8"]["ddl"]
     # the DDL is usable as a parse schema again
     spark.createDataFrame([("{}",)], "j string").select(F.from_json("j", out["8"]["ddl"])).collect()
     counts = {}
@@ -224,10 +224,10 @@ def test_fetch_with_injected_fetcher(spark):
     assert json.dumps(sorted((r["url"], r["body"]) for r in got.collect())) == json.dumps(sorted(bodies.items()))
 
 
-def test_feed_schema_capture_many_types_uses_one_aggregate(spark, sf0001, monkeypatch):
-    monkeypatch.setattr(feed, "FILE_INFERENCE_TYPES", 1)
-    out = {r["msg_type"]: r for r in file_jobs.feed_schema_capture(spark, sf0001).collect()}
-    assert out["12"]["ddl"].startswith("OBJECT<") and "bookEntry_" in out["12"]["ddl"]
-    monkeypatch.undo()
-    exact = {r["msg_type"]: r["lines"] for r in file_jobs.feed_schema_capture(spark, sf0001).collect()}
-    assert {t: r["lines"] for t, r in out.items()} == exact
+def test_captured_schemas_parse_their_messages(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/feed_lines.parquet").where(F.col("line").contains("msgType_"))
+    texts = lines.select(feed.repaired_text(F.col("line")).alias("t")).where(feed.is_valid_json(F.col("t")))
+    for row in file_jobs.feed_schema_capture(spark, sf0001).collect():
+        own = texts.where(F.get_json_object("t", "$.header.msgType_") == row["msg_type"])
+        parsed = own.select(F.from_json("t", row["ddl"]).alias("m")).where("m.header.seqNo_ is not null")
+        assert parsed.count() == row["lines"]

@@ -4,6 +4,9 @@ from html.parser import HTMLParser
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from quayside.functions import text
 from quayside.operators import messages
 from quayside.plans import pages_jobs as pg
 
@@ -107,3 +110,8 @@ def test_page_queries_run(spark, sf0001):
     for q in (pg.extract_director_deals, pg.extract_news, pg.news_sentiment, pg.market_screens,
               pg.extract_message_parties, pg.extract_fundamentals):
         q(spark, sf0001).collect()
+
+
+def test_cell_text_decodes_all_references(spark):
+    cell = "<b>&pound;5&#8211;6</b>&nbsp;&amp;lt; &eacute; "
+    assert spark.createDataFrame([(cell,), (None,)], "c string").select(text.html_text(F.col("c"))).collect() == [("£5–6 &lt; é",), (None,)]

@@ -1,9 +1,10 @@
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.operators import cleanse, profile, reconcile, rules
+from quayside.operators import cleanse, profile, quality, reconcile, rules
 from quayside.plans import positions_jobs as pj
 from tests.oracle import assert_same_rows
 
@@ -24,26 +25,24 @@ def test_position_queries_match_sql(spark, sf001, query, sql):
 
 
 def test_compare_small_frames(spark):
-    left = spark.createDataFrame([("a", 10), ("b", 20), ("c", 30)], "letters string, numbers bigint")
-    same = reconcile.compare_tables(left, left, ["letters"], tolerance=0.1)
-    assert same.filter("PASS").count() == 3
-    other = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "letters string, numbers bigint")
-    assert reconcile.compare_tables(left, other, ["letters"], tolerance=0.1).filter("PASS").count() == 0
-    disjoint = spark.createDataFrame([("z", 1), ("y", 2), ("x", 3)], "letters string, numbers bigint")
-    res = reconcile.compare_tables(left, disjoint, ["letters"], tolerance=0.1)
-    assert res.count() == 6 and res.filter(F.col("PASS").isNull()).count() == 6
-    renamed = other.withColumnRenamed("letters", "letters2")
-    res2 = reconcile.compare_tables(left, renamed, ["letters"], ["letters2"])
-    assert "letters2_right" in res2.columns
-
-
-def test_tolerance_edges(spark):
-    left = spark.createDataFrame([(1, 0.3), (2, 1.1), (3, float("nan"))], "k int, v double")
-    right = spark.createDataFrame([(1, 0.2), (2, 1.0), (3, float("nan"))], "k int, v double")
-    got = {r.k_left: r.v_same for r in reconcile.compare_tables(left, right, ["k"], tolerance=0.1).collect()}
-    assert got[3] is True and got[1] is True
+    # Made-up port records in two registers.
+    schema = "port string, berths int, depth double, fee decimal(8,2), pilot boolean"
+    left = spark.createDataFrame([("oslo", 4, 9.5, Decimal("10.10"), True), ("turku", 2, 7.0, Decimal("3.00"), None), ("riga", 6, float("nan"), Decimal("5.00"), True)], schema)
+    right = spark.createDataFrame([("oslo", 4, 9.55, Decimal("10.20"), True), ("riga", 6, float("nan"), Decimal("5.09"), True), ("visby", 1, 5.0, None, False)], schema)
+    rows = {r.port_left or r.port_right: r for r in reconcile.compare_tables(left, right, ["port"], tolerance=0.1).collect()}
+    assert {k: r.PASS for k, r in rows.items()} == {"oslo": False, "turku": None, "riga": True, "visby": None}
+    assert (rows["oslo"].depth_same, rows["oslo"].fee_same, rows["riga"].fee_same) == (True, False, True)
+    renamed = right.withColumnRenamed("port", "harbour")
+    assert reconcile.compare_tables(left, renamed, ["port"], ["harbour"], how="inner").columns[-1] == "harbour_right"
     with pytest.raises(ValueError):
-        reconcile.compare_tables(left, right, ["k"], how="left_anti")
+        reconcile.compare_tables(left, right, ["port"], how="left_anti")
+
+
+def test_incomplete_rows_and_full_matches(spark):
+    rows = spark.createDataFrame([(1, float("nan"), "AB12"), (2, None, "AB12"), (3, 1.0, "AB12\n")], "n int, v double, code string")
+    assert sorted(r.n for r in cleanse.drop_incomplete(rows).collect()) == [1, 3]
+    bad = quality._regex(rows, "code", "code", "^[A-Z]{2}[0-9]{2}$").row_failure
+    assert [r.n for r in rows.where(bad).collect()] == [3]
 
 
 def test_band_join_plans_no_nested_loop(spark, sf001):

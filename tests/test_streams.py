@@ -58,14 +58,17 @@ def test_topic_streams_match_sql(spark, sf001):
     assert_same_rows(sj.stream_topic_router(spark, sf001), sj.TOPIC_ROUTER_SQL, sf001)
 
 
-def test_resettable_counter_stream_equals_batch(spark, sf001):
-    stream = sj.stream_resettable_count(spark, sf001)
-    batch = topics.resettable_counts(spark.read.parquet(f"{sf001}/topic_messages.parquet"))
+def test_counter_does_not_depend_on_batches(spark, sf001):
+    records = spark.read.parquet(f"{sf001}/topic_messages.parquet")
+    land, chunks = _landing(spark, records, 3, "koffset")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, chunk in enumerate(chunks):
+        chunk.coalesce(1).write.parquet(os.path.join(land, f"arrival={i}"))
+        topics.start_counter_records(read_stream(spark, land + "/", records.schema), f"{out}/records", f"{out}/ck").awaitTermination()
     cols = ["msg_key", "kpartition", "koffset", "count", "elapsed_seconds"]
-    got, exp = _rows(stream, cols), _rows(batch, cols)
-    assert got and len(got) == len(exp)
-    for g, e in zip(got, exp):
-        assert g[:4] == e[:4] and abs(g[4] - e[4]) < 1e-6
+    want = _rows(topics.resettable_counts(records), cols)
+    assert want and _rows(topics.resettable_counts(spark.read.parquet(f"{out}/records")), cols) == want
+    assert _rows(sj.stream_resettable_count(spark, sf001), cols) == want
 
 
 def test_counter_small(spark):

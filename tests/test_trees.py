@@ -5,12 +5,11 @@ from quayside.operators import graph, hierarchy
 from quayside.plans import tree_jobs as tj
 from tests.oracle import assert_same_rows
 
-# Edges in the shape of an account tree; the codes are made up for the test.
+# A made-up shipping group: north owns two lines, and one edge of each faulty kind follows.
 EDGES = [
-    (1, None, "r1", 25.0), (2, None, "r2", 25.0), (3, "", "r3", 25.0), (4, "r4", "r4", 25.0),
-    (5, "r1", "a", 30.0), (6, "r1", "b", 70.0), (7, "r2", "c", 100.0),
-    (8, "c", "l1", 11.98), (9, "c", "l2", 21.22), (10, "c", "l3", 54.76), (11, "c", "l4", 6.40),
-    (12, "c", "l5", 5.64), (13, "c", "l5", 1.0), (14, "zz", "orphan", 50.0), (15, "l1", "c", 100.0),
+    (1, None, "north", None), (2, "", "south", 100.0), (3, "west", "west", 100.0), (4, "north", "ferry", 40.0),
+    (5, "north", "cargo", 60.0), (6, "ferry", "ann", 50.0), (7, "ferry", "bob", 50.0), (8, "cargo", "cy", 100.0),
+    (9, "cargo", "cy", 7.0), (10, "nowhere", "dan", 9.0), (11, "ann", "ferry", 100.0),
 ]
 
 
@@ -18,41 +17,49 @@ EDGES = [
 def small(spark):
     edges = spark.createDataFrame(EDGES, "edge_id bigint, parent_code string, code string, rate double")
     cleaned = hierarchy.clean_edges(edges)
-    amounts = spark.createDataFrame([("r2", 100.0)], "code string, amount double")
+    amounts = spark.createDataFrame([("north", 200.0)], "code string, amount double")
     return cleaned, hierarchy.build_nodes(cleaned, amounts)
 
 
+def amounts_of(nodes):
+    return {r.path[-1]: float(r.amount) for r in nodes.collect()}
+
+
 def test_build_and_allocate(small):
     cleaned, nodes = small
-    rows = {tuple(r.path): r for r in nodes.collect()}
-    assert ("root", "r4") in rows
-    assert rows[("root", "r2")].amount == 100
-    assert float(rows[("root", "r2", "c")].amount) == 100.0
-    assert float(rows[("root", "r2", "c", "l5")].amount) == 5.64
-    assert rows[("root", "r1", "b")].overall_rate == pytest.approx(17.5)
-    # the loop edge l1 -> c is not expanded again on the same path
-    assert ("root", "r2", "c", "l1", "c") not in rows
+    assert amounts_of(nodes) == {"north": 200, "south": 0, "west": 0, "ferry": 80, "cargo": 120, "ann": 40, "bob": 40, "cy": 120}
+    overall = {r.code: r.overall_rate for r in nodes.collect()}
+    assert (overall["ann"], overall["cy"]) == (pytest.approx(20.0), pytest.approx(60.0))
     rejected = {r.edge_id: r.reason for r in hierarchy.rejected_edges(cleaned, nodes).collect()}
-    assert rejected == {13: "repeated_sibling", 14: "unknown_parent", 15: "loop"}
+    assert rejected == {9: "repeated_sibling", 10: "unknown_parent", 11: "loop"}
+
+
+def test_changes_stay_below_their_node(small):
+    _, nodes = small
+    reset = amounts_of(hierarchy.reset_amounts(nodes, ["root", "north", "ferry"]))
+    assert (reset["north"], reset["ferry"], reset["ann"], reset["cy"]) == (200, 0, 0, 120)
+    more = amounts_of(hierarchy.increment_amounts(nodes, ["root", "north", "cargo"], 30.0))
+    assert (more["north"], more["cargo"], more["cy"], more["ferry"]) == (200, 150, 150, 80)
+
+
+def test_checks_find_wrong_rates_and_amounts(spark, small):
+    _, nodes = small
+    assert hierarchy.verify_rates(nodes).count() == 0
+    wrong = spark.createDataFrame([(1, None, "top", 100.0), (2, "top", "a", 30.0), (3, "top", "b", 60.0)],
+                                  "edge_id bigint, parent_code string, code string, rate double")
+    built = hierarchy.build_nodes(hierarchy.clean_edges(wrong), spark.createDataFrame([("top", 10.0)], "code string, amount double"))
+    assert [r.path[-1] for r in hierarchy.verify_rates(built).collect()] == ["top"]
+    assert [r.path[-1] for r in hierarchy.verify_amounts(built).collect()] == ["top"]
 
 
-def test_checks_and_listing(small):
+def test_listing_orders(small):
     _, nodes = small
-    bad_rates = {tuple(r.path): r.problem for r in hierarchy.verify_rates(nodes).collect()}
-    assert bad_rates == {}
-    reset = {tuple(r.path): float(r.amount) for r in hierarchy.reset_amounts(nodes, ["root", "r2", "c"]).collect()}
-    assert reset[("root", "r2")] == 100.0 and reset[("root", "r2", "c", "l2")] == 0.0
-    inc = {tuple(r.path): float(r.amount) for r in hierarchy.increment_amounts(nodes, ["root", "r2"], 11.0).collect()}
-    assert inc[("root", "r2")] == 111.0 and inc[("root", "r2", "c", "l5")] == 6.26
-    assert inc[("root", "r1")] == 0.0
     flat = hierarchy.flatten(nodes).orderBy("position").collect()
-    assert [r.code for r in flat][:4] == ["r1", "a", "b", "r2"]
-    assert flat[1].display == "  a"
-    sizes = {tuple(r.path): r.subtree_size for r in hierarchy.subtree_sizes(nodes).collect()}
-    assert sizes[("root", "r2")] == 7
-    trav = {tuple(r.path): (r.pre_pos, r.post_pos, r.level_pos) for r in hierarchy.traversals(nodes).collect()}
-    assert trav[("root", "r1")] == (1, 3, 1)
-    assert trav[("root", "r1", "b")] == (3, 2, 3)
+    assert [r.code for r in flat] == ["north", "ferry", "ann", "bob", "cargo", "cy", "south", "west"]
+    assert flat[2].display == "    ann"
+    assert {r.path[-1]: r.subtree_size for r in hierarchy.subtree_sizes(nodes).collect()}["north"] == 6
+    places = {r.path[-1]: (r.pre_pos, r.post_pos, r.level_pos) for r in hierarchy.traversals(nodes).collect()}
+    assert (places["north"], places["bob"], places["cy"]) == ((1, 6, 1), (4, 2, 5), (6, 4, 6))
 
 
 def test_allocation_matches_sql(spark, sf001):

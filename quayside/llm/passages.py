@@ -44,7 +44,7 @@ def repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataF
                 .groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.first("windows").alias("windows")))
     opened = stored(contents, "passage-runs").select("run", "n", F.posexplode("windows").alias("at", "hash"))
     again = opened.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash")
-    verdicts = opened.join(again, "hash").groupBy("run").agg(F.collect_list("at").alias("found"))
+    verdicts = stored(opened.join(again, "hash").groupBy("run").agg(F.collect_list("at").alias("found")), "passage-verdicts")
     places = keyed.mapInArrow(_runs(window, gram, shared, False), "run bigint, doc_id bigint, version int, first int")
     found = places.join(verdicts, "run")
     ordered = F.array_sort("found")

@@ -131,9 +131,9 @@ def earlier_strings(documents: DataFrame, length: int = STRING_BYTES) -> DataFra
               .select("run", "a", "hash", F.struct("place.doc_id", "place.version", F.col("place.first") + F.col("a")).alias("at")))
     earliest = opened.groupBy("hash").agg(F.min("at").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
     late = opened.join(earliest.drop("n"), "hash").where("at > earliest").select("run", "a", (F.col("a") + 1).alias("b"))
-    verdicts = (contents.select("run", "n", "place")
-                .join(cut.union(late).groupBy("run").agg(F.collect_list(F.struct("a", "b")).alias("cut")), "run", "left")
-                .where("n > 1 or cut is not null"))
+    verdicts = stored(
+        contents.select("run", "n", "place").join(cut.union(late).groupBy("run").agg(F.collect_list(F.struct("a", "b")).alias("cut")), "run", "left")
+        .where("n > 1 or cut is not null"), "string-verdicts")
     whole = F.array(F.struct(F.lit(0).alias("a"), F.col("windows").alias("b")))
     return (places.drop("anchor").join(verdicts.drop("n"), "run")
             .select("doc_id", "version", "first",

@@ -64,8 +64,8 @@ def compare_tables(left: DataFrame, right: DataFrame, keys_left: Sequence[str],
     Output: ``PASS``; then ``c_left, c_right, c_same`` for each common column
     in left order; then left-only columns with ``_left`` and right-only with
     ``_right``.  ``PASS`` is the three-valued AND of the verdicts.  Excluded
-    columns always pass.  Keys match by equality; double keys may match within
-    ``key_tolerance`` (inclusive) through a bucketed band join.
+    columns always pass.  Keys match by equality; floating and decimal keys may match
+    within ``key_tolerance`` (inclusive) through an equi-join on buckets.
     """
     keys_right = list(keys_right or keys_left)
     if len(keys_left) != len(keys_right):
@@ -77,14 +77,17 @@ def compare_tables(left: DataFrame, right: DataFrame, keys_left: Sequence[str],
     left_only = [f.name for f in left.schema.fields if f.name not in rtypes]
     right_only = [f.name for f in right.schema.fields if f.name not in {x.name for x in left.schema.fields}]
     lsuf, rsuf = suffixed(left, "_left"), suffixed(right, "_right")
-    conds = []
+    conds, near = [], None
     for kl, kr in zip(keys_left, keys_right):
         lk, rk = F.col(f"{kl}_left"), F.col(f"{kr}_right")
-        if key_tolerance is not None and isinstance(left.schema[kl].dataType, (T.DoubleType, T.FloatType)):
-            conds.append(F.abs(lk - rk) <= F.lit(key_tolerance + 0.000001))
+        if key_tolerance is not None and isinstance(left.schema[kl].dataType, _TOLERANT):
+            width = Decimal(str(key_tolerance)) + Decimal("0.000001")
+            exact = isinstance(left.schema[kl].dataType, T.DecimalType)
+            conds.append(F.abs(lk - rk) <= F.lit(width if exact else float(width)))
+            near = near or (lk, rk, float(width))
         else:
             conds.append(lk == rk)
-    joined = lsuf.join(rsuf, on=conds, how=how)
+    joined = _near_join(lsuf, rsuf, conds, *near, how) if near else lsuf.join(rsuf, on=conds, how=how)
     verdicts, cols = [], []
     for f in common:
         lc, rc = F.col(f"`{f.name}_left`"), F.col(f"`{f.name}_right`")
@@ -98,6 +101,54 @@ def compare_tables(left: DataFrame, right: DataFrame, keys_left: Sequence[str],
     return joined.select(row_pass.alias("PASS"), *cols)
 
 
+def _bucket(value: Column, width: float) -> Column:
+    """Bucket twice as wide as the tolerance, so that values within it lie in the same or in neighbouring ones."""
+    return F.floor(value.cast("double") / F.lit(2 * width)).cast("double")
+
+
+def _buckets_around(value: Column, width: float) -> Column:
+    own = _bucket(value, width)
+    return F.array_distinct(F.array(own - 1.0, own, own + 1.0))
+
+
+def _near_join(left: DataFrame, right: DataFrame, conds: list[Column], lk: Column, rk: Column, width: float,
+               how: str) -> DataFrame:
+    """Join on ``conds``, of which one allows ``lk`` and ``rk`` to differ by ``width``, as equi-joins on buckets.
+
+    Rows without a partner come from an anti-join of each side that ``how`` keeps.
+    """
+    matches = [F.col("_bucket_l") == F.col("_bucket_r"), *conds]
+    lb, rb = left.withColumn("_bucket_l", _bucket(lk, width)), right.withColumn("_bucket_r", _bucket(rk, width))
+    spread = right.withColumn("_bucket_r", F.explode(_buckets_around(rk, width)))
+    joined = lb.join(spread, matches).drop("_bucket_l", "_bucket_r")
+    if how in ("left", "left_outer", "full", "full_outer", "outer"):
+        alone = lb.join(spread, matches, "left_anti").drop("_bucket_l")
+        joined = joined.unionByName(alone, allowMissingColumns=True)
+    if how in ("right", "right_outer", "full", "full_outer", "outer"):
+        around = left.withColumn("_bucket_l", F.explode(_buckets_around(lk, width)))
+        alone = rb.join(around, matches, "left_anti").drop("_bucket_r")
+        joined = joined.unionByName(alone, allowMissingColumns=True)
+    return joined
+
+
+def _as_text(value: Column, dtype: T.DataType) -> Column:
+    """A cell as text: floating values with six decimals and timestamps with microseconds, both always in full."""
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.when(value.isNotNull(), F.format_string("%.6f", value.cast("double")))
+    text = value.cast("string")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.rpad(F.when(F.length(text) == 19, F.concat(text, F.lit("."))).otherwise(text), 26, "0")
+    return text
+
+
+def compared_cells(compared: DataFrame, fields: Sequence[T.StructField], key: str) -> DataFrame:
+    """A comparison as one row per key and common column: both values as text, and the column's verdict."""
+    cells = [F.struct(F.lit(f.name).alias("column_name"), _as_text(F.col(f"`{f.name}_left`"), f.dataType).alias("left_value"),
+                      _as_text(F.col(f"`{f.name}_right`"), f.dataType).alias("right_value"),
+                      F.col(f"`{f.name}_same`").alias("passed")) for f in fields]
+    return compared.select(F.coalesce(f"{key}_left", f"{key}_right").alias(key), F.inline(F.array(*cells)))
+
+
 def compare_summary(compared: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Counts of all, passing, failing and orphaned rows of a comparison, in one aggregate."""
     p = F.col("PASS")
@@ -156,7 +207,7 @@ def band_join(left: DataFrame, right: DataFrame, key: str, value_left: str, valu
               tolerance: float) -> DataFrame:
     """Inner band join: equal ``key`` and ``|value_left - value_right| <= tolerance``.
 
-    Values are bucketed by the band width; each right row is copied into its
+    Values are bucketed by twice the band width; each right row is copied into its
     bucket and both neighbours, the sides are equi-joined on (key, bucket)
     and the exact test is applied.  No nested-loop join, and only
     near-neighbours are ever paired.  NULL, NaN and infinite values never match.
@@ -167,12 +218,9 @@ def band_join(left: DataFrame, right: DataFrame, key: str, value_left: str, valu
         v = F.col(c)
         return v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
 
-    def bucket(c: str) -> Column:
-        return F.floor(F.col(c) / F.lit(width)).cast("double")
-
-    lb = left.filter(finite(value_left) & F.col(key).isNotNull()).withColumn("_bucket", bucket(value_left))
+    lb = left.filter(finite(value_left) & F.col(key).isNotNull()).withColumn("_bucket", _bucket(F.col(value_left), width))
     rb = (right.filter(finite(value_right) & F.col(f"{key}_r").isNotNull())
-          .withColumn("_bucket", F.explode(F.array(bucket(value_right) - 1.0, bucket(value_right), bucket(value_right) + 1.0))))
+          .withColumn("_bucket", F.explode(_buckets_around(F.col(value_right), width))))
     cond = ((F.col(key) == F.col(f"{key}_r")) & (lb["_bucket"] == rb["_bucket"])
             & (F.abs(F.col(value_left) - F.col(value_right)) <= F.lit(tolerance)))
     return lb.join(rb, cond, "inner").drop("_bucket")

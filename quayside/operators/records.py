@@ -52,22 +52,30 @@ def form_class(ubo_type: str = "ubo_type") -> F.Column:
     return F.when(t.startswith("W-8"), F.lit("W-8")).when(t.startswith("W-9"), F.lit("W-9"))
 
 
-def classify(txns: DataFrame, periods: DataFrame, account: str = "account_no", date: str = "entry_date") -> DataFrame:
+def classify(txns: DataFrame, periods: DataFrame, account: str = "account_no", date: str = "entry_date",
+             within: str | None = None) -> DataFrame:
     """Label transactions CH4 (inside both periods), CH3 (inside neither) or ERROR (inside one).
 
     Rows with any NULL cell and periods with a NULL account or date are
     dropped first.  Each transaction meets every allocation and every
     withholding period of its account (exact text match); a missing account
     on either sheet drops the transaction, several periods multiply it.
+    ``within`` names a column of both tables that must match too.
     """
     clean = drop_incomplete(txns)
     p = periods.filter(F.col("icy_no").isNotNull() & F.col("from_dt").isNotNull() & F.col("to_dt").isNotNull())
     alloc = p.filter(F.col("sheet") == ALLOC_SHEET).select(
-        F.col("icy_no").alias("_a_acc"), F.col("from_dt").alias("_a_from"), F.col("to_dt").alias("_a_to"))
+        F.col("icy_no").alias("_a_acc"), F.col("from_dt").alias("_a_from"), F.col("to_dt").alias("_a_to"),
+        (F.col(within) if within else F.lit(None)).alias("_a_in"))
     withhold = p.filter(F.col("sheet") == WITHHOLD_SHEET).select(
-        F.col("icy_no").alias("_w_acc"), F.col("from_dt").alias("_w_from"), F.col("to_dt").alias("_w_to"))
-    joined = (clean.join(alloc, clean[account] == alloc["_a_acc"])
-              .join(withhold, clean[account] == withhold["_w_acc"]))
+        F.col("icy_no").alias("_w_acc"), F.col("from_dt").alias("_w_from"), F.col("to_dt").alias("_w_to"),
+        (F.col(within) if within else F.lit(None)).alias("_w_in"))
+    in_alloc_book = clean[account] == alloc["_a_acc"]
+    in_withhold_book = clean[account] == withhold["_w_acc"]
+    if within:
+        in_alloc_book &= clean[within] == alloc["_a_in"]
+        in_withhold_book &= clean[within] == withhold["_w_in"]
+    joined = clean.join(alloc, in_alloc_book).join(withhold, in_withhold_book)
     d = F.col(date)
     in_alloc = (F.col("_a_from") <= d) & (d <= F.col("_a_to"))
     in_withhold = (F.col("_w_from") <= d) & (d <= F.col("_w_to"))

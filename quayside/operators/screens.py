@@ -28,3 +28,16 @@ def screens(closes: DataFrame, ticker: str = "ticker", day: str = "price_date",
     return df.select(ticker, day, close, change.alias(f"change_{change_days}"),
                      (100.0 * F.col(close) / F.nullif(high, F.lit(0.0))).alias(f"high_{high_days}"),
                      rising.alias(f"rising_{rising_rows}"))
+
+
+def volume_changes(days: DataFrame, ticker: str = "ticker", day: str = "price_date", month: int = 30) -> DataFrame:
+    """Percent by which a day's ``volume`` exceeds its mean of the ``month`` days before, and ``close`` the one before.
+
+    NULL where a value is missing or the divisor is 0.
+    """
+    by_day = Window.partitionBy(ticker).orderBy("_d")
+    mean = F.avg("volume").over(by_day.rangeBetween(-month, -1))
+    previous = F.lag("close").over(by_day)
+    change = [(100.0 * (F.try_divide(F.col(c).cast("double"), base) - 1.0)).alias(out)
+              for c, base, out in (("volume", mean, "volume_delta"), ("close", previous, "price_delta"))]
+    return days.withColumn("_d", F.datediff(F.col(day), F.lit("1970-01-01"))).select(ticker, day, "close", "volume", *change)

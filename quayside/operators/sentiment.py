@@ -1,7 +1,7 @@
 """Lexicon polarity of texts: tokens joined to a small lexicon table, negation and boosting from the previous token.
 
-The lexicon is a table of ``(word, valence)``; it is small and of fixed size,
-so it is broadcast.  A negator before a word flips and damps its valence, a
+The lexicon is a table of ``(word, valence)``.  The built-in one is small and of
+fixed size, so it is broadcast; for a caller's table Spark chooses the join.  A negator before a word flips and damps its valence, a
 booster before it strengthens it.  Scores per document are the sums of
 positive and negative valences and a compound score ``s / sqrt(s^2 + 15)``
 in -1..1.
@@ -28,8 +28,11 @@ def lexicon_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(LEXICON, "word string, valence double")
 
 
-def polarity(docs: DataFrame, key: str, text_col: str) -> DataFrame:
-    """Per document: token count, positive and negative sums and the compound score."""
+def polarity(docs: DataFrame, key: str, text_col: str, lexicon: DataFrame | None = None) -> DataFrame:
+    """Per document: token count, positive and negative sums and the compound score.
+
+    ``lexicon`` is a table of lower-case ``word`` and ``valence``; a word listed twice counts with its mean.
+    """
     spark = docs.sparkSession
     words = docs.select(key, F.split(F.lower(F.col(text_col)), r"[^a-z']+").alias("_words"))
     tokens = words.select(key, "_words", F.posexplode("_words").alias("_pos", "word"))
@@ -40,7 +43,9 @@ def polarity(docs: DataFrame, key: str, text_col: str) -> DataFrame:
     boost = F.coalesce(F.element_at(F.create_map(*[x for k, v in BOOSTERS.items() for x in (F.lit(k), F.lit(v))]),
                                     prev), F.lit(0.0))
     marked = tokens.withColumn("_neg", prev.isin(*NEGATORS)).withColumn("_boost", boost).drop("_words")
-    scored = marked.join(F.broadcast(lexicon_table(spark)), "word", "left")
+    words_once = (F.broadcast(lexicon_table(spark)) if lexicon is None
+                  else lexicon.groupBy("word").agg(F.avg("valence").alias("valence")))
+    scored = marked.join(words_once, "word", "left")
     v = F.col("valence") + F.signum(F.col("valence")) * F.col("_boost")
     v = F.when(F.col("_neg"), v * NEGATION_FACTOR).otherwise(v)
     per_doc = scored.groupBy(key).agg(

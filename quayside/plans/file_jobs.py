@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import feed, tables
-from quayside.session import scratch_path
-from quayside.sources import fetch, stage, workbooks
+from quayside.session import run_name, scratch_path
+from quayside.sources import fetch, outputs, stage, workbooks
 from quayside.sources.files import input_checksums
 from quayside.sources.tables import read_table
 
@@ -26,33 +26,6 @@ POSITIONS_CSV = stage.CsvFormat(name="positions_csv", field_delimiter=",", enclo
 # Only files whose path below the stage mentions sales and ends in .csv are loaded.
 SALES_PATTERN = r".*sales.*[.]csv"
 
-# Sheets of a beneficial-owner workbook and the columns read from each,
-# keyed by output column with the workbook's header text beside it.
-UBO_SHEETS = {
-    "TRANS": {
-        "txn_ref": ("TxnRef", "STRING"),
-        "account_no": ("AccountNo", "STRING"),
-        "entry_date": ("EntryDate", "DATE"),
-        "value_date": ("ValueDate", "DATE"),
-        "amount": ("Amount", "DOUBLE"),
-        "txn_type": ("TxnType", "STRING"),
-        "currency": ("Currency", "STRING"),
-        "description": ("Description", "STRING"),
-    },
-    "UBO_ALLOC": {
-        "period_id": ("PERIOD_ID", "BIGINT"),
-        "icy_no": ("ICY_NO", "STRING"),
-        "from_dt": ("FROM_DT", "DATE"),
-        "to_dt": ("TO_DT", "DATE"),
-    },
-    "UBO_WITHOLD": {
-        "period_id": ("PERIOD_ID", "BIGINT"),
-        "icy_no": ("ICY_NO", "STRING"),
-        "from_dt": ("FROM_DT", "DATE"),
-        "to_dt": ("TO_DT", "DATE"),
-    },
-}
-
 # Input files the transaction classification expects in its data folder.
 CLASSIFICATION_INPUTS = ["ubo_periods.parquet", "transactions.parquet"]
 
@@ -70,16 +43,12 @@ def input_file_checksums(spark: SparkSession, data_dir: str, expected: list[str]
 def scan_ubo_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """The transaction, allocation and withholding sheets of every workbook under ``path``, as rows.
 
-    One scan parses every workbook once; each sheet is then typed by its
+    Every workbook is parsed once, into a table of cells; each sheet is then typed by its
     own columns and the three are stacked by name with the sheet beside
     each row.  Account keys stay text, so leading zeros survive.
     """
-    cells = workbooks.cells_long(spark, path, sheets=list(UBO_SHEETS))
-    parts = []
-    for sheet, cols in UBO_SHEETS.items():
-        ddl = ", ".join(f"{name} {sql_type}" for name, (_, sql_type) in cols.items())
-        headers = {name: header for name, (header, _) in cols.items()}
-        parts.append(workbooks.sheet_rows(cells, sheet, ddl, headers))
+    cells = outputs.saved(workbooks.cells_long(spark, path, sheets=list(workbooks.UBO_SHEETS)), scratch_path(spark, "workbook-cells"))
+    parts = [workbooks.ubo_sheet(cells, sheet) for sheet in workbooks.UBO_SHEETS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -88,18 +57,19 @@ def scan_ubo_workbooks(spark: SparkSession, path: str) -> DataFrame:
 
 def workbook_errors(spark: SparkSession, path: str) -> DataFrame:
     """Workbooks under ``path`` that could not be read, with the reason."""
-    return workbooks.cells_long(spark, path, sheets=list(UBO_SHEETS)).filter(F.col("error").isNotNull()) \
+    return workbooks.cells_long(spark, path, sheets=list(workbooks.UBO_SHEETS)).filter(F.col("error").isNotNull()) \
         .select("workbook", "error")
 
 
-def load_staged_positions(spark: SparkSession, stage_path: str, schema, table: str = "positions_loaded",
+def load_staged_positions(spark: SparkSession, stage_path: str, schema, table: str | None = None,
                           fmt: stage.CsvFormat = POSITIONS_CSV, pattern: str = SALES_PATTERN) -> DataFrame:
-    """Create ``table`` with ``schema``, bulk-load the matching staged CSV files into it, return the table.
+    """Create ``table`` (a new name by default) with ``schema``, bulk-load the matching staged CSV files into it, return the table.
 
     The per-file load report is kept as the temporary view ``<table>_load_report``.
     """
     registry = stage.FormatRegistry()
     registry.create_or_replace(fmt)
+    table = table or run_name("positions_loaded")
     location = scratch_path(spark, table)
     columns = tables.columns_from_schema(schema, with_defaults=False)
     tables.create_table(spark, table, columns, location)
@@ -143,7 +113,8 @@ def table_defaults_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = read_table(spark, data_dir, "ledger_positions")
     delivered = ledger.select(*DELIVERED_COLUMNS)
     out = []
-    for name, with_defaults in (("positions_plain", False), ("positions_defaulted", True)):
+    for label, with_defaults in (("positions_plain", False), ("positions_defaulted", True)):
+        name = run_name(label)
         cols = []
         for f in ledger.schema.fields:
             default = POSITION_DEFAULTS.get(f.name) if with_defaults else None
@@ -153,7 +124,7 @@ def table_defaults_insert(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.insert_columns(spark, name, delivered, serial=["row_serial"], serial_order=["position_id"])
         tables.empty_table(spark, name)
         tables.insert_columns(spark, name, delivered, serial=["row_serial"], serial_order=["position_id"])
-        out.append(spark.table(name).withColumn("table_name", F.lit(name)))
+        out.append(spark.table(name).withColumn("table_name", F.lit(label)))
     return out[0].unionByName(out[1])
 
 
@@ -164,9 +135,10 @@ def view_ddl_roundtrip(spark: SparkSession, data_dir: str, excluded_status: str
     instead of failing the query.  Each returned row carries the view's
     definition text as the catalog stores it.
     """
-    tables.register_parquet_table(spark, "ledger_positions_src", f"{data_dir.rstrip('/')}/ledger_positions.parquet")
-    ddl = tables.define_view(spark, "ledger_positions_v", "ledger_positions_src")
+    source, view = run_name("ledger_positions_src"), run_name("ledger_positions_v")
+    tables.register_parquet_table(spark, source, f"{data_dir.rstrip('/')}/ledger_positions.parquet")
+    ddl = tables.define_view(spark, view, source)
     literal = tables.sql_literal(excluded_status)
     rows = spark.sql(
-        f"SELECT * FROM ledger_positions_v WHERE try_divide(1, if(status = {literal}, 0, 1)) = 1")
+        f"SELECT * FROM {view} WHERE try_divide(1, if(status = {literal}, 0, 1)) = 1")
     return rows.withColumn("view_ddl", F.lit(ddl))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import cleanse, profile, quality, reconcile, rules, series, udf
 from quayside.session import scratch_path
+from quayside.sources import outputs
 from quayside.sources.tables import read_table
 
 TOLERANCE = 0.1
@@ -35,14 +36,29 @@ def reconcile_books(ledger: DataFrame, custody: DataFrame, tolerance: float = TO
                                     tolerance=tolerance, how="full")
 
 
-def reconcile_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-cell and per-row verdicts of the ledger against custody, within 0.1 for prices and values."""
-    return reconcile_books(_ledger(spark, data_dir), _custody(spark, data_dir))
+def reconcile_positions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Per-cell and per-row verdicts of the ledger against custody, within 0.1 for prices and values; written to ``out``."""
+    return outputs.saved(reconcile_books(_ledger(spark, data_dir), _custody(spark, data_dir)),
+                         out or scratch_path(spark, "reconciliation"))
+
+
+def positions_compare_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per position and compared column, both books' values as text with the verdict of the reconciliation."""
+    ledger, custody = _ledger(spark, data_dir), _custody(spark, data_dir)
+    cells = reconcile.compared_cells(reconcile_books(ledger, custody), [f for f in ledger.schema.fields if f.name in custody.columns], KEY)
+    return cells.select(KEY, "column_name", F.col("left_value").alias("ledger_value"), F.col("right_value").alias("custody_value"), "passed")
+
+
+def positions_match_by_value(spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE) -> DataFrame:
+    """Holdings of both books paired by market value within the tolerance, with verdicts on their other fields."""
+    fields = [KEY, "isin", "quantity", "price", "market_value"]
+    return reconcile.compare_tables(_ledger(spark, data_dir).select(fields), _custody(spark, data_dir).select(fields),
+                                    ["market_value"], tolerance=tolerance, exclude=[KEY], how="full", key_tolerance=tolerance)
 
 
 def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of passing, failing, orphaned and all rows of the reconciliation."""
-    return reconcile.compare_summary(reconcile_positions(spark, data_dir), f"{KEY}_left", f"{KEY}_right")
+    return reconcile.compare_summary(reconcile_books(_ledger(spark, data_dir), _custody(spark, data_dir)), f"{KEY}_left", f"{KEY}_right")
 
 
 def reconcile_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +151,9 @@ def corrected_positions(spark: SparkSession, data_dir: str, checkpoint_every: in
     return rules.apply_rules(_ledger(spark, data_dir), rule_list, checkpoint_every=checkpoint_every)
 
 
-def apply_correction_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger rows touched by at least one correction rule, after all rules."""
-    return rules.flagged_rows(corrected_positions(spark, data_dir))
+def apply_correction_rules(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Ledger rows touched by at least one correction rule, after all rules; written to ``out``."""
+    return outputs.saved(rules.flagged_rows(corrected_positions(spark, data_dir)), out or scratch_path(spark, "corrections"))
 
 
 def quality_suite(row_count: int) -> list[quality.Check]:
@@ -155,10 +171,11 @@ def quality_suite(row_count: int) -> list[quality.Check]:
 
 
 def positions_quality_suite(spark: SparkSession, data_dir: str, suite_path: str | None = None) -> DataFrame:
-    """Build the custody suite, save it as JSON, reload it and run every check in one pass."""
+    """Build the custody suite, save it as JSON, reload it, run every check in one pass and save the findings."""
     path = suite_path or scratch_path(spark, "quality-suite")
     quality.save_suite(spark, quality_suite(_ledger(spark, data_dir).count()), path)
-    return quality.run_suite(_custody(spark, data_dir), quality.load_suite(spark, path))
+    findings = quality.run_suite(_custody(spark, data_dir), quality.load_suite(spark, path))
+    return outputs.saved(findings, scratch_path(spark, "quality-findings"))
 
 
 def _one_check(spark: SparkSession, data_dir: str, check: quality.Check) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import cleanse, profile, records
+from quayside.session import scratch_path
+from quayside.sources import outputs, workbooks
 from quayside.sources.tables import read_table
 
 THRESHOLD = datetime.date(2025, 1, 1)
@@ -45,14 +47,37 @@ def owner_form_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return _owners(spark, data_dir).select("owner_id", "ubo_type", records.form_class().alias("form_class"))
 
 
-def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions checked against the record model, with the failed rules."""
-    return records.validate_transactions(_txns(spark, data_dir))
-
-
-def validate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Owner rows checked against the owner model, with the failed rules."""
-    return records.validate_owners(_owners(spark, data_dir))
+def validate_transactions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Transactions checked against the record model, with the failed rules; invalid ones also go to the quarantine table ``out``."""
+    checked = records.validate_transactions(_txns(spark, data_dir))
+    outputs.export(checked.where("not valid"), out or scratch_path(spark, "invalid-transactions"))
+    return checked
+
+
+def validate_owners(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Owner rows checked against the owner model, with the failed rules; invalid ones also go to the quarantine table ``out``."""
+    checked = records.validate_owners(_owners(spark, data_dir))
+    outputs.export(checked.where("not valid"), out or scratch_path(spark, "invalid-owners"))
+    return checked
+
+
+def workbook_classification(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The classification run on delivered workbooks, each by itself; its ERROR rows also go to ``out``/errors.
+
+    Workbooks are parsed once, into a table of cells.  Rows with an empty
+    cell are dropped from all three sheets.
+    """
+    out = out or scratch_path(spark, "workbook-classification")
+    books = read_table(spark, data_dir, "ubo_workbooks").where("content is not null").select(
+        F.to_json(F.struct(F.col("workbook_id").alias("id"), F.monotonically_increasing_id().alias("copy"))).alias("path"), "content")
+    cells = outputs.saved(workbooks.parsed(books, list(workbooks.UBO_SHEETS)), f"{out}/cells")
+    txns, alloc, withhold = (workbooks.ubo_sheet(cells, sheet, complete_only=True, without=["period_id"]).drop("row_no")
+                             for sheet in workbooks.UBO_SHEETS)
+    labelled = records.classify(txns.drop("sheet"), alloc.unionByName(withhold), within="workbook")
+    result = outputs.saved(labelled.select(F.get_json_object("workbook", "$.id").cast("bigint").alias("workbook_id"), "*")
+                           .drop("workbook"), f"{out}/labelled")
+    outputs.export(result.where("trans_type = 'ERROR'"), f"{out}/errors")
+    return result
 
 
 def account_group_status(spark: SparkSession, data_dir: str, threshold: datetime.date = THRESHOLD) -> DataFrame:

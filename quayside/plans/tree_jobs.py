@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import graph, hierarchy, records
+from quayside.session import scratch_path
+from quayside.sources import outputs
 from quayside.sources.tables import read_table
 
 DEFAULT_ACCOUNT = "0000000001"
@@ -52,9 +54,12 @@ def share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.sum(F.round(F.col("rate") * 100).cast("bigint")) == 10000).alias("exact"))
 
 
-def tree_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per node of each account tree."""
-    n = hierarchy.with_sibling_pos(nodes(spark, data_dir))
+def tree_build(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One row per node of each account tree; edges left out of every tree go to ``out`` with the reason."""
+    cleaned = _cleaned(spark, data_dir)
+    built = hierarchy.build_nodes(cleaned)
+    outputs.export(hierarchy.rejected_edges(cleaned, built), out or scratch_path(spark, "rejected-edges"))
+    n = hierarchy.with_sibling_pos(built)
     return n.select("path", F.col("level").cast("int"), "code", "rate", "parent_code", "sibling_pos",
                     F.element_at("path", 2).alias("top_code"))
 
@@ -85,9 +90,19 @@ def tree_subtree(spark: SparkSession, data_dir: str, code: str = DEFAULT_ACCOUNT
     return hierarchy.subtree_of(nodes(spark, data_dir), code)
 
 
-def ownership_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every node with its level, rate, overall rate and allocated amount."""
-    n = nodes(spark, data_dir, with_amounts=True)
+def ownership_allocation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every node with its level, rate, overall rate and allocated amount.
+
+    Below ``out`` (by default a new folder on the shared storage) it leaves
+    the ``nodes``, the ``rejected_edges`` with the reason, and what both checks
+    found in ``rate_findings`` and ``amount_findings``.
+    """
+    out = out or scratch_path(spark, "ownership-allocation")
+    cleaned = _cleaned(spark, data_dir)
+    n = outputs.saved(hierarchy.build_nodes(cleaned, top_amounts(spark, data_dir)), f"{out}/nodes")
+    outputs.export(hierarchy.rejected_edges(cleaned, n), f"{out}/rejected_edges")
+    outputs.export(hierarchy.verify_rates(n), f"{out}/rate_findings")
+    outputs.export(hierarchy.verify_amounts(n), f"{out}/amount_findings")
     return n.select("path", F.col("level").cast("int"), "code", "rate", "overall_rate",
                     F.col("amount").cast(hierarchy.OUT_AMOUNT).alias("amount"))
 

@@ -52,6 +52,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage before running this job")
 
 
+def run_name(label: str) -> str:
+    """A catalog name that no other run uses, so that runs can share a lasting catalog."""
+    return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run's outputs."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,15 +27,20 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Feed files as lines: ``feed_file``, ``line_no`` (from 1) and ``line``.
+    """Feed files as lines: ``feed_file`` (the name without folder), ``line_no`` (from 1) and ``line``.
 
-    Each file is read whole and split into lines, so line numbers are exact;
-    feed files are produced one per gateway and session, so a file fits a task.
+    Large files are read in splits, each by its own task.  A first pass counts
+    the lines of each split; a line's number is its place in its split after
+    the lines of the splits before.  Only that short table of splits is joined.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("feed_file"), F.col("value"))
-    return files.select("feed_file", F.posexplode(F.split("value", "\n")).alias("_i", "line")).select(
-        "feed_file", (F.col("_i") + 1).cast("bigint").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line"))
+    place = ["_metadata.file_path", F.col("_metadata.file_block_start").alias("start")]
+    lines = spark.read.text(path).select(*place, F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    splits = lines.groupBy("file_path", "start").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
+    return lines.join(splits, ["file_path", "start"]).select(
+        F.url_decode(F.regexp_replace(F.element_at(F.split("file_path", "/"), -1), r"\+", "%2B")).alias("feed_file"),
+        (F.col("before") + F.col("id") - F.col("first") + 1).alias("line_no"), "line")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:

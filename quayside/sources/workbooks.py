@@ -18,7 +18,7 @@ import datetime
 import io
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -45,6 +45,33 @@ CELLS_SCHEMA = T.StructType([
 
 _REF = re.compile(r"([A-Z]+)(\d+)")
 
+# Sheets of a beneficial-owner workbook and the columns read from each,
+# keyed by output column with the workbook's header text beside it.
+UBO_SHEETS = {
+    "TRANS": {
+        "txn_ref": ("TxnRef", "STRING"),
+        "account_no": ("AccountNo", "STRING"),
+        "entry_date": ("EntryDate", "DATE"),
+        "value_date": ("ValueDate", "DATE"),
+        "amount": ("Amount", "DOUBLE"),
+        "txn_type": ("TxnType", "STRING"),
+        "currency": ("Currency", "STRING"),
+        "description": ("Description", "STRING"),
+    },
+    "UBO_ALLOC": {
+        "period_id": ("PERIOD_ID", "BIGINT"),
+        "icy_no": ("ICY_NO", "STRING"),
+        "from_dt": ("FROM_DT", "DATE"),
+        "to_dt": ("TO_DT", "DATE"),
+    },
+    "UBO_WITHOLD": {
+        "period_id": ("PERIOD_ID", "BIGINT"),
+        "icy_no": ("ICY_NO", "STRING"),
+        "from_dt": ("FROM_DT", "DATE"),
+        "to_dt": ("TO_DT", "DATE"),
+    },
+}
+
 
 def _column_index(letters: str) -> int:
     n = 0
@@ -179,6 +206,11 @@ def cells_long(spark: SparkSession, path: str, sheets: list[str] | None = None,
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    return parsed(files, sheets)
+
+
+def parsed(files: DataFrame, sheets: list[str] | None = None) -> DataFrame:
+    """The same for workbooks held in a table of ``path`` and ``content``."""
     return files.mapInPandas(_parse_batches(set(sheets) if sheets else None), CELLS_SCHEMA)
 
 
@@ -202,5 +234,14 @@ def sheet_rows(cells: DataFrame, sheet: str, schema: T.StructType | str, header_
                     else text.try_cast(f.dataType).alias(f.name))
     out = picked.select("workbook", "sheet", "row_no", *cols)
     if complete_only:
-        out = out.dropna(subset=[f.name for f in schema.fields])
+        for f in schema.fields:
+            empty = F.col(f.name).isNull() | (F.col(f.name) == "" if isinstance(f.dataType, T.StringType) else F.lit(False))
+            out = out.where(~empty)
     return out
+
+
+def ubo_sheet(cells: DataFrame, sheet: str, complete_only: bool = False, without: Sequence[str] = ()) -> DataFrame:
+    """The typed rows of one sheet of the beneficial-owner workbooks, less the columns ``without``."""
+    columns = {name: column for name, column in UBO_SHEETS[sheet].items() if name not in without}
+    ddl = ", ".join(f"{name} {sql_type}" for name, (_, sql_type) in columns.items())
+    return sheet_rows(cells, sheet, ddl, {name: header for name, (header, _) in columns.items()}, complete_only)

@@ -102,8 +102,9 @@ def earlier_strings(documents: DataFrame, length: int = STRING_BYTES) -> DataFra
     Strings travel as runs that chose one anchor.  Equal runs are grouped
     first: all but the earliest go whole, so large groups of copies never
     meet in a task.  Different runs of one anchor are compared in blocks.  An
-    anchor with more than ``LARGE_ANCHOR_BYTES`` of different runs would
-    overfill a block, so Spark groups its strings by their hash instead.
+    anchor with more than ``LARGE_ANCHOR_BYTES`` of different runs is dealt in
+    parts over several blocks.  Each part keeps only its earliest copy of a
+    string, and Spark compares those few between the parts by their hash.
     """
     keyed = keyed_documents(documents)
     gram = min(ANCHOR_BYTES, length)
@@ -116,18 +117,17 @@ def earlier_strings(documents: DataFrame, length: int = STRING_BYTES) -> DataFra
         F.min("windows").alias("windows")), "string-runs")
     weights = stored(contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"), F.sum(F.col("windows") + length - 1).alias("bytes"))
                      .where("runs > 1").drop("runs"), "shared-anchors")
-    total = weights.where(F.col("bytes") <= LARGE_ANCHOR_BYTES).agg(F.sum("bytes")).first()[0] or 0
+    total = weights.agg(F.sum("bytes")).first()[0] or 0
     several = hash_filter(weights.select(F.col("anchor").alias("hash")))
     texts = (keyed.select("text").mapInArrow(_runs(length, gram, several, True), "run bigint, content binary")
              .groupBy("run").agg(F.first("content").alias("content")))
     compared = stored(contents.join(weights, "anchor").select("run", "anchor", "bytes", "place").join(texts, "run"), "run-texts")
-    blocks = (compared.where(F.col("bytes") <= LARGE_ANCHOR_BYTES)
-              .select(F.pmod(F.xxhash64("anchor"), F.lit(total // BLOCK_BYTES + 1)).alias("block"),
-                      "run", "place", "content"))
-    cut = blocks.groupBy("block").applyInArrow(_compare(length), "run bigint, a int, b int")
-    opened = (compared.where(F.col("bytes") > LARGE_ANCHOR_BYTES).select("run", "content")
-              .mapInArrow(_open(length), "run bigint, a int, hash bigint")
-              .join(contents.select("run", "place"), "run")
+    part = F.pmod("run", F.ceil(F.col("bytes") / LARGE_ANCHOR_BYTES))
+    blocks = compared.select(F.pmod(F.xxhash64("anchor", part), F.lit(total // BLOCK_BYTES + 1)).alias("block"), "run", "place", "content")
+    cut = stored(blocks.groupBy("block").applyInArrow(_compare(length), "run bigint, a int, b int"), "string-cuts")
+    stretches = cut.groupBy("run").agg(F.collect_list(F.struct("a", "b")).alias("cut"))
+    opened = (compared.where(F.col("bytes") > LARGE_ANCHOR_BYTES).select("run", "place", "content").join(stretches, "run", "left")
+              .mapInArrow(_open(length), "run bigint, place struct<doc_id: bigint, version: int, first: int>, a int, hash bigint")
               .select("run", "a", "hash", F.struct("place.doc_id", "place.version", F.col("place.first") + F.col("a")).alias("at")))
     earliest = opened.groupBy("hash").agg(F.min("at").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
     late = opened.join(earliest.drop("n"), "hash").where("at > earliest").select("run", "a", (F.col("a") + 1).alias("b"))
@@ -242,15 +242,21 @@ def _compare(length: int) -> Callable:
 
 
 def _open(length: int) -> Callable:
+    """Hash of each string that its own block has not cut."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_chunks(batches, "content"):
             counts = np.diff(offsets) - length + 1
+            ends = np.cumsum(counts)
             row = np.repeat(np.arange(batch.num_rows), counts)
-            at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            bounds = batch["cut"].flatten()
+            base = (ends - counts)[pa.compute.list_parent_indices(batch["cut"]).to_numpy()]
+            left = np.flatnonzero(~covered(base + bounds.field("a").to_numpy(), base + bounds.field("b").to_numpy(), len(row)))
+            row, at = row[left], left - (ends - counts)[row[left]]
             start = offsets[row] + at
             hashes = rolling_hashes(BYTE_CODES[data], start, start + length)
-            yield pa.RecordBatch.from_arrays([batch["run"].take(pa.array(row)), pa.array(at.astype(np.int32)),
-                                              pa.array(hashes.view(np.int64))], ["run", "a", "hash"])
+            rows = pa.array(row)
+            yield pa.RecordBatch.from_arrays([batch["run"].take(rows), batch["place"].take(rows), pa.array(at.astype(np.int32)),
+                                              pa.array(hashes.view(np.int64))], ["run", "place", "a", "hash"])
 
     return scan
 

@@ -4,11 +4,13 @@ Templates leave the fingerprints of their word triples in an inverted index.
 A document that shares one gets a candidate: the template and the place where
 it would start.  Aligning the words there, within a band that allows for
 words added or left out, gives the share of the template that is matched and
-where it stands.
+where it stands.  The words that tell a licence from its relatives have to
+stand there exactly.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -30,9 +32,15 @@ LEAST_COVERAGE = 0.8
 _NORMAL = np.frombuffer(NORMAL_BYTES, np.uint8)
 
 
+_EXACT = re.compile(r"\[(.*?)\]")
+
+
 class Template(NamedTuple):
+    """Words of a notice, and the phrases among them that allow no change."""
+
     licence: str
     words: list[int]
+    exact: list[list[int]]
 
 
 def fingerprints(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +81,11 @@ def align(template: Sequence[int], words: Sequence[int], start: int, band: int =
     return max(before, key=lambda x: x[0])
 
 
+def holds(words: list[int], phrase: list[int]) -> bool:
+    """Whether ``phrase`` stands in ``words`` without a gap."""
+    return any(word == phrase[0] and words[k:k + len(phrase)] == phrase for k, word in enumerate(words))
+
+
 def licence_notices(documents: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
                     least: float = LEAST_COVERAGE) -> DataFrame:
     """Notices found in each whole text, one row for each place.
@@ -80,7 +93,8 @@ def licence_notices(documents: DataFrame, notices: Sequence[tuple[str, str]] = N
     Returns ``doc_id, licence, n_matched, coverage, start, end``: the template
     words matched in order, their share of the template (``least`` or more)
     and the characters of the text from the first to the last of them.
-    Case and punctuation don't count.  Where notices overlap, the one with
+    Case and punctuation don't count.  What a notice has in square brackets
+    must be found word for word.  Where notices overlap, the one with
     more words matched stays.  Documents without a notice, with an empty or
     a NULL text, give no row.
     """
@@ -94,12 +108,16 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     return licence_notices(read_table(spark, data_dir, "documents"))
 
 
+def _hashed(text: str) -> Words:
+    data = _NORMAL[np.frombuffer(text.encode(), np.uint8)]
+    return split_words(data, np.array([0, len(data)]))
+
+
 def _index(notices: list[tuple[str, str]]) -> tuple[list[Template], dict[int, list[tuple[int, int]]]]:
     templates, index = [], {}
     for number, (licence, text) in enumerate(notices):
-        data = _NORMAL[np.frombuffer(text.encode(), np.uint8)]
-        words = split_words(data, np.array([0, len(data)]))
-        templates.append(Template(licence, words.hashes.tolist()))
+        words = _hashed(text)
+        templates.append(Template(licence, words.hashes.tolist(), [_hashed(p).hashes.tolist() for p in _EXACT.findall(text)]))
         first = windows(words.text, GRAM_WORDS)
         grams = rolling_hashes(words.hashes, first, first + GRAM_WORDS)
         for gram, place in zip(grams.tolist(), first.tolist(), strict=True):
@@ -124,12 +142,14 @@ def _scan(shared, least: float) -> Callable:
             found: dict[int, list[tuple[int, int, int, int]]] = {}
             for (text, number), near in starts.items():
                 low, high = np.searchsorted(words.text, [text, text + 1]).tolist()
-                template = templates[number].words
+                _, template, exact = templates[number]
                 for start in near:
                     begin = max(start - BAND, low)
                     part = words.hashes[begin:min(start + len(template) + BAND, high)].tolist()
+                    if not all(holds(part, phrase) for phrase in exact):
+                        continue
                     matched, first, last = align(template, part, start - begin)
-                    if matched >= least * len(template):
+                    if matched >= least * len(template) and all(holds(part[first:last + 1], phrase) for phrase in exact):
                         found.setdefault(text, []).append((matched, number, begin + first, begin + last))
             rows = []
             for text, candidates in sorted(found.items()):

@@ -144,6 +144,30 @@ def test_licence_notices_are_placed(spark, documents, nothing):
     assert licence_notices(documents).count() == licence_notices(nothing).count() == 0
 
 
+def test_related_licences_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+           "by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+           "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+           "following disclaimer in the documentation and/or other materials provided with the distribution. ")
+    neither = ("3. Neither the name of Quay Inc. nor the names of its contributors may be used to endorse or promote products derived from this "
+               "software without specific prior written permission. ")
+    provided = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."
+    common = "This work is licensed under a Creative Commons {} International License."
+    notices = [
+        ("CC-BY-4.0", "Licensed under CC BY 4.0."), ("CC-BY-NC-4.0", common.format("Attribution-NonCommercial 4.0")),
+        ("CC-BY-NC-ND-4.0", common.format("Attribution-NonCommercial-NoDerivatives 4.0")), ("CC-BY-4.0", common.format("Attribution 4.0")),
+        ("AGPL-3.0-or-later", gnu.format("Affero General", "3")), ("LGPL-2.1-or-later", gnu.format("Lesser General", "2.1")),
+        ("GPL-3.0-or-later", gnu.format("General", "3")), ("GPL-2.0-or-later", gnu.format("General", "2")),
+        ("GPL-2.0-or-later", "Licensed under the GNU General Public License, version 2 or later."), ("BSD", "Released under the BSD License"),
+        ("BSD-2-Clause", bsd + provided), ("BSD-3-Clause", bsd + neither + provided), ("MPL-2.0", "Licensed under the Mozilla Public License 2.0"),
+        ("ISC", "Released under the ISC License"),
+    ]
+    texts = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(notices)], "doc_id bigint, text string")
+    assert [(r["doc_id"], r["licence"]) for r in licence_notices(texts).orderBy("doc_id").collect()] == [(i, n) for i, (n, _) in enumerate(notices)]
+
+
 @pytest.mark.parametrize(("block_rows", "cell_rows"), [(2048, 1024), (16, 20)])
 def test_vector_links_match_all_pairs(spark, monkeypatch, block_rows, cell_rows):
     monkeypatch.setattr(vectors, "BLOCK_ROWS", block_rows)

@@ -34,9 +34,12 @@ _SILENT = frozenset("head title script style noscript template svg iframe object
 
 #: An open element of the second kind ends where one of the first kind starts.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
-         "option": {"option"}}
+         "option": {"option"}, "button": {"button"}}
 _SCOPES = frozenset("ul ol dl table div article section main aside nav header footer form blockquote body td th li".split())
 
+#: Elements that may stand in the head; any other one ends it.
+_HEAD = frozenset("base link meta noscript script style template title".split())
+
 _SPACE = re.compile(r"\s+")
 _LABEL = "data-label"
 
@@ -51,12 +54,16 @@ class Page(NamedTuple):
 
 
 class _Reader(HTMLParser):
+    """Builds a page; each open element is kept with its node, its tag and whether its text is silent."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.page = Page([-1], [["tag=#page"]], [0], [])
-        self.open = [(0, "#page")]
+        self.open = [(0, "#page", False)]
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][1] == "head" and tag not in _HEAD:
+            self.open.pop()
         if tag not in _INLINE and tag not in _VOID:
             self._end({"p"}, _SCOPES)
         if tag in _ENDS:
@@ -73,7 +80,7 @@ class _Reader(HTMLParser):
         self.page.parent.append(parent)
         self.page.names.append([f"tag={tag}", *(f"word={w}" for w in dict.fromkeys(words))])
         self.page.label.append(int(given[_LABEL] == "main") if given.get(_LABEL) else self.page.label[parent])
-        self.open.append((node, tag))
+        self.open.append((node, tag, self.open[-1][2] or tag in _SILENT))
 
     def handle_endtag(self, tag: str) -> None:
         self._end({tag}, frozenset() if tag in _SCOPES else _SCOPES)
@@ -81,7 +88,7 @@ class _Reader(HTMLParser):
             self.page.pieces.append((self.open[-1][0], None))
 
     def handle_data(self, data: str) -> None:
-        if not any(tag in _SILENT for _, tag in self.open[-2:]):
+        if not self.open[-1][2]:
             self.page.pieces.append((self.open[-1][0], data))
 
     def _end(self, tags: set[str], scope: frozenset[str] | set[str]) -> None:

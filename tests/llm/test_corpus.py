@@ -136,6 +136,12 @@ def test_main_text_of_held_out_layouts():
     assert main_texts(pages, model) == [f"Text {i}" for i in range(5)]
 
 
+def test_text_deep_inside_silent_elements_stays_out():
+    silent = "".join(f"<{tag}><div><b><i>Label</i></b></div></{tag}>" for tag in ("template", "noscript", "button", "object"))
+    page = f"<head><title>T</title><body><article><p>Before</p><svg><g><g><text>Label</text></g></g></svg>{silent}<p>After</p></article></body>"
+    assert main_texts([page], fit_pages(labelled_pages())) == ["Before\nAfter"]
+
+
 def test_licence_notices_are_placed(spark, documents, nothing):
     text = "é start. released UNDER the MIT licence License!\nThen: Licensed under CC BY-NC 4.0."
     rows = licence_notices(spark.createDataFrame([(1, text), (2, "under the licence of the day")], "doc_id bigint, text string")).orderBy("start").collect()

@@ -1,8 +1,10 @@
 """Mixing the sources of a corpus to target weights, by Sainte-Laguë apportionment.
 
-Documents are dealt into shards of bounded size.  In each shard, blocks of
-equally many words go to the sources by highest quotients, which gives every
-source an integer quota.  A seeded order then decides which blocks it takes.
+Blocks of equally many words go to the sources of the whole corpus by highest
+quotients, which gives every source an integer quota.  Documents are dealt
+into shards of bounded size, and the words of a quota go to the shards by
+largest remainders, so rounding errors don't add up.  A seeded order then
+decides which documents give them.
 """
 
 from __future__ import annotations
@@ -33,20 +35,19 @@ def highest_quotients(votes: np.ndarray, seats: int) -> np.ndarray:
     total = votes.sum()
     if seats <= 0 or total <= 0:
         return held
-    divisor = total / seats
-    while True:
-        held = np.ceil(votes / divisor - 0.5).astype(np.int64)
-        if held.sum() <= seats:
-            break
-        divisor *= 1 + len(votes) / (4 * seats)
-    for _ in range(seats - int(held.sum())):
-        held[np.argmax(votes / (2 * held + 1))] += 1
+    low, high = 0.0, 2.0 * votes.max()
+    while low < (middle := (low + high) / 2) < high:
+        few = np.ceil(votes / middle - 0.5).sum() <= seats
+        low, high = (low, middle) if few else (middle, high)
+    held = np.ceil(votes / high - 0.5).astype(np.int64)
+    tied = np.argsort(-np.round(votes / (2 * held + 1) / high, 12), kind="stable")
+    held[tied[:seats - int(held.sum())]] += 1
     return held
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = SHARE,
                    most: int = MOST_PASSES) -> DataFrame:
-    """Words that each source should give: ``source, source_size, target``.
+    """Words that each source should give: ``place, source, source_size, target``.
 
     Sources in code point order, NULL last, weigh ``weights``, repeated.  They
     split ``share`` times all words.  No target exceeds ``most`` times its
@@ -67,7 +68,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, share: fl
         if after <= level:
             break
         level = after
-    return weighted.select("source", "source_size", F.least("most", level * F.col("weight")).alias("target"))
+    return weighted.select("place", "source", "source_size", F.least("most", level * F.col("weight")).alias("target"))
 
 
 def mix_sources(documents: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = SHARE, most: int = MOST_PASSES,
@@ -76,7 +77,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = WEIGHTS, share: f
 
     Returns ``doc_id, source, size, source_size, target, taken`` for every
     input row.  ``taken`` counts repeats and is at most ``most`` times the
-    size.  Documents stand in a seeded order, and a source takes the blocks
+    size.  Documents stand in a seeded order, and a source takes the words
     of its quota from the front, in whole passes first, so a shard cuts at
     most one document of each source.  A NULL or empty text has size 0.  The
     same rows and seed give the same mix.
@@ -84,25 +85,29 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = WEIGHTS, share: f
     sizes = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string").alias("source"),
                              F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
     sizes = stored(sizes, "document-sizes")
-    targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "_source")
+    targets = stored(source_targets(sizes, weights, share, most).withColumnRenamed("source", "_source"), "source-targets")
     shards = (sizes.agg(F.sum("size")).first()[0] or 0) // SHARD_WORDS + 1
     order = F.xxhash64(F.lit(seed), "doc_id", "size")
     dealt = sizes.withColumn("order", order).withColumn("shard", F.pmod(F.xxhash64("order"), F.lit(shards)))
-    parts = (dealt.groupBy("shard", "source").agg(F.sum("size").alias("part"))
-             .join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("source"))
-
-    def apportion(parts: pd.DataFrame) -> pd.DataFrame:
-        parts = parts.sort_values("_source", na_position="last")
-        votes = (parts["target"] * parts["part"] / parts["source_size"].clip(lower=1)).to_numpy()
-        return parts.assign(blocks=highest_quotients(votes, round(votes.sum() / block_words)))
 
-    quotas = parts.groupBy("shard").applyInPandas(
-        apportion, "shard bigint, part bigint, _source string, source_size bigint, target double, blocks bigint"
-    ).withColumnRenamed("shard", "_shard")
+    def apportion(sources: pd.DataFrame) -> pd.DataFrame:
+        sources = sources.sort_values("place")
+        votes = sources["target"].to_numpy()
+        return pd.DataFrame({"place": sources["place"], "blocks": highest_quotients(votes, round(votes.sum() / block_words))})
+
+    blocks = targets.select(F.lit(0).alias("corpus"), "place", "target").groupBy("corpus").applyInPandas(apportion, "place bigint, blocks bigint")
+    quota = F.least(F.col("blocks") * block_words, most * F.col("source_size")).cast("decimal(19,0)")
+    parts = (dealt.groupBy(F.col("shard").alias("_shard"), "source").agg(F.sum("size").alias("part"))
+             .join(targets.join(blocks, "place").withColumn("quota", quota), F.col("source").eqNullSafe(F.col("_source"))).drop("source"))
+    whole = F.greatest("source_size", F.lit(1))
+    share_of = F.col("quota") * F.col("part").cast("decimal(19,0)")
+    parts = parts.withColumn("over", (share_of % whole).cast("bigint")).withColumn("words", ((share_of - F.col("over")) / whole).cast("bigint"))
+    source = Window.partitionBy("_source")
+    left = F.col("quota").cast("bigint") - F.sum("words").over(source)
+    quotas = parts.withColumn("words", F.col("words") + (F.row_number().over(source.orderBy(F.desc("over"), "_shard")) <= left).cast("bigint"))
     line = Window.partitionBy("shard", "source").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    words = F.least(F.col("blocks") * block_words, most * F.col("part"))
-    rest = F.when(F.col("part") > 0, words % F.col("part")).otherwise(0)
-    passes = F.when(F.col("part") > 0, F.floor(words / F.col("part"))).otherwise(0)
+    rest = F.when(F.col("part") > 0, F.col("words") % F.col("part")).otherwise(0)
+    passes = F.when(F.col("part") > 0, F.floor(F.col("words") / F.col("part"))).otherwise(0)
     return (dealt.withColumn("before", F.coalesce(F.sum("size").over(line), F.lit(0)))
             .join(quotas, (F.col("shard") == F.col("_shard")) & F.col("source").eqNullSafe(F.col("_source")))
             .select("doc_id", "source", "size", "source_size", "target",

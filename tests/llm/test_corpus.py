@@ -2,8 +2,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from quayside.llm import contamination, languages, vectors
+from quayside.llm import contamination, languages, mixing, vectors
 from quayside.llm.contamination import benchmark_hits
 from quayside.llm.licences import licence_notices
 from quayside.llm.mixing import highest_quotients, mix_sources, mixed_texts
@@ -63,6 +64,14 @@ def test_mix_meets_its_targets(documents, nothing):
     assert mix_sources(nothing).count() == 0
 
 
+def test_thinly_spread_sources_meet_their_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 40)
+    rows = [(i, "word", "thin") for i in range(100)] + [(i, "some more words " * 10, f"s{i % 9}") for i in range(100, 200)]
+    taken = mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.max("target").alias("target")).collect()
+    assert len(taken) == 10 and all(abs(r["taken"] - r["target"]) <= 8 for r in taken)
+
+
 def test_toxic_words_are_learned_and_nearest_is_exact(spark, documents, nothing):
     # Made-up texts: "vile" and "foul" stand for insults.
     rows = [(i, f"a calm note {i % 7} " + ("you vile foul thing" if i % 4 == 0 else "with kind words"), int(i % 4 == 0)) for i in range(300)]

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from quayside.llm.texts import text_chunks
 from quayside.llm.toxicity import is_held_out
+from quayside.operators.series import top_k
 from quayside.sources.tables import read_table
 
-EXAMPLES = 4_000
+EXAMPLES = 1_000
 STRETCHES = 4
 STRETCH_BYTES = 48
 UNITS = 8
@@ -32,15 +33,15 @@ Parameters = dict[str, np.ndarray]
 
 
 def fit_languages(documents: DataFrame, examples: int = EXAMPLES, seed: int = 0) -> tuple[list[str], Parameters]:
-    """Languages and network learned from at most ``examples`` documents with a ``lang``, chosen by the hash of the id.
+    """Languages and network learned from at most ``examples`` documents of each ``lang``, chosen by the hash of the id.
 
     Each one gives a few stretches of bytes from places spread over its whole
-    text.  Languages take equal parts of each training batch.
+    text.  Languages take equal parts of the training.
     """
     rows = (documents.where("lang is not null and text is not null").select(
                 F.col("doc_id").cast("bigint").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-            .where(F.col("text").rlike(r"\p{L}")).mapInArrow(_stretches, "key bigint, lang string, stretches array<binary>")
-            .orderBy("key", "lang", "stretches").limit(examples).collect())
+            .where(F.col("text").rlike(r"\p{L}")).mapInArrow(_stretches, "key bigint, lang string, stretches array<binary>"))
+    rows = top_k(rows, "lang", [F.col("key"), F.col("stretches")], examples).orderBy("key", "lang", "stretches").collect()
     languages = sorted({r["lang"] for r in rows})
     pools = [np.frombuffer(b"".join(bytes(s) for r in rows if r["lang"] == lang for s in r["stretches"]), np.uint8)
              .reshape(-1, STRETCH_BYTES) for lang in languages]
@@ -169,18 +170,23 @@ def new_network(languages: int, seed: int = 0) -> Parameters:
 
 
 def train(pools: list[np.ndarray], seed: int = 0) -> Parameters:
-    """Train on stretches of bytes, one pool (row, position) per language, with Adam steps of falling size."""
+    """Train on stretches of bytes, one pool (row, position) per language, with Adam steps of falling size.
+
+    Languages take turns in the batches, and more languages than a batch has
+    rows get more steps.
+    """
     random = np.random.default_rng(seed)
     network = new_network(len(pools), seed)
     mean = {k: np.zeros_like(v) for k, v in network.items()}
     square = {k: np.zeros_like(v) for k, v in network.items()}
-    labels = np.arange(BATCH) % len(pools)
-    for step in range(1, STEPS + 1):
+    steps = STEPS * -(-len(pools) // BATCH)
+    for step in range(1, steps + 1):
+        labels = np.arange((step - 1) * BATCH, step * BATCH) % len(pools)
         codes = np.stack([pools[k][random.integers(len(pools[k]))] for k in labels], 1)
         for name, slope in gradients(codes, labels, network).items():
             mean[name] += 0.1 * (slope - mean[name])
             square[name] += 0.01 * (slope * slope - square[name])
-            size = 0.03 * (1 - step / (STEPS + 1)) / (1 - 0.9 ** step)
+            size = 0.03 * (1 - step / (steps + 1)) / (1 - 0.9 ** step)
             network[name] -= (size * mean[name] / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
     return network
 

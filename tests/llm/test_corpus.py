@@ -117,6 +117,18 @@ def test_languages_of_new_texts(spark, documents):
     assert {r["lang_pred"] for r in languages.label_languages(documents, [], {}).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    kinds = {"aa": ["the", "ing", "wh"], "bb": ["über", "sch", "ei"], "cc": ["ωμέ", "γα", "ξι"]}
+    rows = [(i, " ".join(random.choice(kinds[k], 30)), k) for i, k in enumerate(["aa", "bb"] * 200 + ["cc"] * 2)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    monkeypatch.setattr(languages, "BATCH", 2)
+    names, network = languages.fit_languages(documents, 20)
+    assert names == ["aa", "bb", "cc"]
+    rare = languages.label_languages(documents.where("lang = 'cc'"), names, network).collect()
+    assert [r["lang_pred"] for r in rare] == ["cc", "cc"]
+
+
 def test_marginals_match_all_labellings():
     parent, own = np.array([-1, 0, 0, 1]), np.array([0.3, -1.0, 0.7, 0.2])
     pair = np.array([[0.5, -0.2], [-0.4, 0.9]])

@@ -18,6 +18,9 @@ from quayside.llm.suffixes import without_earlier_strings
 from quayside.llm.toxicity import fit_toxicity, is_held_out, score_toxicity
 from quayside.sources.tables import read_table
 
+#: Share of a document's words from which a short benchmark item rejects it.
+SHORT_ITEM_SHARE = 0.8
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity score does not reject."""
@@ -43,8 +46,13 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without any passage of the benchmark."""
-    return benchmark_hits(docs, read_table(spark, data_dir, "benchmark"), carry=True).where("n_hit = 0").select("document.*")
+    """Documents without any passage of the benchmark.
+
+    An item shorter than a passage, such as the answer "yes", stands in many
+    clean documents.  It only rejects one that is little more than that item.
+    """
+    hits = benchmark_hits(docs, read_table(spark, data_dir, "benchmark"), carry=True, short_share=SHORT_ITEM_SHARE)
+    return hits.where("n_hit = 0").select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ NORMAL_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b
 _FOUND = "n_words bigint, hits array<struct<first:int,after:int>>, items array<string>"
 
 
-def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, carry: bool = False) -> DataFrame:
+def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, carry: bool = False,
+                   short_share: float = 0.0) -> DataFrame:
     """Words of each document that lie in a window of a benchmark item.
 
     A window is ``window`` consecutive words of one item's ``text``; an item
@@ -38,7 +39,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     the items found, as text, and the matched stretches of the original text
     as character offsets.  An item without an id marks words but is not
     listed.  A NULL text has no words.  ``carry`` adds all columns of the
-    document as ``document``.
+    document as ``document``.  An item shorter than a window only counts
+    where it makes up ``short_share`` of the document's words or more.
 
     A benchmark is small by nature, and its windows are broadcast.  One with
     more than ``AUTOMATON_BYTES`` of windows is split into several automata
@@ -55,7 +57,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     for part in range(parts):
         rows = windows.where(F.pmod(F.xxhash64("item", "passage"), F.lit(parts)) == part).collect()
         passages = documents.sparkSession.sparkContext.broadcast([(r["item"], r["passage"]) for r in rows])
-        found = found.mapInArrow(_scan(passages), result_schema(f"doc_id bigint, text string, {_FOUND}", documents, carry))
+        found = found.mapInArrow(_scan(passages, window, short_share), result_schema(f"doc_id bigint, text string, {_FOUND}", documents, carry))
         if part < parts - 1:
             found = stored(found, "benchmark-scan")
     columns = "doc_id bigint, n_words bigint, n_hit bigint, items array<string>, spans array<struct<start:int,end:int>>"
@@ -99,7 +101,7 @@ def _automaton(passages: list[tuple[str | None, str]]) -> ahocorasick.Automaton
     return automaton if items else None
 
 
-def _scan(passages) -> Callable:
+def _scan(passages, window: int, short_share: float) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(passages.value)
         for batch in batches:
@@ -107,7 +109,8 @@ def _scan(passages) -> Callable:
             for text, known, names in zip(batch["text"], batch["hits"].to_pylist(), batch["items"].to_pylist(), strict=True):
                 words = normal_words(text.as_py())
                 line = b" %b " % b" ".join(words) if words else b""
-                matches = list(automaton.iter(line.decode("latin-1"))) if automaton and words else []
+                least = min(window, short_share * len(words))
+                matches = [m for m in automaton.iter(line.decode("latin-1")) if m[1][0] >= least] if automaton and words else []
                 if matches:
                     gaps = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
                     after = np.searchsorted(gaps, [end for end, _ in matches]).tolist()

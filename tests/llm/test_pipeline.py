@@ -25,3 +25,11 @@ def test_each_stage_keeps_clean_documents(spark, tmp_path):
     assert set(left["benchmark passages"]) == set(left["near duplicates"]) - {302}
     mixed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in mixed.collect()} <= set(left["benchmark passages"])
+
+
+def test_short_benchmark_items_reject_only_their_like(spark, tmp_path):
+    passage = " ".join(f"test{i}" for i in range(12))
+    spark.createDataFrame([(1, "yes"), (2, "the capital of France"), (3, passage)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["Oh yes, a clean text.", "Yes!", "So the capital of France", "We saw the capital of France in spring", f"a b c {passage} d", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()} == {0, 3, 5}

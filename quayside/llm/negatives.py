@@ -83,7 +83,7 @@ def _met(rows: DataFrame, anchors: DataFrame, search: Callable, schema: str) ->
     blocks, groups = (df.count() // BLOCK_ROWS + 1 for df in (rows, anchors))
 
     def dealt(df: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-        return (df.withColumn("length", F.size("v")).withColumn(own, F.pmod(F.xxhash64("row"), F.lit(count)))
+        return (df.withColumn("length", F.size("v")).withColumn(own, F.pmod(F.xxhash64("row"), F.lit(count)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
 
     key = ["length", "block", "group"]

@@ -71,14 +71,17 @@ def plain_negatives(rows, is_anchor, positives=5, negatives=3):
 
 
 @pytest.mark.parametrize("block", [8192, 100])
-def test_hard_negatives_match_all_scores(vectors, monkeypatch, block):
+def test_hard_negatives_match_all_scores(spark, vectors, monkeypatch, block):
     monkeypatch.setattr(negatives, "BLOCK_ROWS", block)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
     largest = math.floor(math.sqrt(2 ** 53 / 8))
     rows = [(r["vec_id"], r["label"], [max(min(math.floor(256 * x), largest), -largest) for x in r["embedding"]])
             for r in usable(vectors) if r["label"] is not None]
     want = plain_negatives(rows, lambda name: name is not None and name % 10 == 0)
-    got = negatives.hard_negatives(vectors, F.col("vec_id") % 10 == 0)
-    assert len(want) > 300 and sorted(tuple(r) for r in got.collect()) == want
+    got = negatives.hard_negatives(vectors, F.col("vec_id") % 10 == 0).collect()
+    spark.conf.unset(coalesce)
+    assert len(want) > 300 and sorted(tuple(r) for r in got) == want
 
 
 def test_no_vectors_give_no_negatives(vectors):

@@ -2,14 +2,15 @@
 
 A document is a set of word shingles with a sketch: its minimum under many
 hash functions.  Trees branch the sets by chosen coordinates of the sketch,
-so that similar sets tend to follow a path together.  Small nodes are
-compared exhaustively on the full sets.  In a large node one set is compared
-with all others and leaves it, and the rest branch again.  Independent trees
-raise the share of similar pairs that meet.
+so that similar sets tend to follow a path together.  Sets that meet at the
+end of a path are compared in full: first each with one pivot, then those
+that are still in different groups with each other.  The depth of the trees
+follows from the number of sets, and their number from depth and recall.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,16 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.anchors import hash_filter, passes, stored
-from quayside.llm.components import connected_components, group_roots
+from quayside.llm.components import connected_components
 from quayside.llm.texts import mixed, rolling_hashes, shingle_sets, split_words, text_chunks
 from quayside.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
-TREES = 12
-FIRST_DEPTH = 3
-SMALL_NODE = 512
-OUTSIDERS = 256
+RECALL = 0.99999
+
+#: A stretch of a node that one task compares, in sets, and the shingles that one comparison on full sets holds.
+NODE_ROWS = 2048
+CLUSTER_SHINGLES = 500_000
 
 _COORDINATES = 64
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, _COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -37,7 +39,7 @@ _MOST_BITS_APART = 20
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT,
-                    trees: int = TREES) -> DataFrame:
+                    recall: float = RECALL) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
     Two documents are linked when their sets of ``shingle_words`` consecutive
@@ -51,8 +53,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     texts agree.  A row whose id is NULL can't be named by others, so its
     ``component_id`` is NULL if nothing else is reachable, and it is kept then.
 
-    A pair at exactly the least similarity meets in one tree of depth three
-    with a chance of 0.64, so twelve trees miss about four in a million.
+    A pair at exactly the least similarity is found with a chance of at
+    least ``recall``, closer ones more surely (see ``trees_needed``).
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = stored(texts.mapInArrow(_sketches(shingle_words),
@@ -60,7 +62,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     sets = stored(sketches.where("n > 0").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bits").alias("bits"),
         F.first("sketch").alias("sketch")), "sets")
-    links = _links(texts, sets, shingle_words, percent, trees)
+    links = _links(texts, sets, shingle_words, percent, recall)
     groups = connected_components(links)
     named = (groups.join(sets.select(F.col("set").alias("node"), "doc_id"), "node")
              .groupBy("component").agg(F.min("doc_id").alias("least")))
@@ -77,81 +79,92 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
 
 
-def _links(texts: DataFrame, sets: DataFrame, shingle_words: int, percent: int, trees: int) -> DataFrame:
+def path_depth(sets: int) -> int:
+    """Length of a path: one more level for sixteen times the sets, so that chance meetings per set stay few."""
+    return max(3, math.ceil(math.log(max(sets, 1), 16)) - 2)
+
+
+def trees_needed(depth: int, percent: int, recall: float) -> int:
+    """How many trees find a pair of the least similarity with a chance of ``recall``.
+
+    Such a pair agrees in a binomial number of sketch coordinates.  Given
+    that number, each tree keeps the pair together with the chance that a
+    branching process survives ``depth`` levels.
+    """
+    twice = (100 - percent) / percent
+    alike = np.arange(_COORDINATES + 1) / _COORDINATES
+    chance = np.array([math.comb(_COORDINATES, k) * (percent / 100) ** k * (1 - percent / 100) ** (_COORDINATES - k)
+                       for k in range(_COORDINATES + 1)])
+    together = np.ones(_COORDINATES + 1)
+    for _ in range(depth):
+        apart = 1 - alike * together
+        together = 1 - (1 - twice) * apart - twice * apart ** 2
+    trees = 1
+    while (chance * (1 - together) ** trees).sum() > 1 - recall:
+        trees += 1
+    return trees
+
+
+def _links(texts: DataFrame, sets: DataFrame, shingle_words: int, percent: int, recall: float) -> DataFrame:
     """Links between different sets that join all similar ones, as ``a, b``; not every link of a group is listed."""
-    rows = sets.mapInArrow(_plant(trees, percent), "node bigint, set bigint, bits bigint, n int")
-    alike = ((F.bit_count(F.col("bits").bitwiseXOR(F.col("pivot.bits"))) <= _MOST_BITS_APART)
-             & (100 * F.least("n", "pivot.n") >= percent * F.greatest("n", "pivot.n")))
-    links = small = clusters = groups = None
-    while True:
-        order = F.xxhash64("node", "set")
-        nodes = (rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"),
-                                          F.min(F.struct(order.alias("order"), "set", "bits", "n")).alias("pivot"))
-                 .where("size > 1"))
-        placed = stored(rows.join(nodes, "node"), "nodes")
-        small = _union(small, placed.where(F.col("size") <= SMALL_NODE).select("node", "set", "bits", "n"))
-        large = placed.where((F.col("size") > SMALL_NODE) & (F.col("set") != F.col("pivot.set")))
-        if large.isEmpty():
-            break
-        part = F.xxhash64("pivot.set", F.pmod("set", F.floor(F.col("size") / SMALL_NODE) + 1))
-        stars = large.where(alike).select(part.alias("cluster"), F.explode(F.array("set", "pivot.set")).alias("set"))
-        links = _union(links, _confirmed(texts, sets, stars, shingle_words, percent))
-        groups = connected_components(links)
-        outside, rows = _outsiders(large.select("node", "set"), groups)
-        clusters = _union(clusters, outside)
-        rows = (rows.join(sets.select("set", "sketch", "bits", "n"), "set")
-                .mapInArrow(_branch(percent), "node bigint, set bigint, bits bigint, n int"))
-    if groups is not None:
-        several = _grouped(small, groups).groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        small = small.join(several.where("low < high").select("node"), "node", "left_semi")
-    block = F.pmod("node", F.lit(small.count() // 50_000 + 1))
-    clusters = _union(clusters, small.select(block.alias("block"), "node", "set", "bits", "n")
-                      .groupBy("block").applyInArrow(_clusters(percent), "cluster bigint, set bigint"))
-    return _union(links, _confirmed(texts, sets, clusters, shingle_words, percent))
-
-
-def _union(known: DataFrame | None, more: DataFrame) -> DataFrame:
-    return more if known is None else known.union(more)
-
-
-def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows with the group that their set belongs to so far; a set without links is a group of its own."""
-    return (rows.join(groups.withColumnRenamed("node", "set"), "set", "left")
-            .withColumn("component", F.coalesce("component", "set")))
-
-
-def _outsiders(rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What large nodes still need after one comparison with their pivot.
-
-    Sets of one group need no more links among themselves.  Where few sets
-    stand outside the largest group of a node, each of them is compared with
-    the whole node, in clusters of bounded size, and the node is done.  The
-    rows of all other nodes come back to be branched further.
+    depth = path_depth(sets.count())
+    rows = sets.mapInArrow(_plant(depth, trees_needed(depth, percent, recall), percent), "node bigint, set bigint, bits bigint, n int")
+    nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("set").alias("pivot")).where("size > 1")
+    placed = stored(rows.join(nodes, "node"), "nodes")
+    alike = ((F.bit_count(F.col("bits").bitwiseXOR(F.col("pivot_bits"))) <= _MOST_BITS_APART)
+             & (100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n")))
+    stars = (placed.where("set <> pivot").select(F.col("pivot").alias("a"), F.col("set").alias("b"), "bits", "n").distinct()
+             .join(sets.select(F.col("set").alias("a"), F.col("bits").alias("pivot_bits"), F.col("n").alias("pivot_n")), "a"))
+    links = _confirmed(texts, sets, stars.where(alike).select("a", "b", "n"), shingle_words, percent)
+    rest = _across_groups(placed, connected_components(links), percent)
+    return links.union(_confirmed(texts, sets, rest, shingle_words, percent))
+
+
+def _across_groups(placed: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets (``a, b``, with ``n``, the size of ``b``) that share a node and may be alike, but are in different groups so far.
+
+    In each node, the sets outside its largest group are compared with all
+    its sets by their sketch bits.  A large node is cut into stretches of
+    about ``NODE_ROWS`` sets on either side.
+    """
+    named = stored(placed.join(groups.withColumnRenamed("node", "set"), "set", "left")
+                   .select("node", "set", "bits", "n", F.coalesce("component", "set").alias("component")), "grouped")
+    counts = named.groupBy("node", "component").agg(F.count(F.lit(1)).alias("count"))
+    nodes = (counts.groupBy("node").agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main"))
+             .withColumn("outside", F.col("size") - F.col("main.count")).where("outside > 0")
+             .select("node", F.col("main.component").alias("main"), F.floor(F.col("size") / NODE_ROWS).alias("parts"),
+                     F.floor(F.col("outside") / NODE_ROWS).alias("stretches")))
+    named = named.join(nodes, "node")
+
+    def dealt(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+        place = {own: F.pmod("set", F.col(own) + 1), other: F.explode(F.sequence(F.lit(0).cast("bigint"), other))}
+        return (rows.withColumn("part", place["parts"]).withColumn("stretch", place["stretches"])
+                .select(F.xxhash64("node", "part", "stretch").alias("unit"), F.lit(asks).alias("asks"), "set", "bits", "n", "component"))
+
+    units = dealt(named, "parts", "stretches", False).union(
+        dealt(named.where("component <> main"), "stretches", "parts", True))
+    units = stored(units, "node-stretches")
+    block = F.pmod("unit", F.lit(units.count() // 50_000 + 1))
+    return units.withColumn("block", block).groupBy("block").applyInArrow(_maybe_alike(percent), "a bigint, b bigint, n int").distinct()
+
+
+def _confirmed(texts: DataFrame, sets: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Those pairs ``a, b`` that are alike by their full sets of shingles.
+
+    The partners of one ``a`` are compared with it in clusters of about
+    ``CLUSTER_SHINGLES`` shingles, ``n`` for each partner.
     """
-    named = stored(_grouped(rows, groups), "grouped")
-    counts = named.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = (counts.groupBy("node").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main"))
-            .select("node", "size", F.col("main.component").alias("main"), (F.col("size") - F.col("main.n")).alias("outside"))
-            .where("outside > 0"))
-    named = named.join(main, "node")
-    parts = F.floor(F.col("size") / (SMALL_NODE - OUTSIDERS)).cast("int")
-    part = F.when(F.col("component") == F.col("main"), F.array(F.pmod("set", parts + 1).cast("int"))).otherwise(F.sequence(F.lit(0), parts))
-    few = F.col("outside") <= OUTSIDERS
-    clusters = (named.where(few).select("node", "set", F.explode(part).alias("part"))
-                .select(F.xxhash64("node", "part").alias("cluster"), "set"))
-    return clusters, named.where(~few).select("node", "set")
-
-
-def _confirmed(texts: DataFrame, sets: DataFrame, clusters: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Links inside clusters of at most about ``SMALL_NODE`` sets (``cluster, set``), from the full sets of shingles."""
-    clusters = stored(clusters.distinct(), "clusters")
-    owners = clusters.select("set").distinct().join(sets.select("set", "doc_id"), "set")
-    wanted = hash_filter(owners.select(F.xxhash64("doc_id").alias("hash")))
-    full = texts.withColumn("hash", F.xxhash64("doc_id")).mapInArrow(_full_sets(shingle_words, wanted),
-                                                                     "set bigint, shingles binary")
-    members = clusters.join(full, "set")
-    block = F.pmod("cluster", F.lit(clusters.count() // 1024 + 1))
-    return stored(members.withColumn("block", block).groupBy("block")
+    pairs = stored(pairs, "pairs")
+    parts = pairs.groupBy("a").agg(F.floor(F.sum("n") / CLUSTER_SHINGLES).alias("parts"))
+    clusters = stored(pairs.join(parts, "a").withColumn("cluster", F.xxhash64("a", F.pmod("b", F.col("parts") + 1))), "clusters")
+    members = (clusters.select("cluster", F.lit(False).alias("centre"), F.col("b").alias("set"))
+               .union(clusters.select("cluster", F.lit(True), "a").distinct()))
+    owners = stored(sets.join(members.select("set").distinct(), "set").select("set", F.xxhash64("doc_id").alias("hash")), "owners")
+    full = texts.withColumn("hash", F.xxhash64("doc_id")).mapInArrow(_full_sets(shingle_words, hash_filter(owners)),
+                                                                     "set bigint, hash bigint, shingles binary")
+    blocks = (clusters.agg(F.sum("n")).first()[0] or 0) // CLUSTER_SHINGLES + 1
+    return stored(members.join(owners, "set").join(full, ["set", "hash"]).drop("hash")
+                  .withColumn("block", F.pmod("cluster", F.lit(blocks))).groupBy("block")
                   .applyInArrow(_compare(percent), "a bigint, b bigint"), "links")
 
 
@@ -205,14 +218,14 @@ def _node_rows(batch: pa.RecordBatch, row: np.ndarray, node: np.ndarray) -> pa.R
                                       ["node", "set", "bits", "n"])
 
 
-def _plant(trees: int, percent: int) -> Callable:
+def _plant(depth: int, trees: int, percent: int) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sketch = _sketch_rows(batch)
             for tree in range(trees):
                 row = np.arange(batch.num_rows)
                 node = np.full(batch.num_rows, mixed(np.array([tree + 1], np.uint64))[0])
-                for _ in range(FIRST_DEPTH):
+                for _ in range(depth):
                     below, node = _children(node, sketch[row], percent)
                     row = row[below]
                 yield _node_rows(batch, row, node)
@@ -220,48 +233,27 @@ def _plant(trees: int, percent: int) -> Callable:
     return scan
 
 
-def _branch(percent: int) -> Callable:
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sketch = _sketch_rows(batch)
-            row, node = _children(batch["node"].to_numpy().view(np.uint64), sketch, percent)
-            below, node = _children(node, sketch[row], percent)
-            yield _node_rows(batch, row[below], node)
-
-    return scan
-
-
-def _clusters(percent: int) -> Callable:
-    """Sets of small nodes that their sketch bits and sizes join, named by what they hold."""
+def _maybe_alike(percent: int) -> Callable:
+    """Pairs of one unit, one of which asks, that sketch bits and sizes allow to be alike."""
 
     def gather(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("node", "ascending"), ("set", "ascending")])
-        node, sets, bits, size = (block[c].to_numpy() for c in ("node", "set", "bits", "n"))
-        bits = bits.view(np.uint64)
-        label = np.arange(len(node))
-        for apart in range(1, len(node)):
-            near = np.flatnonzero(node[:-apart] == node[apart:])
+        block = block.sort_by("unit")
+        unit, asks, sets, bits, size, group = (block[c].to_numpy() for c in ("unit", "asks", "set", "bits", "n", "component"))
+        bits, size = bits.view(np.uint64), size.astype(np.int64)
+        near, left, right = np.arange(len(unit)), [], []
+        for apart in range(1, len(unit)):
+            near = near[near < len(unit) - apart]
+            near = near[unit[near] == unit[near + apart]]
             if not len(near):
                 break
             far = near + apart
-            small, large = np.minimum(size[near], size[far]), np.maximum(size[near], size[far])
-            ok = (np.bitwise_count(bits[near] ^ bits[far]) <= _MOST_BITS_APART) & (label[near] != label[far])
-            ok &= 100 * small.astype(np.int64) >= percent * large.astype(np.int64)
-            for a, b in zip(near[ok].tolist(), far[ok].tolist(), strict=True):
-                while label[a] != a:
-                    a = label[a]
-                while label[b] != b:
-                    b = label[b]
-                label[max(a, b)] = min(a, b)
-            label = label[label]
-        while (label[label] != label).any():
-            label = label[label]
-        order = np.argsort(label, kind="stable")
-        start = np.flatnonzero(np.concatenate(([True], np.diff(label[order]) != 0)))
-        counts = np.diff(np.concatenate((start, [len(order)])))
-        name = np.repeat(np.add.reduceat(mixed(sets[order].view(np.uint64)), start), counts)
-        several = np.repeat(counts > 1, counts)
-        return pa.table({"cluster": name[several].view(np.int64), "set": sets[order][several]})
+            ok = (asks[near] != asks[far]) & (group[near] != group[far]) & (np.bitwise_count(bits[near] ^ bits[far]) <= _MOST_BITS_APART)
+            ok &= 100 * np.minimum(size[near], size[far]) >= percent * np.maximum(size[near], size[far])
+            swap = sets[near[ok]] > sets[far[ok]]
+            left.append(np.where(swap, far[ok], near[ok]))
+            right.append(np.where(swap, near[ok], far[ok]))
+        a, b = (np.concatenate([np.zeros(0, int), *side]) for side in (left, right))
+        return pa.table({"a": sets[a], "b": sets[b], "n": size[b].astype(np.int32)})
 
     return gather
 
@@ -272,45 +264,30 @@ def _full_sets(length: int, wanted) -> Callable:
         for batch, data, offsets in text_chunks(found):
             shingles, ends = shingle_sets(split_words(data, offsets, True), batch.num_rows, length)
             parts = [shingles[a:b].tobytes() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(_set_ids(shingles, ends)), pa.array(parts, pa.binary())], ["set", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(_set_ids(shingles, ends)), batch["hash"], pa.array(parts, pa.binary())],
+                                             ["set", "hash", "shingles"])
 
     return scan
 
 
 def _compare(percent: int) -> Callable:
-    """Exhaustive comparison inside each cluster: every set is tied to the first one of its linked group."""
+    """Comparison of the centre of each cluster with the cluster's other sets."""
 
     def compare(block: pa.Table) -> pa.Table:
-        clusters: dict[int, dict[int, bytes]] = {}
-        for cluster, name, shingles in zip(*(block[c].to_pylist() for c in ("cluster", "set", "shingles")), strict=True):
-            clusters.setdefault(cluster, {})[name] = shingles
+        block = block.sort_by([("cluster", "ascending"), ("centre", "descending")]).combine_chunks()
+        cluster, sets, column = block["cluster"].to_numpy(), block["set"].to_numpy(), block["shingles"].combine_chunks()
+        ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1] // 8
+        shingles = np.frombuffer(column.buffers()[2], np.uint64)
+        starts = np.flatnonzero(np.concatenate(([True], cluster[1:] != cluster[:-1])))
         left, right = [], []
-        for members in clusters.values():
-            names = np.array(sorted(members), np.int64)
-            sets = [np.frombuffer(members[n], np.uint64) for n in names.tolist()]
-            sizes = np.array([len(s) for s in sets])
-            common = _common(sets)
-            linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-            root = group_roots(linked)
-            tied = root != np.arange(len(root))
-            left.append(names[root[tied]])
-            right.append(names[tied])
+        for first, after in zip(starts.tolist(), [*starts[1:].tolist(), len(cluster)], strict=True):
+            centre, others = shingles[ends[first]:ends[first + 1]], shingles[ends[first]:ends[after]]
+            place = np.minimum(np.searchsorted(centre, others), len(centre) - 1)
+            common = np.add.reduceat((centre[place] == others).astype(np.int64), ends[first:after] - ends[first])
+            sizes = np.diff(ends[first:after + 1])
+            linked = np.flatnonzero((100 * common >= percent * (sizes + len(centre) - common)) & (sets[first:after] != sets[first]))
+            left.append(np.full(len(linked), sets[first]))
+            right.append(sets[first + linked])
         return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
 
     return compare
-
-
-def _common(sets: list[np.ndarray]) -> np.ndarray:
-    """Size of the intersection of each two sets, by products of their incidence in blocks of shingles."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles, kind="stable")
-    owner, shingles = owner[order], shingles[order]
-    number = np.cumsum(np.concatenate(([0], shingles[1:] != shingles[:-1])))
-    common = np.zeros((len(sets), len(sets)), np.int64)
-    for first in range(0, int(number[-1]) + 1, 4096):
-        here = slice(*np.searchsorted(number, [first, first + 4096]))
-        incidence = np.zeros((len(sets), 4096), np.float32)
-        incidence[owner[here], number[here] - first] = 1
-        common += (incidence @ incidence.T).astype(np.int64)
-    return common

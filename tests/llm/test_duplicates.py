@@ -2,6 +2,7 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from quayside.llm import neighbours, suffixes
 from quayside.llm.components import connected_components
@@ -91,8 +92,8 @@ def test_near_duplicates_match_all_pairs(documents, nothing):
 
 
 def test_dense_nodes_keep_their_links(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SMALL_NODE", 8)
-    monkeypatch.setattr(neighbours, "OUTSIDERS", 4)
+    monkeypatch.setattr(neighbours, "NODE_ROWS", 8)
+    monkeypatch.setattr(neighbours, "CLUSTER_SHINGLES", 200)
     random = np.random.default_rng(3)
     base = [f"t{i}" for i in range(60)]
     rows = []
@@ -106,6 +107,19 @@ def test_dense_nodes_keep_their_links(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(documents, 2).collect()} == want
 
 
+@pytest.mark.parametrize("depth", [3, 7])
+def test_pairs_of_the_least_similarity_are_found(spark, monkeypatch, depth):
+    """With trees for a recall of 0.9, deep ones too, at least that share of pairs is found."""
+    monkeypatch.setattr(neighbours, "path_depth", lambda sets: depth)
+    rows = []
+    for pair in range(400):
+        words = [f"p{pair}w{i}" for i in range(91)]
+        rows += [(2 * pair, " ".join(words[:82])), (2 * pair + 1, " ".join(words[9:]))]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert len({n for n, g in brute_groups(documents.limit(2), 2, 80).values()}) == 1
+    assert near_duplicates(documents, 2, recall=0.9).where("not kept").count() >= 360
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     got = {r["node"]: r["component"] for r in connected_components(links).collect()}

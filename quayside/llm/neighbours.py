@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.anchors import hash_filter, passes, stored
@@ -27,9 +27,9 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 RECALL = 0.99999
 
-#: A stretch of a node that one task compares, in sets, and the shingles that one comparison on full sets holds.
-NODE_ROWS = 2048
-CLUSTER_SHINGLES = 500_000
+#: Sets and shingles that either side of one comparison holds on average; larger nodes are compared part by part.
+PART_SETS = 512
+PART_SHINGLES = 500_000
 
 _COORDINATES = 64
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, _COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -113,57 +113,59 @@ def _links(texts: DataFrame, sets: DataFrame, shingle_words: int, percent: int,
     placed = stored(rows.join(nodes, "node"), "nodes")
     alike = ((F.bit_count(F.col("bits").bitwiseXOR(F.col("pivot_bits"))) <= _MOST_BITS_APART)
              & (100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n")))
-    stars = (placed.where("set <> pivot").select(F.col("pivot").alias("a"), F.col("set").alias("b"), "bits", "n").distinct()
-             .join(sets.select(F.col("set").alias("a"), F.col("bits").alias("pivot_bits"), F.col("n").alias("pivot_n")), "a"))
-    links = _confirmed(texts, sets, stars.where(alike).select("a", "b", "n"), shingle_words, percent)
+    stars = (placed.where("set <> pivot").select("pivot", "set", "bits", "n").distinct()
+             .join(sets.select(F.col("set").alias("pivot"), F.col("bits").alias("pivot_bits"), F.col("n").alias("pivot_n")), "pivot").where(alike))
+    stars = stored(stars.select("pivot", "set", "n"), "stars")
+    parts = stars.groupBy("pivot").agg(_parts(F.count(F.lit(1)), F.sum("n")).alias("parts"))
+    stars = stored(stars.join(parts, "pivot").withColumn("cluster", F.xxhash64("pivot", F.pmod("set", F.col("parts") + 1))), "stars")
+    links = _confirmed(texts, sets, stars.select("cluster", F.lit(False).alias("asks"), "set", "n").union(
+        stars.select("cluster", F.lit(True), "pivot", F.lit(0)).distinct()), shingle_words, percent)
     rest = _across_groups(placed, connected_components(links), percent)
     return links.union(_confirmed(texts, sets, rest, shingle_words, percent))
 
 
+def _parts(sets: Column, shingles: Column) -> Column:
+    """How many parts to make besides the first of so many sets and shingles."""
+    return F.floor(F.greatest(sets / PART_SETS, shingles / PART_SHINGLES))
+
+
 def _across_groups(placed: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets (``a, b``, with ``n``, the size of ``b``) that share a node and may be alike, but are in different groups so far.
+    """Clusters of sets that share a node and may be alike, but are in different groups so far: ``cluster, asks, set, n``.
 
-    In each node, the sets outside its largest group are compared with all
-    its sets by their sketch bits.  A large node is cut into stretches of
-    about ``NODE_ROWS`` sets on either side.
+    In each node, the sets outside its largest group ask all its sets.  A
+    large node is cut into parts on either side.  Sets whose sketch bits rule
+    out every link to another group are left out.
     """
     named = stored(placed.join(groups.withColumnRenamed("node", "set"), "set", "left")
                    .select("node", "set", "bits", "n", F.coalesce("component", "set").alias("component")), "grouped")
-    counts = named.groupBy("node", "component").agg(F.count(F.lit(1)).alias("count"))
-    nodes = (counts.groupBy("node").agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main"))
-             .withColumn("outside", F.col("size") - F.col("main.count")).where("outside > 0")
-             .select("node", F.col("main.component").alias("main"), F.floor(F.col("size") / NODE_ROWS).alias("parts"),
-                     F.floor(F.col("outside") / NODE_ROWS).alias("stretches")))
+    counts = named.groupBy("node", "component").agg(F.count(F.lit(1)).alias("count"), F.sum("n").alias("weight"))
+    nodes = (counts.groupBy("node").agg(F.sum("count").alias("size"), F.sum("weight").alias("weight"),
+                                        F.max(F.struct("count", "component", "weight")).alias("main"))
+             .where(F.col("size") > F.col("main.count"))
+             .select("node", F.col("main.component").alias("main"), _parts(F.col("size"), F.col("weight")).alias("parts"),
+                     _parts(F.col("size") - F.col("main.count"), F.col("weight") - F.col("main.weight")).alias("asking_parts")))
     named = named.join(nodes, "node")
 
     def dealt(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
         place = {own: F.pmod("set", F.col(own) + 1), other: F.explode(F.sequence(F.lit(0).cast("bigint"), other))}
-        return (rows.withColumn("part", place["parts"]).withColumn("stretch", place["stretches"])
-                .select(F.xxhash64("node", "part", "stretch").alias("unit"), F.lit(asks).alias("asks"), "set", "bits", "n", "component"))
+        return (rows.withColumn("part", place["parts"]).withColumn("asking_part", place["asking_parts"])
+                .select(F.xxhash64("node", "part", "asking_part").alias("unit"), F.lit(asks).alias("asks"), "set", "bits", "n", "component"))
 
-    units = dealt(named, "parts", "stretches", False).union(
-        dealt(named.where("component <> main"), "stretches", "parts", True))
-    units = stored(units, "node-stretches")
+    units = stored(dealt(named, "parts", "asking_parts", False).union(
+        dealt(named.where("component <> main"), "asking_parts", "parts", True)), "units")
     block = F.pmod("unit", F.lit(units.count() // 50_000 + 1))
-    return units.withColumn("block", block).groupBy("block").applyInArrow(_maybe_alike(percent), "a bigint, b bigint, n int").distinct()
+    return (units.withColumn("block", block).groupBy("block")
+            .applyInArrow(_maybe_alike(percent), "cluster bigint, asks boolean, set bigint, n int").distinct())
 
 
-def _confirmed(texts: DataFrame, sets: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those pairs ``a, b`` that are alike by their full sets of shingles.
-
-    The partners of one ``a`` are compared with it in clusters of about
-    ``CLUSTER_SHINGLES`` shingles, ``n`` for each partner.
-    """
-    pairs = stored(pairs, "pairs")
-    parts = pairs.groupBy("a").agg(F.floor(F.sum("n") / CLUSTER_SHINGLES).alias("parts"))
-    clusters = stored(pairs.join(parts, "a").withColumn("cluster", F.xxhash64("a", F.pmod("b", F.col("parts") + 1))), "clusters")
-    members = (clusters.select("cluster", F.lit(False).alias("centre"), F.col("b").alias("set"))
-               .union(clusters.select("cluster", F.lit(True), "a").distinct()))
-    owners = stored(sets.join(members.select("set").distinct(), "set").select("set", F.xxhash64("doc_id").alias("hash")), "owners")
+def _confirmed(texts: DataFrame, sets: DataFrame, clusters: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` between a set that asks and another one of its cluster, from their full sets of shingles."""
+    clusters = stored(clusters, "clusters")
+    owners = stored(sets.join(clusters.select("set").distinct(), "set").select("set", F.xxhash64("doc_id").alias("hash")), "owners")
     full = texts.withColumn("hash", F.xxhash64("doc_id")).mapInArrow(_full_sets(shingle_words, hash_filter(owners)),
                                                                      "set bigint, hash bigint, shingles binary")
-    blocks = (clusters.agg(F.sum("n")).first()[0] or 0) // CLUSTER_SHINGLES + 1
-    return stored(members.join(owners, "set").join(full, ["set", "hash"]).drop("hash")
+    blocks = (clusters.agg(F.sum("n")).first()[0] or 0) // PART_SHINGLES + 1
+    return stored(clusters.join(owners, "set").join(full, ["set", "hash"]).select("cluster", "asks", "set", "shingles")
                   .withColumn("block", F.pmod("cluster", F.lit(blocks))).groupBy("block")
                   .applyInArrow(_compare(percent), "a bigint, b bigint"), "links")
 
@@ -234,13 +236,13 @@ def _plant(depth: int, trees: int, percent: int) -> Callable:
 
 
 def _maybe_alike(percent: int) -> Callable:
-    """Pairs of one unit, one of which asks, that sketch bits and sizes allow to be alike."""
+    """The rows of each unit that sketch bits and sizes allow to be alike across groups, as a cluster named by what it holds."""
 
     def gather(block: pa.Table) -> pa.Table:
-        block = block.sort_by("unit")
+        block = block.sort_by([("unit", "ascending"), ("asks", "ascending"), ("set", "ascending")])
         unit, asks, sets, bits, size, group = (block[c].to_numpy() for c in ("unit", "asks", "set", "bits", "n", "component"))
         bits, size = bits.view(np.uint64), size.astype(np.int64)
-        near, left, right = np.arange(len(unit)), [], []
+        near, some = np.arange(len(unit)), np.zeros(len(unit), bool)
         for apart in range(1, len(unit)):
             near = near[near < len(unit) - apart]
             near = near[unit[near] == unit[near + apart]]
@@ -249,11 +251,13 @@ def _maybe_alike(percent: int) -> Callable:
             far = near + apart
             ok = (asks[near] != asks[far]) & (group[near] != group[far]) & (np.bitwise_count(bits[near] ^ bits[far]) <= _MOST_BITS_APART)
             ok &= 100 * np.minimum(size[near], size[far]) >= percent * np.maximum(size[near], size[far])
-            swap = sets[near[ok]] > sets[far[ok]]
-            left.append(np.where(swap, far[ok], near[ok]))
-            right.append(np.where(swap, near[ok], far[ok]))
-        a, b = (np.concatenate([np.zeros(0, int), *side]) for side in (left, right))
-        return pa.table({"a": sets[a], "b": sets[b], "n": size[b].astype(np.int32)})
+            some[near[ok]] = some[far[ok]] = True
+        unit, asks, sets, size = unit[some], asks[some], sets[some], size[some]
+        start = np.flatnonzero(np.concatenate(([True], unit[1:] != unit[:-1]))[:len(unit)])
+        held = mixed(sets.view(np.uint64) + asks.astype(np.uint64))
+        names = np.add.reduceat(held, start) if len(start) else held
+        return pa.table({"cluster": np.repeat(names, np.diff(np.append(start, len(unit)))).view(np.int64), "asks": asks, "set": sets,
+                         "n": size.astype(np.int32)})
 
     return gather
 
@@ -271,23 +275,50 @@ def _full_sets(length: int, wanted) -> Callable:
 
 
 def _compare(percent: int) -> Callable:
-    """Comparison of the centre of each cluster with the cluster's other sets."""
+    """Comparison of the sets that ask in each cluster with all others in it."""
 
     def compare(block: pa.Table) -> pa.Table:
-        block = block.sort_by([("cluster", "ascending"), ("centre", "descending")]).combine_chunks()
-        cluster, sets, column = block["cluster"].to_numpy(), block["set"].to_numpy(), block["shingles"].combine_chunks()
+        block = block.sort_by([("cluster", "ascending"), ("asks", "ascending")]).combine_chunks()
+        cluster, asks, sets, column = (block[c].combine_chunks() for c in ("cluster", "asks", "set", "shingles"))
+        cluster, asks, sets = cluster.to_numpy(), asks.to_numpy(zero_copy_only=False), sets.to_numpy()
         ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1] // 8
         shingles = np.frombuffer(column.buffers()[2], np.uint64)
-        starts = np.flatnonzero(np.concatenate(([True], cluster[1:] != cluster[:-1])))
+        starts = np.flatnonzero(np.concatenate(([True], cluster[1:] != cluster[:-1]))).tolist()
         left, right = [], []
-        for first, after in zip(starts.tolist(), [*starts[1:].tolist(), len(cluster)], strict=True):
-            centre, others = shingles[ends[first]:ends[first + 1]], shingles[ends[first]:ends[after]]
-            place = np.minimum(np.searchsorted(centre, others), len(centre) - 1)
-            common = np.add.reduceat((centre[place] == others).astype(np.int64), ends[first:after] - ends[first])
-            sizes = np.diff(ends[first:after + 1])
-            linked = np.flatnonzero((100 * common >= percent * (sizes + len(centre) - common)) & (sets[first:after] != sets[first]))
-            left.append(np.full(len(linked), sets[first]))
-            right.append(sets[first + linked])
-        return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
+        for first, after in zip(starts, [*starts[1:], len(cluster)], strict=True):
+            middle = first + int(np.searchsorted(asks[first:after], True))
+            if not first < middle < after:
+                continue
+            common = _common(shingles, ends[middle:after + 1], ends[first:middle + 1])
+            union = np.diff(ends[middle:after + 1])[:, None] + np.diff(ends[first:middle + 1]) - common
+            a, b = np.nonzero((100 * common >= percent * union) & (sets[middle:after, None] != sets[first:middle]))
+            left.append(sets[middle + a])
+            right.append(sets[first + b])
+        return pa.table({"a": np.concatenate([sets[:0], *left]), "b": np.concatenate([sets[:0], *right])})
 
     return compare
+
+
+def _common(shingles: np.ndarray, asking: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Size of the intersection of each set that asks with each other one, by products of their incidence in blocks of shingles.
+
+    ``asking`` and ``others`` are the edges of sets that lie end to end.
+    """
+    known = np.unique(shingles[asking[0]:asking[-1]])
+    sides = []
+    for edges in (asking, others):
+        values = shingles[edges[0]:edges[-1]]
+        place = np.minimum(np.searchsorted(known, values), len(known) - 1)
+        held = np.flatnonzero(known[place] == values)
+        order = held[np.argsort(place[held], kind="stable")]
+        sides.append((place[order], np.searchsorted(edges, edges[0] + order, "right") - 1, len(edges) - 1))
+    common = np.zeros((len(asking) - 1, len(others) - 1), np.int64)
+    for first in range(0, len(known), 4096):
+        width = min(4096, len(known) - first)
+        incidence = []
+        for place, owner, count in sides:
+            here = slice(*np.searchsorted(place, [first, first + width]))
+            incidence.append(np.zeros((count, width), np.float32))
+            incidence[-1][owner[here], place[here] - first] = 1
+        common += (incidence[0] @ incidence[1].T).astype(np.int64)
+    return common

@@ -92,8 +92,8 @@ def test_near_duplicates_match_all_pairs(documents, nothing):
 
 
 def test_dense_nodes_keep_their_links(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "NODE_ROWS", 8)
-    monkeypatch.setattr(neighbours, "CLUSTER_SHINGLES", 200)
+    monkeypatch.setattr(neighbours, "PART_SETS", 8)
+    monkeypatch.setattr(neighbours, "PART_SHINGLES", 200)
     random = np.random.default_rng(3)
     base = [f"t{i}" for i in range(60)]
     rows = []

@@ -1,22 +1,18 @@
 """Ownership hierarchies as edge tables: clean, expand into trees, chain rates, allocate, verify, list.
 
 A node is identified by its *path*, the codes from ``root`` down to it, so a
-code under two parents is two nodes.  The edge table is expanded level by
-level: each level is one join of the previous level's nodes with the edges
-whose parent is their code (skipping codes already on the path, which also
-breaks loops), written to the shared checkpoint folder before the next
-level starts.  Along the way every node carries arrays of its ancestors'
-edge ids (the sibling order) and rates, its overall rate and its allocated
-amount, so the tree operators afterwards are row-local expressions or a
-single grouped aggregate.
+code under two parents is two nodes.  Paths grow by doubling: each round joins
+every stretch of edges with the stretches above it, so a tree of any depth
+takes about as many rounds as the logarithm of its depth.  Every node carries
+arrays of its ancestors' edge ids (the sibling order) and rates, so overall
+rates, allocated amounts and the tree operators afterwards are row-local
+expressions or a single grouped aggregate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +22,9 @@ from quayside.session import checkpoint_root
 ROOT = "root"
 AMOUNT = "decimal(24,3)"
 OUT_AMOUNT = "decimal(38,3)"
-FRACTION = "decimal(16,10)"
+
+# A product of these two types is exact in 38 digits: amounts below 10**15, rates with all digits of a double from 1 up.
+_EXACT_AMOUNT, _EXACT_RATE = "decimal(18,3)", "decimal(19,16)"
 
 # numpy.isclose defaults, as used by the checks: atol + rtol * |expected|.
 AMOUNT_ATOL, AMOUNT_RTOL = 0.001, 1e-5
@@ -51,13 +49,43 @@ def first_edges(cleaned: DataFrame) -> DataFrame:
     return first.select("e.edge_id", "parent_code", "code", "e.rate")
 
 
-def _fraction(rate: Column) -> Column:
-    return (rate.cast("decimal(20,8)") / F.lit(100)).cast(FRACTION)
+def split_amount(amount: Column, rates: Column) -> Column:
+    """What is left of ``amount`` at the end of a chain of percentages, rounded half-even to 3 places at every step."""
+    def step(left: Column, rate: Column) -> Column:
+        # Rounding rate * amount to 1 place is rounding a hundredth of it to 3.
+        return (F.bround(left.cast(_EXACT_AMOUNT) * rate.cast(_EXACT_RATE), 1) * F.lit("0.01").cast("decimal(3,2)")).cast(AMOUNT)
+
+    return F.aggregate(rates, amount.cast(AMOUNT), step)
 
 
-def _split(parent_amount: Column, rate: Column) -> Column:
-    """round_half_even(rate * parent / 100, 3), in exact decimal arithmetic."""
-    return F.bround(parent_amount.cast(AMOUNT) * _fraction(rate), 3).cast(AMOUNT)
+def _chains(edges: DataFrame) -> DataFrame:
+    """Every way up from each edge to a parent that no edge leads to.
+
+    Columns: ``top`` (that parent), and ``codes``, ``seq`` and ``rates`` of the
+    edges from there down.  Ways that meet a code twice are left out.
+    """
+    ends = edges.select("code").distinct().select(F.col("code").alias("_code"), F.lit(True).alias("_open"))
+
+    def marked(chains: DataFrame) -> DataFrame:
+        return (chains.where(~F.array_contains("codes", F.col("top"))).join(ends, F.col("top") == F.col("_code"), "left")
+                .withColumn("open", F.col("_open").isNotNull()).drop("_code", "_open"))
+
+    chains = marked(edges.select(F.col("parent_code").alias("top"), F.array("code").alias("codes"), F.array("edge_id").alias("seq"),
+                                 F.array("rate").alias("rates"))).checkpoint(eager=True)
+    done = [chains.where("not open")]
+    while not chains.where("open").isEmpty():
+        above = chains.select(F.element_at("codes", -1).alias("_at"), F.col("top").alias("_top"), F.col("codes").alias("_codes"),
+                              F.col("seq").alias("_seq"), F.col("rates").alias("_rates"))
+        longer = chains.where("open").join(above, (F.col("top") == F.col("_at")) & ~F.arrays_overlap("codes", "_codes"))
+        longer = marked(longer.select(F.col("_top").alias("top"), *[F.concat(f"_{c}", c).alias(c) for c in ("codes", "seq", "rates")]))
+        # Finished stretches stay in the table that later rounds look up.
+        longer = longer.checkpoint(eager=True)
+        done.append(longer.where("not open"))
+        chains = chains.where("not open").unionByName(longer)
+    every = done[0]
+    for part in done[1:]:
+        every = every.unionByName(part)
+    return every.drop("open")
 
 
 def build_nodes(edges: DataFrame, top_amounts: DataFrame | None = None) -> DataFrame:
@@ -68,56 +96,42 @@ def build_nodes(edges: DataFrame, top_amounts: DataFrame | None = None) -> DataF
     orders siblings), ``rates`` (rates along the path), ``overall_rate`` and,
     when ``top_amounts`` (``code, amount``) is given, ``amount``.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = first_edges(edges).checkpoint(eager=True)
-    top = e.filter(F.col("parent_code") == ROOT)
-    level = top.select(
-        F.array(F.lit(ROOT), F.col("code")).alias("path"), F.lit(1).alias("level"), "code", "rate",
-        F.lit(ROOT).alias("parent_code"), "edge_id", F.array("edge_id").alias("seq"),
-        F.array("rate").alias("rates"), (F.lit(100.0) * F.col("rate") / 100.0).alias("overall_rate"))
-    if top_amounts is not None:
-        amounts = top_amounts.select(F.col("code").alias("_c"), F.col("amount").cast(AMOUNT).alias("_a"))
-        level = (level.join(amounts, level["code"] == amounts["_c"], "left")
-                 .withColumn("amount", F.coalesce(F.col("_a"), F.lit(0).cast(AMOUNT))).drop("_c", "_a"))
-    level = level.checkpoint(eager=True)
-    levels = [level]
-    children = e.select(F.col("parent_code").alias("_p"), F.col("code").alias("_code"),
-                        F.col("rate").alias("_rate"), F.col("edge_id").alias("_eid"))
-    for depth in count(2):
-        if level.isEmpty():
-            break
-        step = level.join(children, level["code"] == children["_p"]).filter(~F.array_contains("path", F.col("_code")))
-        cols = [
-            F.concat("path", F.array("_code")).alias("path"), F.lit(depth).alias("level"),
-            F.col("_code").alias("code"), F.col("_rate").alias("rate"), F.col("code").alias("parent_code"),
-            F.col("_eid").alias("edge_id"), F.concat("seq", F.array("_eid")).alias("seq"),
-            F.concat("rates", F.array("_rate")).alias("rates"),
-            (F.col("overall_rate") * F.col("_rate") / 100.0).alias("overall_rate"),
-        ]
-        if top_amounts is not None:
-            cols.append(_split(F.col("amount"), F.col("_rate")).alias("amount"))
-        level = step.select(*cols).checkpoint(eager=True)
-        levels.append(level)
-    nodes = levels[0]
-    for lv in levels[1:]:
-        nodes = nodes.unionByName(lv)
-    return nodes
+    checkpoint_root(edges.sparkSession)
+    chains = _chains(first_edges(edges).checkpoint(eager=True)).where(F.col("top") == ROOT)
+    path = F.concat(F.array(F.lit(ROOT)), "codes")
+    nodes = chains.select(
+        path.alias("path"), F.size("codes").alias("level"), F.element_at("codes", -1).alias("code"),
+        F.element_at("rates", -1).alias("rate"), F.element_at(path, -2).alias("parent_code"), F.element_at("seq", -1).alias("edge_id"),
+        "seq", "rates", F.aggregate("rates", F.lit(100.0), lambda left, rate: left * rate / 100.0).alias("overall_rate"))
+    if top_amounts is None:
+        return nodes
+    amounts = top_amounts.select(F.col("code").alias("_top"), F.col("amount").alias("_amount"))
+    below = F.slice("rates", 2, F.size("rates"))
+    return (nodes.join(amounts, F.element_at("path", 2) == F.col("_top"), "left")
+            .withColumn("amount", split_amount(F.coalesce("_amount", F.lit(0)), below)).drop("_top", "_amount"))
+
+
+def leaves(nodes: DataFrame) -> DataFrame:
+    """Nodes without children."""
+    parents = nodes.select(F.slice("path", 1, F.size("path") - 1).alias("path")).distinct()
+    return nodes.join(parents, "path", "left_anti")
 
 
 def rejected_edges(cleaned: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Edges that are not part of any tree: repeated siblings, unknown parents, loops."""
-    firsts = first_edges(cleaned).select("edge_id").withColumn("_first", F.lit(True))
-    used = nodes.select("edge_id").distinct().withColumn("_used", F.lit(True))
-    known = nodes.select(F.col("code").alias("_known")).distinct()
-    tagged = (cleaned.join(firsts, "edge_id", "left").join(used, "edge_id", "left")
-              .join(known, cleaned["parent_code"] == F.col("_known"), "left"))
-    reason = (F.when(F.col("_first").isNull(), F.lit("repeated_sibling"))
-              .when(F.col("_used").isNotNull(), F.lit(None))
-              .when((F.col("parent_code") != ROOT) & F.col("_known").isNull(), F.lit("unknown_parent"))
-              .otherwise(F.lit("loop")))
-    return tagged.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
-        "edge_id", "parent_code", "code", "rate", "reason")
+    """Edges that are not part of any tree, with the ``reason``.
+
+    - ``repeated_sibling``: an earlier edge has the same parent and code
+    - ``unknown_parent``: the edge hangs, directly or not, from a parent that is no account
+    - ``loop``: the edge leads back to an account above it, or hangs from such a loop only
+    """
+    first = first_edges(cleaned)
+    repeated = cleaned.join(first.select("edge_id"), "edge_id", "left_anti").withColumn("reason", F.lit("repeated_sibling"))
+    unreached = first.join(nodes.select("edge_id").distinct(), "edge_id", "left_anti").checkpoint(eager=True)
+    lost = _chains(unreached).join(nodes.select(F.col("code").alias("top")).distinct(), "top", "left_anti")
+    lost = lost.select(F.element_at("seq", -1).alias("edge_id")).distinct().withColumn("_lost", F.lit(True))
+    reason = F.when(F.col("_lost"), F.lit("unknown_parent")).otherwise(F.lit("loop"))
+    columns = ["edge_id", "parent_code", "code", "rate", "reason"]
+    return repeated.select(*columns).union(unreached.join(lost, "edge_id", "left").withColumn("reason", reason).select(*columns))
 
 
 def with_sibling_pos(nodes: DataFrame) -> DataFrame:
@@ -208,8 +222,7 @@ def increment_amounts(nodes: DataFrame, prefix: Sequence[str], amount: float) ->
     keyed = nodes.withColumn("_anchor", F.when(F.size("path") >= depth, F.slice("path", 1, depth)))
     joined = keyed.join(target, "_anchor", "left")
     below = F.slice("rates", depth, F.size("path") - depth)
-    resplit = F.aggregate(below, F.col("_new"), lambda acc, r: _split(acc, r))
-    new_amount = F.when(F.col("_new").isNotNull(), resplit).otherwise(F.col("amount"))
+    new_amount = F.when(F.col("_new").isNotNull(), split_amount(F.col("_new"), below)).otherwise(F.col("amount"))
     return joined.select("path", new_amount.cast(OUT_AMOUNT).alias("amount"))
 
 
@@ -235,3 +248,22 @@ def traversals(nodes: DataFrame) -> DataFrame:
     post = numbering.row_number_within(pre, ["top_code"], [F.col("_post")], "post_pos")
     lvl = numbering.row_number_within(post, ["top_code"], [F.col("level"), F.col("seq")], "level_pos")
     return lvl.select("path", "top_code", "pre_pos", "post_pos", "level_pos")
+
+
+def inorder_positions(nodes: DataFrame) -> DataFrame:
+    """In-order position of every node within its top node's tree, as ``path, top_code, in_pos``.
+
+    A node comes after the subtree of its first child and before those of its
+    other children, so a binary tree reads left, node, right.  Starting from
+    pre-order, a node moves ahead of each ancestor that it sits below through
+    a first child, and behind the subtree of its own first child.
+    """
+    parent = F.slice("path", 1, F.size("path") - 1)
+    numbered = numbering.row_number_within(nodes.select("path", F.element_at("path", 2).alias("top_code"), "seq"), ["top_code"], [F.col("seq")], "pre_pos")
+    firsts = (nodes.where("level > 1").groupBy(parent.alias("parent")).agg(F.min_by("path", "edge_id").alias("prefix"))
+              .checkpoint(eager=True))
+    steps = _prefixes(nodes).join(firsts.select("prefix"), "prefix")
+    ahead = steps.groupBy("path").agg(F.count(F.lit(1)).alias("ahead"))
+    behind = steps.groupBy("prefix").agg(F.count(F.lit(1)).alias("behind")).join(firsts, "prefix").select(F.col("parent").alias("path"), "behind")
+    return numbered.join(ahead, "path", "left").join(behind, "path", "left").select(
+        "path", "top_code", (F.col("pre_pos") - F.coalesce("ahead", F.lit(0)) + F.coalesce("behind", F.lit(0))).alias("in_pos"))

@@ -10,6 +10,7 @@ partition reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +26,10 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str = "positi
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     ordered = ordered.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
     counts = sorted((r["_part"], r["n"]) for r in ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = {}, 0
-    for part, n in counts:
-        offsets[part] = running
-        running += n
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]) if offsets else None
+    starts = accumulate((n for _, n in counts), initial=1)
+    offsets = df.sparkSession.createDataFrame([(part, start) for (part, _), start in zip(counts, starts)], "_part bigint, _first bigint")
     local = F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)
-    base = F.element_at(offset_map, F.col("_part")) if offset_map is not None else F.lit(0)
-    return ordered.withColumn(out, (base + local + 1).cast("bigint")).drop("_mid", "_part")
+    return ordered.join(F.broadcast(offsets), "_part").withColumn(out, F.col("_first") + local).drop("_mid", "_part", "_first")
 
 
 def row_number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:

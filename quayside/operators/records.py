@@ -10,7 +10,7 @@ transaction outside every period is still labelled rather than lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators import quality
@@ -84,11 +84,27 @@ def classify(txns: DataFrame, periods: DataFrame, account: str = "account_no", d
     return joined.select(*[clean[c] for c in clean.columns], label.alias("trans_type"))
 
 
+#: Days in a stretch of time on which transactions and owners meet before their dates are compared.
+STRETCH_DAYS = 32
+
+
 def valid_owners_on(txns: DataFrame, owners: DataFrame) -> DataFrame:
-    """Pairs of a transaction and an owner of its account valid on its value date (both ends included)."""
-    o = owners.filter(F.col("parent_code").isNotNull() & F.col("from_date").isNotNull()
-                      & F.col("to_date").isNotNull())
+    """Pairs of a transaction and an owner of its account valid on its value date (both ends included).
+
+    An owner is listed once for each stretch of ``STRETCH_DAYS`` days that
+    its period touches, within the days that transactions fall on.  So a
+    transaction only meets owners valid at about its time, and the rows of a
+    busy account spread over its stretches.
+    """
     t = txns.filter(F.col("value_date").isNotNull())
-    cond = ((t["account_no"] == o["parent_code"]) & (o["from_date"] <= t["value_date"])
-            & (t["value_date"] <= o["to_date"]))
+    first, last = t.agg(F.min("value_date"), F.max("value_date")).first()
+
+    def stretch(day: Column) -> Column:
+        return F.floor(F.unix_date(day) / STRETCH_DAYS)
+
+    touched = F.sequence(stretch(F.greatest("from_date", F.lit(first))), stretch(F.least("to_date", F.lit(last))))
+    o = (owners.filter(F.col("parent_code").isNotNull() & (F.col("from_date") <= F.least("to_date", F.lit(last))) & (F.col("to_date") >= F.lit(first)))
+         .withColumn("_stretch", F.explode(touched)))
+    cond = ((t["account_no"] == o["parent_code"]) & (stretch(t["value_date"]) == o["_stretch"])
+            & (o["from_date"] <= t["value_date"]) & (t["value_date"] <= o["to_date"]))
     return t.join(o, cond).select("txn_ref", "account_no", "value_date", "owner_id", "code", "ubo_type")

@@ -11,7 +11,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import cleanse, profile, records
+from quayside.operators import cleanse, income, profile, records
+from quayside.plans import tree_jobs
 from quayside.session import scratch_path
 from quayside.sources import outputs, workbooks
 from quayside.sources.tables import read_table
@@ -42,6 +43,12 @@ def valid_owner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.valid_owners_on(_txns(spark, data_dir), _owners(spark, data_dir))
 
 
+def owner_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income per beneficial owner, tax form, transaction type and currency: each valid transaction split down its account's tree."""
+    valid = records.validate_transactions(_txns(spark, data_dir), keep_all=True).where("valid")
+    return income.owner_shares(valid, tree_jobs.nodes(spark, data_dir), _owners(spark, data_dir))
+
+
 def owner_form_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner's tax form classed W-8 or W-9 by prefix."""
     return _owners(spark, data_dir).select("owner_id", "ubo_type", records.form_class().alias("form_class"))
@@ -166,3 +173,31 @@ SELECT upper(ubo_type), true, count(*) FROM owners GROUP BY upper(ubo_type)
 
 # The ERROR rows of the classification, in the same SQL terms.
 CLASSIFICATION_ERRORS_SQL = "SELECT * FROM (" + CLASSIFY_TRANSACTIONS_SQL + ") c WHERE trans_type = 'ERROR'"
+
+# DuckDB statement of owner income that splits every single transaction level by level.
+OWNER_INCOME_SQL = """
+WITH RECURSIVE e AS (
+  SELECT min(edge_id) AS edge_id, parent_code, code, arg_min(rate, edge_id) AS rate
+  FROM (SELECT edge_id, CASE WHEN parent_code IS NULL OR parent_code = '' OR parent_code = code THEN 'root' ELSE parent_code END AS parent_code,
+               code, coalesce(rate, 100.0) AS rate FROM account_edges)
+  GROUP BY parent_code, code
+), s AS (
+  SELECT ['root', e.code] AS path, e.code, t.value_date, t.txn_type, t.currency,
+         CAST(round_even(CAST(t.amount AS DECIMAL(24,9)), 3) AS DECIMAL(24,3)) AS share, row_number() OVER () AS txn
+  FROM transactions t JOIN e ON e.parent_code = 'root' AND e.code = t.account_no
+  WHERE t.amount >= 0 AND t.value_date IS NOT NULL AND t.txn_type IN ('INT', 'DIV')
+  UNION ALL
+  SELECT list_append(s.path, e.code), e.code, s.value_date, s.txn_type, s.currency,
+         CAST(round_even(CAST(s.share AS DECIMAL(16,3)) * (CAST(CAST(e.rate AS VARCHAR) AS DECIMAL(19,16)) * CAST(0.01 AS DECIMAL(3,2))), 3) AS DECIMAL(24,3)), s.txn
+  FROM s JOIN e ON e.parent_code = s.code AND NOT list_contains(s.path, e.code)
+), leaves AS (
+  SELECT *, row_number() OVER () AS leaf FROM s
+  WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.parent_code = s.code AND NOT list_contains(s.path, e.code))
+), owned AS (
+  SELECT leaf, arg_min(o.code, o.owner_id) AS owner_code, arg_min(struct_pack(t := o.ubo_type), o.owner_id).t AS ubo_type
+  FROM leaves l JOIN owners o ON o.code = l.code AND o.from_date <= l.value_date AND l.value_date <= o.to_date
+  GROUP BY leaf
+)
+SELECT owner_code, ubo_type, txn_type, currency, CAST(sum(share) AS DECIMAL(38,3)) AS amount
+FROM leaves LEFT JOIN owned USING (leaf) GROUP BY ALL
+"""

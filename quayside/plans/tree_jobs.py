@@ -1,8 +1,7 @@
 """Hierarchy and graph jobs over ``account_edges`` (and ``transactions`` for amounts).
 
 Each job is a function of ``(spark, data_dir)`` returning a DataFrame.  The
-node table is built once per job by a level-by-level expansion; every other
-result is derived from it with row-local expressions or one aggregate.
+node table is built once per job by path doubling; every other result is derived from it with row-local expressions or one aggregate.
 """
 
 from __future__ import annotations
@@ -134,6 +133,11 @@ def tree_traversals(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.traversals(nodes(spark, data_dir))
 
 
+def tree_inorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-order position of every node within its tree."""
+    return hierarchy.inorder_positions(nodes(spark, data_dir))
+
+
 def tree_reset(spark: SparkSession, data_dir: str, path: list[str] | None = None) -> DataFrame:
     """Amounts with one node's whole subtree zeroed."""
     return hierarchy.reset_amounts(nodes(spark, data_dir, with_amounts=True), path or DEFAULT_PATH)
@@ -185,7 +189,7 @@ WITH RECURSIVE cleaned AS (
   FROM e LEFT JOIN tops t ON t.code = e.code WHERE e.parent_code = 'root'
   UNION ALL
   SELECT list_append(n.path, e.code), n.level + 1, e.code, e.rate, n.overall_rate * e.rate / 100.0,
-         CAST(round_even(n.amount * CAST(CAST(e.rate AS DECIMAL(20,8)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(16,10)), 3)
+         CAST(round_even(CAST(n.amount AS DECIMAL(16,3)) * (CAST(CAST(e.rate AS VARCHAR) AS DECIMAL(19,16)) * CAST(0.01 AS DECIMAL(3,2))), 3)
               AS DECIMAL(24,3))
   FROM n JOIN e ON e.parent_code = n.code AND NOT list_contains(n.path, e.code)
 )

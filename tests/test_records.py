@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from quayside.operators import hierarchy, income, records
 from quayside.plans import records_jobs as rj
 from tests.oracle import assert_same_rows
 
@@ -7,6 +9,7 @@ from tests.oracle import assert_same_rows
 @pytest.mark.parametrize("query, sql", [
     (rj.classify_transactions, rj.CLASSIFY_TRANSACTIONS_SQL),
     (rj.valid_owner_join, rj.VALID_OWNER_JOIN_SQL),
+    (rj.owner_income, rj.OWNER_INCOME_SQL),
     (rj.validate_transactions, rj.VALIDATE_TRANSACTIONS_SQL),
     (rj.validate_owners, rj.VALIDATE_OWNERS_SQL),
     (rj.owner_form_class, rj.OWNER_FORM_CLASS_SQL),
@@ -20,6 +23,8 @@ def test_record_queries_match_sql(spark, sf001, query, sql):
 
 @pytest.mark.parametrize("query, sql", [
     (rj.classify_transactions, rj.CLASSIFY_TRANSACTIONS_SQL),
+    (rj.valid_owner_join, rj.VALID_OWNER_JOIN_SQL),
+    (rj.owner_income, rj.OWNER_INCOME_SQL),
     (rj.account_value_sets, rj.ACCOUNT_VALUE_SETS_SQL),
     (rj.account_group_status, rj.ACCOUNT_GROUP_STATUS_SQL),
 ])
@@ -42,6 +47,31 @@ def test_classification_labels(spark):
         [(1, "UBO_ALLOC", "A", "2025-01-01", "2025-04-01"), (2, "UBO_WITHOLD", "A", "2025-01-01", "2025-02-01")],
         "period_id int, sheet string, icy_no string, f string, t string"
     ).selectExpr("period_id", "sheet", "icy_no", "to_date(f) from_dt", "to_date(t) to_dt")
-    from quayside.operators import records
     got = {r.txn_ref: r.trans_type for r in records.classify(txns, periods).collect()}
     assert got == {"t1": "CH4", "t2": "ERROR", "t3": "CH3"}
+
+
+def test_income_is_rounded_per_transaction(spark):
+    """Three equal transactions of 0.01 round to a share of 0.003 each, where their total would give 0.010."""
+    # Made-up owners: "ann" changes her tax form in March, and "bob" is only known from then on.
+    edges = spark.createDataFrame([(1, None, "A", 100.0), (2, "A", "ann", 100 / 3), (3, "A", "B", 200 / 3), (4, "B", "bob", 50.0), (5, "B", "cy", 50.0),
+                                   (6, None, "bob", 100.0)], "edge_id bigint, parent_code string, code string, rate double")
+    days = "owner_id bigint, parent_code string, code string, ubo_type string, from_date string, to_date string"
+    owners = spark.createDataFrame([
+        (1, "A", "ann", "W-9", "2025-01-01", "2025-02-28"), (2, "A", "ann", "W-8BEN", "2025-03-01", "2025-12-31"), (3, "A", "ann", "late", "2025-03-01", "2025-12-31"),
+        (4, "A", "bob", None, "2025-03-01", "2025-12-31"), (5, "A", "cy", "W-9", None, "2025-12-31")], days)
+    owners = owners.withColumns({c: F.col(c).cast("date") for c in ("from_date", "to_date")})
+    txns = spark.createDataFrame([("A", "2025-02-28", 0.01, "INT", "EUR")] * 3 + [
+        ("A", "2025-03-01", 90.0, "INT", "EUR"), ("A", "2026-01-01", 3.0, "DIV", None), ("bob", "2025-05-05", 7.0005, "INT", "EUR"), ("X", "2025-05-05", 9.0, "INT", "EUR")],
+        "account_no string, value_date string, amount double, txn_type string, currency string").withColumn("value_date", F.col("value_date").cast("date"))
+    got = income.owner_shares(txns, hierarchy.build_nodes(hierarchy.clean_edges(edges)), owners)
+    assert {tuple(map(str, r)) for r in got.collect()} == {
+        ("ann", "W-9", "INT", "EUR", "0.009"), ("ann", "W-8BEN", "INT", "EUR", "30.000"), ("bob", "None", "INT", "EUR", "37.000"),
+        ("None", "None", "INT", "EUR", "30.024"), ("None", "None", "DIV", "None", "3.000")}
+
+
+def test_owners_meet_transactions_of_their_time(spark, sf0001):
+    pairs = rj.valid_owner_join(spark, sf0001)
+    assert "_stretch" in pairs._jdf.queryExecution().optimizedPlan().toString()
+    nobody = records.valid_owners_on(rj._txns(spark, sf0001).where("false"), rj._owners(spark, sf0001))
+    assert nobody.count() == 0

@@ -1,5 +1,8 @@
+from decimal import ROUND_HALF_EVEN, Decimal
+
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from quayside.operators import graph, hierarchy
 from quayside.plans import tree_jobs as tj
@@ -10,6 +13,7 @@ EDGES = [
     (1, None, "north", None), (2, "", "south", 100.0), (3, "west", "west", 100.0), (4, "north", "ferry", 40.0),
     (5, "north", "cargo", 60.0), (6, "ferry", "ann", 50.0), (7, "ferry", "bob", 50.0), (8, "cargo", "cy", 100.0),
     (9, "cargo", "cy", 7.0), (10, "nowhere", "dan", 9.0), (11, "ann", "ferry", 100.0),
+    (12, "egg", "hen", 100.0), (13, "hen", "egg", 100.0), (14, "egg", "shell", 1.0), (15, "dan", "eve", 5.0),
 ]
 
 
@@ -31,7 +35,41 @@ def test_build_and_allocate(small):
     overall = {r.code: r.overall_rate for r in nodes.collect()}
     assert (overall["ann"], overall["cy"]) == (pytest.approx(20.0), pytest.approx(60.0))
     rejected = {r.edge_id: r.reason for r in hierarchy.rejected_edges(cleaned, nodes).collect()}
-    assert rejected == {9: "repeated_sibling", 10: "unknown_parent", 11: "loop"}
+    assert rejected == {9: "repeated_sibling", 10: "unknown_parent", 15: "unknown_parent", 11: "loop", 12: "loop", 13: "loop", 14: "loop"}
+
+
+def grown(spark, edges, amounts=None):
+    """Nodes of edges ``parent, code, rate`` in order of their ids."""
+    rows = [(i, *e) for i, e in enumerate(edges)]
+    cleaned = hierarchy.clean_edges(spark.createDataFrame(rows, "edge_id bigint, parent_code string, code string, rate double"))
+    return hierarchy.build_nodes(cleaned, amounts and spark.createDataFrame(amounts, "code string, amount double"))
+
+
+def test_rates_keep_all_their_digits(spark):
+    rates = {"a": 33.3333333333, "b": 100 / 3, "c": 0.0005, "tie": 5e-11, "odd tie": 1.5e-10}
+    nodes = grown(spark, [(None, "top", None), *(("top", c, r) for c, r in rates.items())], [("top", 1e9)])
+    got = {r.code: r.amount for r in nodes.collect()}
+    exact = {c: (Decimal(10 ** 9) * Decimal(repr(r)) / 100).quantize(Decimal("0.001"), ROUND_HALF_EVEN) for c, r in rates.items()}
+    assert got == {"top": Decimal("1000000000.000"), **exact} and str(got["a"]) == "333333333.333"
+
+
+def test_deep_chains_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    check = DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, eager=True: rounds.append(1) or check(df, eager))
+    nodes = grown(spark, [(f"n{i}" if i else None, f"n{i + 1}", 100.0) for i in range(300)], [("n1", 8.0)])
+    rows = nodes.select("level", F.size("path").alias("size"), "amount").collect()
+    assert sorted(r.level for r in rows) == list(range(1, 301)) and all(r["size"] == r.level + 1 and r.amount == 8 for r in rows)
+    assert len(rounds) <= 13
+
+
+def test_in_order_reads_left_node_right(spark):
+    # Two made-up trees: a binary one, and one with a node of three children and a chain.
+    edges = [(None, "d", 100.0), ("d", "b", 1.0), ("d", "f", 1.0), ("b", "a", 1.0), ("b", "c", 1.0), ("f", "e", 1.0), ("f", "g", 1.0),
+             (None, "r", 1.0), ("r", "x", 1.0), ("r", "y", 1.0), ("r", "z", 1.0), ("y", "u", 1.0), ("u", "v", 1.0)]
+    rows = hierarchy.inorder_positions(grown(spark, edges)).orderBy("top_code", "in_pos").collect()
+    assert "".join(r.path[-1] for r in rows) == "abcdefg" + "xrvuyz"
+    assert [r.in_pos for r in rows] == [*range(1, 8), *range(1, 7)]
 
 
 def test_changes_stay_below_their_node(small):

@@ -57,8 +57,15 @@ def fill_nulls_by_type(df: DataFrame) -> DataFrame:
 
 
 def fill_nulls_by_column(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Replace NULL from a per-column map of literal defaults."""
-    return df.na.fill(dict(values))
+    """Replace NULL, and NaN in floating columns, by a default per column; columns without one stay as they are."""
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if field.name in values:
+            default = F.lit(values[field.name]).cast(field.dataType)
+            c = F.coalesce(F.nanvl(c, default) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else c, default)
+        cols.append(c.alias(field.name))
+    return df.select(*cols)
 
 
 def fill_blanks(df: DataFrame, replacement: str = DEFAULT_TEXT, leading: bool = False) -> DataFrame:

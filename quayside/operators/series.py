@@ -9,8 +9,12 @@ many tasks.  Order columns must make the order within a group unique.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,50 +133,88 @@ def majority_value(df: DataFrame, group: Sequence[str] | str, value: str,
     return counted.select(*g, "orders", pick.alias(out))
 
 
+#: Rows of a series that one task compares with each other when it counts inversions.
+STRETCH_ROWS = 1 << 17
+
+
 def order_inversions(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
                      value: str, cap: int = 1_000_000_000, jump: int = 2,
                      block_width: int | None = None) -> DataFrame:
     """Pairs out of order and rows that jumped ahead, per group.
 
     ``inversions`` counts pairs ``i < j`` (by order) with ``value_i > value_j``;
-    above ``cap`` it reports -1.  Instead of a quadratic self-join, each
-    value's dense rank is split into bits: for every bit position and every
-    prefix of higher bits, a row whose bit is 0 pairs with the earlier rows
-    of the same prefix whose bit is 1.  That is ``n log n`` rows, scanned block-wise.
+    above ``cap`` it reports -1.  NULL values make no pairs.
 
     ``far_ahead`` counts rows whose place in ``(value, order)`` order is more
     than ``jump`` places later than their actual place.
+
+    Each row gets its place in the series and its place by value.  Both are
+    cut into stretches of ``STRETCH_ROWS``.  Pairs that share a stretch by
+    value or by place are counted inside it by merging; all others follow
+    from the number of rows in each combination of stretches.
     """
     g, o = _cols(group), _cols(order)
     in_order = ordered.blocks(df.select(*g, *o, F.col(value).alias("_v")), g, o, block_width)
-    base = in_order.drop(ordered.BLOCK)
-    values = base.select(*g, "_v").filter(F.col("_v").isNotNull()).distinct()
-    ranks = ordered.row_numbers(ordered.ordered_blocks(values, g, ["_v"]), g, ["_v"], "_r1", contiguous=True).select(
-        *g, "_v", (F.col("_r1") - 1).alias("_r"))
-    # Rows keep the block of their place in the series: within any (group, bit, prefix) the blocks
-    # still increase with the order, so the bit table below is scanned without a new partitioning.
-    ranked = in_order.join(ranks, on=[*g, "_v"], how="left")
-    bits = ranked.groupBy(*g).agg(F.max("_r").alias("_maxr")).withColumn(
-        "_nbits", F.greatest(F.lit(1), F.length(F.bin(F.col("_maxr")))))
-    exploded = (ranked.filter(F.col("_r").isNotNull()).join(bits, on=g)
-                .withColumn("_b", F.explode(F.sequence(F.lit(0), F.col("_nbits") - 1)))
-                .select(ordered.BLOCK, *g, *o, "_b", F.expr("shiftright(_r, _b) & 1").alias("_bit"),
-                        F.expr("shiftright(_r, _b + 1)").alias("_prefix")))
-    key = [*g, "_b", "_prefix"]
-    ones = ordered.running(exploded, key, o, {"_ones": ("sum", F.col("_bit"))}, include_current=False)
-    pairs = ones.groupBy(*g).agg(
-        F.sum(F.when(F.col("_bit") == 0, F.coalesce(F.col("_ones"), F.lit(0))).otherwise(0)).alias("_inv"))
-    actual = ordered.row_numbers(in_order, g, o, "_act", contiguous=True).select(*g, *o, "_act")
-    by_value = base.withColumn("_vnull", F.col("_v").isNull())
-    sorted_o = ["_vnull", "_v", *o]
-    in_value_order = ordered.row_numbers(ordered.ordered_blocks(by_value, g, sorted_o), g, sorted_o, "_srt",
-                                         contiguous=True)
-    places = in_value_order.join(actual, on=[*g, *o]).select(*g, (F.col("_srt") - F.col("_act")).alias("_ahead"))
-    lines = places.groupBy(*g).agg(F.count(F.lit(1)).alias("lines"),
-                                   F.count_if(F.col("_ahead") > jump).alias("far_ahead"))
-    inv = F.coalesce(F.col("_inv"), F.lit(0)).cast("bigint")
-    return lines.join(pairs, on=g, how="left").select(
-        *g, "lines", F.when(inv > cap, F.lit(-1).cast("bigint")).otherwise(inv).alias("inversions"), "far_ahead")
+    actual = ordered.row_numbers(in_order, g, o, "_act", contiguous=True).drop(ordered.BLOCK).withColumn("_vnull", F.col("_v").isNull())
+    by_value = ["_vnull", "_v", *o]
+    places = (ordered.row_numbers(ordered.ordered_blocks(actual, g, by_value), g, by_value, "_srt", contiguous=True)
+              .select(*g, "_vnull", "_act", "_srt").checkpoint(eager=True))
+    lines = places.groupBy(*g).agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("_srt") - F.col("_act") > jump).alias("far_ahead"))
+    known = places.where("not _vnull").select(*g, "_act", "_srt", *[F.floor((F.col(c) - 1) / STRETCH_ROWS).alias(f"{c}_part") for c in ("_act", "_srt")])
+    keys = [f"{name} {kind}" for name, kind in df.select(*g).dtypes]
+
+    def inside(part: str, line: str, key: str) -> DataFrame:
+        return known.select(*g, part, line, F.col(key).alias("_key")).groupBy(*g, part).applyInArrow(
+            _inversions_inside(g, line), ", ".join([*keys, "_inv bigint"]))
+
+    pairs = (inside("_srt_part", "_srt", "_act").unionByName(inside("_act_part", "_act", "_srt_part"))
+             .unionByName(_inversions_between(known, g)).groupBy(*g).agg(F.sum(F.col("_inv").cast("decimal(38,0)")).alias("_inv")))
+    inv = F.coalesce(F.col("_inv"), F.lit(0))
+    same = [lines[c].eqNullSafe(pairs[c]) for c in g]
+    return lines.join(pairs, reduce(and_, same), "left").select(
+        *[lines[c] for c in g], "lines", F.when(inv > cap, F.lit(-1)).otherwise(inv).cast("bigint").alias("inversions"), "far_ahead")
+
+
+def _inversions_inside(group: list[str], line: str) -> Callable:
+    """Counts the inversions of ``_key`` in the order of ``line``; equal keys are none."""
+
+    def count(rows: pa.Table) -> pa.Table:
+        keys = rows["_key"].to_numpy()[np.argsort(rows[line].to_numpy())]
+        return rows.select(group).slice(0, 1).append_column("_inv", pa.array([count_inversions(keys)], pa.int64()))
+
+    return count
+
+
+def count_inversions(values: np.ndarray) -> int:
+    """Pairs of a later value that is smaller, by merging sorted runs of doubling length."""
+    _, ranks = np.unique(values, return_inverse=True)
+    runs = np.full(1 << max(len(values) - 1, 1).bit_length(), len(values))
+    runs[:len(values)] = ranks
+    total, width = 0, 1
+    while width < len(runs):
+        halves = runs.reshape(-1, 2, width)
+        # A number per pair of runs keeps all left halves in one ascending sequence.
+        apart = np.arange(len(halves))[:, None] * (len(values) + 1)
+        left, right = (halves[:, 0] + apart).ravel(), (halves[:, 1] + apart).ravel()
+        upto = np.repeat(np.arange(1, len(halves) + 1) * width, width)
+        total += int((upto - np.searchsorted(left, right, "right")).sum())
+        width *= 2
+        runs = np.sort(runs.reshape(-1, width), axis=1, kind="stable").ravel()
+    return total
+
+
+def _inversions_between(known: DataFrame, g: list[str]) -> DataFrame:
+    """Inversions between rows that share no stretch, from the table of rows per pair of stretches."""
+    cells = known.groupBy(*g, "_act_part", "_srt_part").agg(F.count(F.lit(1)).alias("_n"))
+    width = cells.groupBy(*g, "_act_part").agg(F.collect_list(F.struct("_srt_part", "_n")).alias("_cells"))
+    last = known.groupBy(*g).agg(F.max("_srt_part").alias("_last")).withColumnsRenamed({c: f"_{c}_" for c in g})
+    grid = width.join(last, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}_")) for c in g])).select(
+        *g, "_act_part", F.posexplode(F.transform(F.sequence(F.lit(0).cast("bigint"), "_last"), lambda part: F.coalesce(
+            F.element_at(F.map_from_entries("_cells"), part), F.lit(0)))).alias("_srt_part", "_n"))
+    before = Window.partitionBy(*g, "_srt_part").orderBy("_act_part").rowsBetween(Window.unboundedPreceding, -1)
+    above = Window.partitionBy(*g, "_act_part").orderBy(F.desc("_srt_part")).rowsBetween(Window.unboundedPreceding, -1)
+    return (grid.withColumn("_before", F.sum("_n").over(before)).withColumn("_above", F.sum("_before").over(above))
+            .groupBy(*g).agg(F.coalesce(F.sum(F.col("_n") * F.col("_above")), F.lit(0)).alias("_inv")))
 
 
 def dense_rank_against_board(board: DataFrame, probes: DataFrame, key: Sequence[str] | str,

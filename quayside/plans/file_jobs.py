@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import feed, tables
+from quayside.operators import cleanse, feed, tables
 from quayside.session import run_name, scratch_path
 from quayside.sources import fetch, outputs, stage, workbooks
-from quayside.sources.files import input_checksums
+from quayside.sources.files import input_checksums, read_csv
 from quayside.sources.tables import read_table
 
 # The CSV format staged position files arrive in: comma-separated, fields
@@ -78,6 +78,17 @@ def load_staged_positions(spark: SparkSession, stage_path: str, schema, table: s
     return spark.table(table)
 
 
+#: Columns of delivered transaction files, in their order, and what stands for a missing cell.
+TRANSACTION_COLUMNS = ("txn_ref string, account_no string, value_date date, description string, entry_date date, amount double, "
+                       "txn_type string, currency string")
+TRANSACTION_DEFAULTS = {"entry_date": "1900-01-01", "amount": 0, "currency": "-"}
+
+
+def load_transaction_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per record of the delivered CSV files below ``path``; missing cells take the default of their column, if it has one."""
+    return cleanse.fill_nulls_by_column(read_csv(spark, path, TRANSACTION_COLUMNS), TRANSACTION_DEFAULTS)
+
+
 def inspect_stage(spark: SparkSession, stage_path: str, fmt: stage.CsvFormat = POSITIONS_CSV) -> DataFrame:
     """Every staged file with its size and the first column of each of its rows, read by position."""
     return stage.columns_by_position(spark, stage_path, fmt, [1])

@@ -43,9 +43,20 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
         (F.col("before") + F.col("id") - F.col("first") + 1).alias("line_no"), "line")
 
 
+#: What the reader puts in place of an empty field without quotes, to tell it from quoted empty text.
+_MISSING = "\x00missing\x00"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
-    """CSV with a header row and doubled quotes; short rows give NULL for the missing fields."""
-    opts = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
+    """CSV files, each with a header row; the records of all files below ``path``.
+
+    Quoted text may hold commas, doubled quotes and line breaks, and stays
+    as it is.  An empty field without quotes is NULL, and so are the fields
+    that a short record lacks at its end; ``""`` is empty text.  As records
+    may span lines, each file is read by one task.
+    """
+    opts = {"header": "true", "escape": '"', "multiLine": "true", "mode": "PERMISSIVE", "nullValue": _MISSING, "emptyValue": "",
+            "recursiveFileLookup": "true"}
     opts.update({k: str(v) for k, v in options.items()})
     reader = spark.read.options(**opts)
     if schema is not None:

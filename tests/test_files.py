@@ -231,3 +231,19 @@ def test_captured_schemas_parse_their_messages(spark, sf0001):
         own = texts.where(F.get_json_object("t", "$.header.msgType_") == row["msg_type"])
         parsed = own.select(F.from_json("t", row["ddl"]).alias("m")).where("m.header.seqNo_ is not null")
         assert parsed.count() == row["lines"]
+
+
+def test_delivered_csv_keeps_text_and_tells_empty_from_missing(spark):
+    # Made-up records: quoted text with commas, quotes, line breaks and outer spaces, and records that end early.
+    head = "txn_ref,account_no,value_date,description,entry_date,amount,txn_type,currency\n"
+    folder = _tmp()
+    os.makedirs(os.path.join(folder, "more"))
+    _write(folder, "one.csv", head + '007,0012,2025-03-01,"said ""no"", then\r\nleft ",2025-03-02,1.5,INT,EUR\n'
+                                     '8,"",2025-03-01,"",,NaN,,""\n')
+    _write(folder, "more/two.csv", head + "9,1,2025-03-01\n" + '"a\n\nb"," x ",2025-03-01,d,,,DIV\n' + "9,1,2025-03-01\n")
+    day, none = datetime.date(2025, 3, 1), datetime.date(1900, 1, 1)
+    got = [tuple(r) for r in file_jobs.load_transaction_files(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted([
+        ("007", "0012", day, 'said "no", then\r\nleft ', datetime.date(2025, 3, 2), 1.5, "INT", "EUR"),
+        ("8", "", day, "", none, 0.0, None, ""), ("9", "1", day, None, none, 0.0, None, "-"), ("9", "1", day, None, none, 0.0, None, "-"),
+        ("a\n\nb", " x ", day, "d", none, 0.0, "DIV", "-")], key=repr)

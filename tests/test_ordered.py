@@ -1,6 +1,7 @@
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import ordered, series
@@ -127,7 +128,9 @@ def test_value_blocks_match_range_blocks(spark):
         map(tuple, series.widest_segment(df, "g", "o", "v", block_width=64).collect()))
 
 
-def test_order_inversions_brute_force_both_block_kinds(spark):
+@pytest.mark.parametrize("stretch", [series.STRETCH_ROWS, 16])
+def test_order_inversions_brute_force_both_block_kinds(spark, monkeypatch, stretch):
+    monkeypatch.setattr(series, "STRETCH_ROWS", stretch)
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, o long, v long")
     expected = {}

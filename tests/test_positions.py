@@ -51,11 +51,13 @@ def test_band_join_plans_no_nested_loop(spark, sf001):
 
 
 def test_cleanse_and_blanks(spark):
-    df = spark.createDataFrame([("a", 1), ("", 2), ("b", 3), (" ", 4), ("\t", 5), (None, None)], "s string, n bigint")
-    assert profile.blank_profile(df).filter("column_name = 's'").first().blank_count == 2
+    # Made-up delivery notes: some were left empty or hold only spaces.
+    notes = ["crate 7", None, "   ", "by sea", "", "\t\t", " late"]
+    df = spark.createDataFrame([(10 * i if i != 4 else None, note) for i, note in enumerate(notes)], "weight bigint, note string")
+    assert profile.blank_profile(df).filter("column_name = 'note'").first().blank_count == 2
     out = cleanse.cleanse(df).collect()
-    assert [r.s for r in out] == ["a", "-", "b", "-", "-", "-"]
-    assert out[-1].n == 0
+    assert [r.note for r in out] == ["crate 7", "-", "-", "by sea", "-", "-", " late"]
+    assert [r.weight for r in out] == [0, 10, 20, 30, 0, 50, 60]
     lead = cleanse.fill_blanks(spark.createDataFrame([(" a",)], "s string"), leading=True).first().s
     assert lead == "-a"
 

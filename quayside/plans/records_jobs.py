@@ -28,14 +28,25 @@ def _owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "owners")
 
 
-def classify_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction labelled CH4, CH3 or ERROR by its account's allocation and withholding periods."""
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.classify(_txns(spark, data_dir), read_table(spark, data_dir, "ubo_periods"))
 
 
+def classify_transactions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each transaction labelled CH4, CH3 or ERROR by its account's allocation and withholding periods.
+
+    Below ``out`` (by default a new folder on the shared storage) it leaves
+    all rows in ``labelled`` and the ERROR rows apart in ``errors``.
+    """
+    out = out or scratch_path(spark, "classification")
+    result = outputs.saved(_labelled(spark, data_dir), f"{out}/labelled")
+    outputs.export(result.where("trans_type = 'ERROR'"), f"{out}/errors")
+    return result
+
+
 def classification_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ERROR rows of the classification, reported separately."""
-    return classify_transactions(spark, data_dir).filter(F.col("trans_type") == "ERROR")
+    """The transactions labelled ERROR."""
+    return _labelled(spark, data_dir).filter(F.col("trans_type") == "ERROR")
 
 
 def valid_owner_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -146,8 +147,8 @@ def _cell_text(c: ET.Element, strings: list[str], date_styles: set[int]) -> str
     if int(c.get("s", "0")) in date_styles:
         moment = EXCEL_EPOCH + datetime.timedelta(days=float(raw))
         return moment.date().isoformat() if moment.time() == datetime.time(0) else moment.isoformat()
-    number = float(raw)
-    return str(int(number)) if number.is_integer() and "e" not in raw.lower() and "." not in raw else raw
+    number = Decimal(raw)
+    return str(int(number)) if number == number.to_integral_value() else raw
 
 
 def workbook_cells(name: str, content: bytes, sheets: set[str] | None = None) -> Iterator[tuple]:

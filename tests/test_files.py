@@ -247,3 +247,20 @@ def test_delivered_csv_keeps_text_and_tells_empty_from_missing(spark):
         ("007", "0012", day, 'said "no", then\r\nleft ', datetime.date(2025, 3, 2), 1.5, "INT", "EUR"),
         ("8", "", day, "", none, 0.0, None, ""), ("9", "1", day, None, none, 0.0, None, "-"), ("9", "1", day, None, none, 0.0, None, "-"),
         ("a\n\nb", " x ", day, "d", none, 0.0, "DIV", "-")], key=repr)
+
+
+def test_whole_numbers_in_cells_give_their_digits():
+    """A key kept as a number reads as digits, however the workbook writes that number."""
+    numbers = ["119", "119.0", "1.19E2", "12345678901234567890", "0.5", "-3.0"]
+    book = _inline_xlsx({"KEYS": [["n"], *[[float(n) if n == "119.0" else _Raw(n)] for n in numbers]]})
+    assert [v["n"] for _, _, v in workbooks.workbook_cells("a", book)] == ["119", "119", "119", "12345678901234567890", "0.5", "-3"]
+
+
+class _Raw:
+    """A number written just so."""
+
+    def __init__(self, text):
+        self.text = text
+
+    def __str__(self):
+        return self.text

@@ -75,3 +75,10 @@ def test_owners_meet_transactions_of_their_time(spark, sf0001):
     assert "_stretch" in pairs._jdf.queryExecution().optimizedPlan().toString()
     nobody = records.valid_owners_on(rj._txns(spark, sf0001).where("false"), rj._owners(spark, sf0001))
     assert nobody.count() == 0
+
+
+def test_classification_reports_errors_apart(spark, sf001, tmp_path):
+    labelled = rj.classify_transactions(spark, sf001, str(tmp_path / "out"))
+    errors = spark.read.parquet(str(tmp_path / "out" / "errors"))
+    assert errors.count() == labelled.where("trans_type = 'ERROR'").count() > 0
+    assert {r.trans_type for r in errors.select("trans_type").distinct().collect()} == {"ERROR"}

@@ -1,10 +1,11 @@
 import glob
+import html
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from quayside.functions import arrays
+from quayside.functions import arrays, text
 from quayside.functions import json as jsonf
 from quayside.operators import feed
 from quayside.sources import outputs
@@ -48,3 +49,9 @@ def test_tsv_report_and_export(spark, sf0001):
     back = spark.read.json(f"{out}/export")
     assert back.count() == report.count()
     assert os.path.isdir(f"{out}/export")
+
+
+def test_references_are_decoded_once(spark):
+    texts = ["a &lt;b&gt;", "&amp;lt;", "&amp;amp; &quot;x&quot; &#39;", "R&D", "R&D &lt;", "&pound;5 &#8364;6 &#x41;", "&nbsp;&ltx", "&copy", "", None, "plain"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, t string").select("n", text.decoded_references(F.col("t")).alias("d"))
+    assert [r.d for r in rows.orderBy("n").collect()] == [t and html.unescape(t) for t in texts]

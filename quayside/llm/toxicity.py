@@ -1,9 +1,11 @@
 """Toxicity scores from the nearest labelled documents.
 
-Labelled documents become TF-IDF vectors in an inverted index whose blocks
-know their largest weight per word.  Each document looks up its nearest
-examples by exact cosine; blocks that can't hold one are skipped.  The votes
-of the neighbours, weighted by cosine, are calibrated to a probability.
+Labelled documents become TF-IDF vectors over all their words, in an inverted
+index whose blocks know their largest weight per word.  Each document looks up
+its nearest examples by exact cosine; blocks that can't hold one are skipped.
+The votes of the neighbours, weighted by distance, are calibrated to a
+probability.  A word that goes along with a label weighs more, so that a few
+insults outweigh the subject of a long text; no word is left out.
 """
 
 from __future__ import annotations
@@ -22,22 +24,31 @@ from quayside.llm.contamination import normal_words
 from quayside.llm.texts import handed_on, result_schema, with_document
 from quayside.sources.tables import read_table
 
-EXAMPLES = 20_000
+EXAMPLES = 5_000
 NEIGHBOURS = 25
-MOST_TERMS = 5_000
 EVIDENCE = 3
 
-_BLOCK = 64
+#: Likelihood ratio between a word and the label up to which chance explains it (one unrelated word in 2,000 exceeds it).
+CHANCE = 12.0
+
+_BLOCK = 256
 
 
 class Index(NamedTuple):
-    """Examples in blocks of 64, with postings by term and the largest weight of each term in each block."""
+    """Examples in blocks of ``width``, with the postings of each block by term.
+
+    ``largest`` holds the largest weight of each term in each block, and
+    ``first`` and ``size`` its postings there: ``example`` and ``weight``.
+    """
 
-    idf: dict[bytes, tuple[int, float]]
-    start: np.ndarray
+    width: int
+    terms: dict[bytes, int]
+    scale: np.ndarray
+    largest: np.ndarray
+    first: np.ndarray
+    size: np.ndarray
     example: np.ndarray
     weight: np.ndarray
-    largest: np.ndarray
     label: np.ndarray
     doc_id: np.ndarray
 
@@ -55,32 +66,25 @@ class Model(NamedTuple):
 def fit_toxicity(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Model:
     """Learn from at most ``examples`` labelled documents (``labels``: ``doc_id, label``), chosen by the hash of the id.
 
-    The vocabulary holds the words whose link with the label is too strong
-    to arise by chance among so many words, by a likelihood-ratio test.  Rows
-    with a NULL id or label are left out, and an id labelled twice takes the
-    larger label.  Without any labelled row every score is 0.
+    How rare a word is counts over all ``documents``.  Rows with a NULL id or
+    label are left out, and an id labelled twice takes the larger label.
+    Without any labelled row every score is 0.
     """
     chosen = (labels.where("doc_id is not null and label is not null").groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
               .agg(F.max("label").cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
-    sample = stored(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                    .join(F.broadcast(chosen), "doc_id"), "labelled")
-    total, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
-    words = (sample.mapInArrow(_distinct_words, "word binary, label int")
-             .groupBy("word").agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum("label").cast("double").alias("t")))
-    clean = total - toxic
-
-    def part(seen, expected):
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-
-    n, t = F.col("n"), F.col("t")
-    ratio = 2 * (part(t, n * toxic / max(total, 1)) + part(n - t, n * clean / max(total, 1))
-                 + part(toxic - t, (total - n) * toxic / max(total, 1)) + part(clean - n + t, (total - n) * clean / max(total, 1)))
-    scored = stored(words.select("word", "n", ratio.alias("ratio")), "label-words")
-    bar = 2 * float(np.log(20 * max(scored.count(), 1)))
-    terms = scored.where(F.col("ratio") > bar).orderBy(F.desc("ratio"), "word").limit(MOST_TERMS).collect()
-    idf = {bytes(r["word"]): (k, float(np.log(1 + total / r["n"]))) for k, r in enumerate(terms)}
-    rows = sample.mapInArrow(_vectors(idf), "doc_id bigint, label int, terms array<int>, weights array<float>").collect()
-    return _calibrated(_index(idf, sorted(rows, key=lambda r: (r["terms"], r["weights"], r["doc_id"]))), toxic / max(total, 1))
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    sample = stored(texts.join(F.broadcast(chosen), "doc_id"), "labelled")
+    bags = sample.mapInArrow(_bags, "doc_id bigint, label int, words array<binary>, counts array<int>").toArrow().combine_chunks()
+    label = bags["label"].to_numpy().astype(np.int64)
+    rate = float(label.mean()) if len(label) else 0.0
+    sizes = bags["words"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
+    words = pa.concat_arrays([c.flatten() for c in bags["words"].chunks] or [pa.array([], pa.binary())]).dictionary_encode()
+    vocabulary = {word: k for k, word in enumerate(words.dictionary.to_pylist())}
+    term = words.indices.to_numpy().astype(np.int64)
+    scale = _rarity(texts, vocabulary) * _link(term, np.repeat(label, sizes), len(vocabulary), label)
+    counts = np.concatenate([c.flatten().to_numpy() for c in bags["counts"].chunks] or [np.zeros(0)])
+    index = _index(vocabulary, scale, term, counts, sizes, label, bags["doc_id"].to_numpy())
+    return _calibrated(sample, index, rate, label[sizes == 0])
 
 
 def score_toxicity(documents: DataFrame, model: Model, carry: bool = False) -> DataFrame:
@@ -113,96 +117,133 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each text and how often each one occurs."""
     for batch in batches:
-        for text, label in zip(batch["text"], batch["label"].to_pylist(), strict=True):
-            words = list(set(normal_words(text.as_py())))
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array([label] * len(words), pa.int32())],
-                                             ["word", "label"])
-
+        bags = [Counter(normal_words(text.as_py())) for text in batch["text"]]
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["label"], pa.array([list(b) for b in bags], pa.list_(pa.binary())),
+             pa.array([list(b.values()) for b in bags], pa.list_(pa.int32()))], ["doc_id", "label", "words", "counts"])
 
-def _vector(text: str | None, idf: dict[bytes, tuple[int, float]]) -> tuple[list[int], list[float]]:
-    """Known words of a text in ascending order and their TF-IDF weights, of length 1 together."""
-    counts = Counter(normal_words(text))
-    found = sorted((idf[w][0], (1 + np.log(counts[w])) * idf[w][1]) for w in counts.keys() & idf.keys())
-    length = sum(w * w for _, w in found) ** 0.5
-    return [t for t, _ in found], [float(w / length) for _, w in found]
 
+def _rarity(texts: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarray:
+    """Inverse document frequency of each word, over all texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
-def _vectors(idf: dict[bytes, tuple[int, float]]) -> Callable:
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, seen = shared.value, np.zeros(len(shared.value) + 1, np.int64)
         for batch in batches:
-            found = [_vector(t.as_py(), idf) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["label"], pa.array([t for t, _ in found], pa.list_(pa.int32())),
-                 pa.array([w for _, w in found], pa.list_(pa.float32()))], ["doc_id", "label", "terms", "weights"])
+            seen[-1] += batch.num_rows
+            for text in batch["text"]:
+                seen[[known[w] for w in set(normal_words(text.as_py())) if w in known]] += 1
+        found = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(seen[found], pa.int64())], ["term", "n"])
 
-    return scan
+    found = texts.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros(len(vocabulary) + 1)
+    seen[found["term"].to_numpy()] = found["n"].to_numpy()
+    return np.log(1 + seen[-1] / np.maximum(seen[:-1], 1))
+
+
+def _link(term: np.ndarray, label: np.ndarray, terms: int, labels: np.ndarray) -> np.ndarray:
+    """1 for a word that occurs with label 1 as often as chance allows; more by the likelihood ratio beyond that."""
+    n, t = np.bincount(term, minlength=terms).astype(float), np.bincount(term, label, terms)
+    total, toxic = max(len(labels), 1), labels.sum()
+
+    def part(seen, expected):
+        return seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+
+    clean = total - toxic
+    ratio = 2 * (part(t, n * toxic / total) + part(n - t, n * clean / total)
+                 + part(toxic - t, (total - n) * toxic / total) + part(clean - n + t, (total - n) * clean / total))
+    return 1 + np.maximum(ratio - CHANCE, 0)
 
 
-def _index(idf: dict[bytes, tuple[int, float]], rows: list) -> Index:
-    """Like examples stand next to each other, so that few blocks hold large weights of a term."""
-    sizes = [len(r["terms"]) for r in rows]
-    term = np.array([t for r in rows for t in r["terms"]], np.int64)
-    weight = np.array([w for r in rows for w in r["weights"]], np.float64)
-    example = np.repeat(np.arange(len(rows)), sizes)
-    order = np.lexsort((example, term))
-    term, weight, example = term[order], weight[order], example[order]
-    largest = np.zeros((len(idf), len(rows) // _BLOCK + 1))
+def vector(text: str | None, terms: dict[bytes, int], scale: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Known words of a text in ascending order and their TF-IDF weights, of length 1 together."""
+    term, count = np.unique(np.array([terms[w] for w in normal_words(text) if w in terms], np.int64), return_counts=True)
+    weight = (1 + np.log(count)) * scale[term]
+    return term, weight / np.sqrt(weight @ weight) if len(term) else weight
+
+
+def _index(vocabulary: dict[bytes, int], scale: np.ndarray, term: np.ndarray, counts: np.ndarray, sizes: np.ndarray,
+           label: np.ndarray, doc_id: np.ndarray) -> Index:
+    """Examples that share a weighty word (an insult, or an article of their language) stand together, so blocks differ."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    weight = (1 + np.log(counts)) * scale[term]
+    weight /= np.sqrt(np.bincount(owner, weight * weight, len(sizes)))[owner]
+    total = np.bincount(term, weight, len(vocabulary))
+    leading = np.full(len(sizes), -1)
+    rising = np.lexsort((term, total[term]))
+    leading[owner[rising]] = term[rising]
+    order = np.lexsort((doc_id, leading))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    example, blocks = place[owner], len(sizes) // _BLOCK + 1
+    sort = np.lexsort((example, term, example // _BLOCK))
+    term, example, weight = term[sort], example[sort], weight[sort].astype(np.float32)
+    largest = np.zeros((len(vocabulary), blocks), np.float32)
     np.maximum.at(largest, (term, example // _BLOCK), weight)
-    return Index(idf, np.searchsorted(term, np.arange(len(idf) + 1)), example, weight, largest,
-                 np.array([r["label"] for r in rows], np.int64), np.array([r["doc_id"] for r in rows], np.int64))
+    size = np.bincount(example // _BLOCK * len(vocabulary) + term, minlength=blocks * len(vocabulary))
+    first = (np.cumsum(size) - size).reshape(blocks, -1).T
+    return Index(_BLOCK, vocabulary, scale, largest, np.ascontiguousarray(first, np.int32),
+                 np.ascontiguousarray(size.reshape(blocks, -1).T, np.int16), example.astype(np.int32), weight, label[order], doc_id[order])
 
 
-def nearest(index: Index, terms: list[int], weights: list[float], count: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` examples of highest cosine above 0 and their cosines; of equal ones the first.  ``but`` is left out."""
-    query = np.array(weights)
-    bounds = query @ index.largest[terms]
+def nearest(index: Index, terms: np.ndarray, weights: np.ndarray, count: int, but: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` examples of highest cosine above 0 and their cosines; of equal ones the first.  Document ``but`` is left out."""
+    bounds = weights @ index.largest[terms]
     order = np.argsort(-bounds, kind="stable")
+    firsts, sizes = index.first[terms], index.size[terms]
     found, cosine = np.zeros(0, np.int64), np.zeros(0)
-    for k in range(0, len(order), 8):
-        if bounds[order[k]] <= 0 or len(found) == count and cosine[-1] > bounds[order[k]] + 1e-9:
+    for block in order:
+        if bounds[block] <= 0 or len(found) == count and cosine[-1] > bounds[block] + 1e-6:
             break
-        for block in order[k:k + 8]:
-            sums = np.zeros(_BLOCK)
-            for term, weight in zip(terms, weights, strict=True):
-                if not index.largest[term, block]:
-                    continue
-                first, last = index.start[term], index.start[term + 1]
-                a, b = first + np.searchsorted(index.example[first:last], [block * _BLOCK, (block + 1) * _BLOCK])
-                sums[index.example[a:b] - block * _BLOCK] += weight * index.weight[a:b]
-            hit = np.flatnonzero(sums)
-            found, cosine = np.concatenate((found, hit + block * _BLOCK)), np.concatenate((cosine, sums[hit]))
-        keep = np.lexsort((found, -np.round(cosine, 9)))
-        keep = keep[found[keep] != but][:count]
-        found, cosine = found[keep], cosine[keep]
+        size = sizes[:, block].astype(np.int64)
+        ends = np.cumsum(size)
+        if not ends[-1]:
+            continue
+        posting = np.repeat(firsts[:, block] - ends + size, size) + np.arange(ends[-1])
+        sums = np.bincount(index.example[posting] - block * index.width, np.repeat(weights, size) * index.weight[posting], index.width)
+        hit = np.flatnonzero(sums >= (cosine[-1] - 1e-6 if len(found) == count else 1e-12))
+        hit = hit[index.doc_id[hit + block * index.width] != but] if but is not None else hit
+        if len(hit):
+            found, cosine = np.concatenate((found, hit + block * index.width)), np.concatenate((cosine, sums[hit]))
+            keep = np.lexsort((found, -np.round(cosine, 6)))[:count]
+            found, cosine = found[keep], cosine[keep]
     return found, cosine
 
 
 def _votes(index: Index, found: np.ndarray, cosine: np.ndarray, rate: float) -> float:
-    """Share of label 1 among the neighbours by cosine; the overall rate votes as one more."""
-    return float((cosine @ index.label[found] + rate) / (cosine.sum() + 1))
-
-
-def _calibrated(index: Index, rate: float) -> Model:
-    """Fit a logistic curve from votes to labels; each example is scored by the others."""
-    count = len(index.label)
-    order = np.argsort(index.example, kind="stable")
-    term = np.repeat(np.arange(len(index.idf)), np.diff(index.start))[order]
-    weight, begin = index.weight[order], np.searchsorted(index.example[order], np.arange(count + 1))
-    known = np.flatnonzero(np.diff(begin))
-    without = np.diff(begin) == 0
-    rate_without = float((index.label[without].sum() + rate) / (without.sum() + 1))
-    x = np.array([_votes(index, *nearest(index, term[a:b].tolist(), weight[a:b].tolist(), NEIGHBOURS, i), rate)
-                  for i, a, b in zip(known, begin[known], begin[known + 1], strict=True)])
+    """Share of label 1 among the neighbours, by the inverse fourth power of distance; the overall rate votes as one more."""
+    near = (1.01 - np.minimum(cosine, 1)) ** -2
+    return float((near @ index.label[found] + rate) / (near.sum() + 1))
+
+
+def _calibrated(sample: DataFrame, index: Index, rate: float, without: np.ndarray) -> Model:
+    """Fit a logistic curve from votes to labels; each example is scored by the others.  ``without``: labels of texts without words."""
+    shared = sample.sparkSession.sparkContext.broadcast(index)
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = shared.value
+        for batch in batches:
+            known = [(*vector(text.as_py(), index.terms, index.scale), doc_id, label) for text, doc_id, label in
+                     zip(batch["text"], batch["doc_id"].to_pylist(), batch["label"].to_pylist(), strict=True)]
+            votes = [(_votes(index, *nearest(index, terms, weights, NEIGHBOURS, doc_id), rate), label)
+                     for terms, weights, doc_id, label in known if len(terms)]
+            yield pa.RecordBatch.from_arrays([pa.array([v for v, _ in votes], pa.float64()), pa.array([y for _, y in votes], pa.int32())],
+                                             ["vote", "label"])
+
+    votes = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism, "doc_id").mapInArrow(vote, "vote double, label int").toArrow()
+    votes = votes.sort_by([("vote", "ascending"), ("label", "ascending")])
+    design, y = np.stack([votes["vote"].to_numpy(), np.ones(len(votes))], 1), votes["label"].to_numpy()
     slope, offset = 4.0, -2.0
-    design, y = np.stack([x, np.ones(len(x))], 1) if len(x) else np.zeros((0, 2)), index.label[known]
     for _ in range(25):
         chance = 1 / (1 + np.exp(-np.clip(design @ [slope, offset], -30, 30)))
         pull = design.T @ (y - chance) - 0.1 * (np.array([slope, offset]) - [4.0, -2.0])
         step = np.linalg.solve(design.T @ (design * (chance * (1 - chance))[:, None]) + 0.1 * np.eye(2), pull)
         slope, offset = slope + step[0], offset + step[1]
-    return Model(index, rate, rate_without, float(slope), float(offset))
+    return Model(index, rate, float((without.sum() + rate) / (len(without) + 1)), float(slope), float(offset))
 
 
 def _score(shared) -> Callable:
@@ -211,8 +252,8 @@ def _score(shared) -> Callable:
         for batch in batches:
             scores, evidence = [], []
             for text in batch["text"]:
-                terms, weights = _vector(text.as_py(), model.index.idf)
-                if not terms:
+                terms, weights = vector(text.as_py(), model.index.terms, model.index.scale)
+                if not len(terms):
                     scores.append(model.rate_without)
                     evidence.append([])
                     continue

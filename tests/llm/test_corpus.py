@@ -1,16 +1,18 @@
+import math
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.llm import contamination, languages, mixing, vectors
+from quayside.llm import contamination, languages, mixing, toxicity, vectors
 from quayside.llm.contamination import benchmark_hits
 from quayside.llm.licences import licence_notices
 from quayside.llm.mixing import highest_quotients, mix_sources, mixed_texts
 from quayside.llm.pages import extract_main_text, fit_pages, main_texts, marginals
 from quayside.llm.labelled_pages import labelled_pages
-from quayside.llm.toxicity import fit_toxicity, nearest, score_toxicity
+from quayside.llm.toxicity import fit_toxicity, nearest, score_toxicity, vector
 from quayside.llm.vectors import similar_vectors
 
 
@@ -72,24 +74,54 @@ def test_thinly_spread_sources_meet_their_targets(spark, monkeypatch):
     assert len(taken) == 10 and all(abs(r["taken"] - r["target"]) <= 8 for r in taken)
 
 
-def test_toxic_words_are_learned_and_nearest_is_exact(spark, documents, nothing):
+def test_toxic_words_are_learned(spark, documents, nothing):
     # Made-up texts: "vile" and "foul" stand for insults.
     rows = [(i, f"a calm note {i % 7} " + ("you vile foul thing" if i % 4 == 0 else "with kind words"), int(i % 4 == 0)) for i in range(300)]
     train = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
     model = fit_toxicity(train.select("doc_id", "text"), train.select("doc_id", "label"))
     test = spark.createDataFrame([(1, "Vile!"), (2, "kind words"), (3, None), (4, "")], "doc_id bigint, text string")
     assert [r["predicted"] for r in score_toxicity(test, model).orderBy("doc_id").collect()] == [1, 0, 0, 0]
-    index, terms = model.index, [0, 1]
-    dense = np.zeros((len(index.label), len(index.idf)))
-    for term in range(len(index.idf)):
-        part = slice(index.start[term], index.start[term + 1])
-        dense[index.example[part], term] = index.weight[part]
-    want = np.sort(dense[:, terms] @ [0.6, 0.8])[::-1][:25]
-    assert np.allclose(nearest(index, terms, [0.6, 0.8], 25)[1], want)
     empty = fit_toxicity(nothing, train.select("doc_id", "label").where("false"))
     assert {r["score"] for r in score_toxicity(documents, empty).collect()} == {0.0}
 
 
+def test_neighbours_match_cosines_of_all_examples(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_BLOCK", 4)
+    random = np.random.default_rng(5)
+    texts = [" ".join(f"w{n}" for n in random.zipf(1.4, random.integers(1, 60)) if n < 500) for _ in range(120)] + ["w1 w2", "w1 w2", "", None]
+    rows = [(i, t, int(i % 3 == 0)) for i, t in enumerate(texts)]
+    train = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    index = fit_toxicity(train, train).index
+    counts = [Counter((t or "").split()) for t in texts]
+    rarity = {w: math.log(1 + len(texts) / sum(w in c for c in counts)) for c in counts for w in c}
+    assert {w.decode() for w in index.terms} == set(rarity)
+
+    def weights(bag):
+        found = {w: (1 + math.log(n)) * rarity[w] * link[w] for w, n in bag.items()}
+        length = math.sqrt(sum(v * v for v in found.values()))
+        return {w: v / length for w, v in found.items()}
+
+    link = {w.decode(): index.scale[k] / rarity[w.decode()] for w, k in index.terms.items()}
+    assert min(link.values()) >= 1 - 1e-9
+    vectors = [weights(c) for c in counts]
+    for own, text in enumerate(texts[:122]):
+        cosines = {i: sum(v * other.get(w, 0) for w, v in vectors[own].items()) for i, other in enumerate(vectors) if i != own}
+        found, cosine = nearest(index, *vector(text, index.terms, index.scale), 7, own)
+        assert cosine == pytest.approx(sorted((c for c in cosines.values() if c > 0), reverse=True)[:7], abs=1e-5)
+        assert [cosines[i] for i in index.doc_id[found]] == pytest.approx(cosine, abs=1e-5)
+
+
+def test_rare_insults_count(spark):
+    # Made-up texts: "slur0" to "slur49" stand for insults, each in five toxic texts and "once" in a single one.
+    def text(i):
+        return " ".join(f"n{(i * k) % 97}" for k in range(1, 12)) + (f" slur{i // 8 % 50}" if i % 8 == 0 else "")
+
+    rows = [(i, text(i), int(i % 8 == 0)) for i in range(2000)] + [(2000, "once seen here among others", 1)]
+    train = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    scores = {r["doc_id"]: r["predicted"] for r in score_toxicity(train, fit_toxicity(train, train)).collect()}
+    assert scores == {i: label for i, _, label in rows}
+
+
 def test_network_gradients_match_differences():
     random = np.random.default_rng(1)
     network = {k: v.astype(np.float64) for k, v in languages.new_network(3).items()}

@@ -34,6 +34,23 @@ CHANCE = 12.0
 _BLOCK = 256
 
 
+class Examples(NamedTuple):
+    """Labelled documents as vectors, in the compact form that goes to all executors.
+
+    ``terms`` numbers the words and ``scale`` weighs them.  The postings,
+    ``example`` and ``weight``, run by term; ``held`` counts those of each.
+    """
+
+    width: int
+    terms: dict[bytes, int]
+    scale: np.ndarray
+    held: np.ndarray
+    example: np.ndarray
+    weight: np.ndarray
+    label: np.ndarray
+    doc_id: np.ndarray
+
+
 class Index(NamedTuple):
     """Examples in blocks of ``width``, with the postings of each block by term.
 
@@ -42,8 +59,6 @@ class Index(NamedTuple):
     """
 
     width: int
-    terms: dict[bytes, int]
-    scale: np.ndarray
     largest: np.ndarray
     first: np.ndarray
     size: np.ndarray
@@ -54,9 +69,9 @@ class Index(NamedTuple):
 
 
 class Model(NamedTuple):
-    """The index, the rate of label 1 with and without known words, and the slope and offset of the calibration."""
+    """The examples, the rate of label 1 with and without known words, and the slope and offset of the calibration."""
 
-    index: Index
+    examples: Examples
     rate: float
     rate_without: float
     slope: float
@@ -83,8 +98,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, examples: int = EXAMPL
     term = words.indices.to_numpy().astype(np.int64)
     scale = _rarity(texts, vocabulary) * _link(term, np.repeat(label, sizes), len(vocabulary), label)
     counts = np.concatenate([c.flatten().to_numpy() for c in bags["counts"].chunks] or [np.zeros(0)])
-    index = _index(vocabulary, scale, term, counts, sizes, label, bags["doc_id"].to_numpy())
-    return _calibrated(sample, index, rate, label[sizes == 0])
+    vectors = _examples(vocabulary, scale, term, counts, sizes, label, bags["doc_id"].to_numpy())
+    return _calibrated(sample, vectors, rate, label[sizes == 0])
 
 
 def score_toxicity(documents: DataFrame, model: Model, carry: bool = False) -> DataFrame:
@@ -140,6 +155,7 @@ def _rarity(texts: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(seen[found], pa.int64())], ["term", "n"])
 
     found = texts.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    shared.destroy()
     seen = np.zeros(len(vocabulary) + 1)
     seen[found["term"].to_numpy()] = found["n"].to_numpy()
     return np.log(1 + seen[-1] / np.maximum(seen[:-1], 1))
@@ -166,8 +182,8 @@ def vector(text: str | None, terms: dict[bytes, int], scale: np.ndarray) -> tupl
     return term, weight / np.sqrt(weight @ weight) if len(term) else weight
 
 
-def _index(vocabulary: dict[bytes, int], scale: np.ndarray, term: np.ndarray, counts: np.ndarray, sizes: np.ndarray,
-           label: np.ndarray, doc_id: np.ndarray) -> Index:
+def _examples(vocabulary: dict[bytes, int], scale: np.ndarray, term: np.ndarray, counts: np.ndarray, sizes: np.ndarray,
+              label: np.ndarray, doc_id: np.ndarray) -> Examples:
     """Examples that share a weighty word (an insult, or an article of their language) stand together, so blocks differ."""
     owner = np.repeat(np.arange(len(sizes)), sizes)
     weight = (1 + np.log(counts)) * scale[term]
@@ -179,15 +195,23 @@ def _index(vocabulary: dict[bytes, int], scale: np.ndarray, term: np.ndarray, co
     order = np.lexsort((doc_id, leading))
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
-    example, blocks = place[owner], len(sizes) // _BLOCK + 1
-    sort = np.lexsort((example, term, example // _BLOCK))
-    term, example, weight = term[sort], example[sort], weight[sort].astype(np.float32)
-    largest = np.zeros((len(vocabulary), blocks), np.float32)
-    np.maximum.at(largest, (term, example // _BLOCK), weight)
-    size = np.bincount(example // _BLOCK * len(vocabulary) + term, minlength=blocks * len(vocabulary))
+    example = place[owner]
+    sort = np.lexsort((example, term))
+    return Examples(_BLOCK, vocabulary, scale, np.bincount(term, minlength=len(vocabulary)).astype(np.int32),
+                    example[sort].astype(np.int32), weight[sort].astype(np.float32), label[order], doc_id[order])
+
+
+def block_index(examples: Examples) -> Index:
+    """The inverted index of the examples, made by each task from their compact form."""
+    terms, blocks = len(examples.terms), len(examples.label) // examples.width + 1
+    term, block = np.repeat(np.arange(terms), examples.held), examples.example // examples.width
+    largest = np.zeros((terms, blocks), np.float32)
+    np.maximum.at(largest, (term, block), examples.weight)
+    size = np.bincount(block * terms + term, minlength=blocks * terms)
     first = (np.cumsum(size) - size).reshape(blocks, -1).T
-    return Index(_BLOCK, vocabulary, scale, largest, np.ascontiguousarray(first, np.int32),
-                 np.ascontiguousarray(size.reshape(blocks, -1).T, np.int16), example.astype(np.int32), weight, label[order], doc_id[order])
+    order = np.argsort(block, kind="stable")
+    return Index(examples.width, largest, np.ascontiguousarray(first, np.int32), np.ascontiguousarray(size.reshape(blocks, -1).T, np.int32),
+                 examples.example[order], examples.weight[order], examples.label, examples.doc_id)
 
 
 def nearest(index: Index, terms: np.ndarray, weights: np.ndarray, count: int, but: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -220,21 +244,22 @@ def _votes(index: Index, found: np.ndarray, cosine: np.ndarray, rate: float) ->
     return float((near @ index.label[found] + rate) / (near.sum() + 1))
 
 
-def _calibrated(sample: DataFrame, index: Index, rate: float, without: np.ndarray) -> Model:
+def _calibrated(sample: DataFrame, examples: Examples, rate: float, without: np.ndarray) -> Model:
     """Fit a logistic curve from votes to labels; each example is scored by the others.  ``without``: labels of texts without words."""
-    shared = sample.sparkSession.sparkContext.broadcast(index)
+    shared = sample.sparkSession.sparkContext.broadcast(examples)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
+        index, terms, scale = block_index(shared.value), shared.value.terms, shared.value.scale
         for batch in batches:
-            known = [(*vector(text.as_py(), index.terms, index.scale), doc_id, label) for text, doc_id, label in
+            known = [(*vector(text.as_py(), terms, scale), doc_id, label) for text, doc_id, label in
                      zip(batch["text"], batch["doc_id"].to_pylist(), batch["label"].to_pylist(), strict=True)]
-            votes = [(_votes(index, *nearest(index, terms, weights, NEIGHBOURS, doc_id), rate), label)
-                     for terms, weights, doc_id, label in known if len(terms)]
+            votes = [(_votes(index, *nearest(index, found, weights, NEIGHBOURS, doc_id), rate), label)
+                     for found, weights, doc_id, label in known if len(found)]
             yield pa.RecordBatch.from_arrays([pa.array([v for v, _ in votes], pa.float64()), pa.array([y for _, y in votes], pa.int32())],
                                              ["vote", "label"])
 
     votes = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism, "doc_id").mapInArrow(vote, "vote double, label int").toArrow()
+    shared.destroy()
     votes = votes.sort_by([("vote", "ascending"), ("label", "ascending")])
     design, y = np.stack([votes["vote"].to_numpy(), np.ones(len(votes))], 1), votes["label"].to_numpy()
     slope, offset = 4.0, -2.0
@@ -243,24 +268,25 @@ def _calibrated(sample: DataFrame, index: Index, rate: float, without: np.ndarra
         pull = design.T @ (y - chance) - 0.1 * (np.array([slope, offset]) - [4.0, -2.0])
         step = np.linalg.solve(design.T @ (design * (chance * (1 - chance))[:, None]) + 0.1 * np.eye(2), pull)
         slope, offset = slope + step[0], offset + step[1]
-    return Model(index, rate, float((without.sum() + rate) / (len(without) + 1)), float(slope), float(offset))
+    return Model(examples, rate, float((without.sum() + rate) / (len(without) + 1)), float(slope), float(offset))
 
 
 def _score(shared) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
+        index = block_index(model.examples)
         for batch in batches:
             scores, evidence = [], []
             for text in batch["text"]:
-                terms, weights = vector(text.as_py(), model.index.terms, model.index.scale)
+                terms, weights = vector(text.as_py(), model.examples.terms, model.examples.scale)
                 if not len(terms):
                     scores.append(model.rate_without)
                     evidence.append([])
                     continue
-                found, cosine = nearest(model.index, terms, weights, NEIGHBOURS)
-                vote = model.slope * _votes(model.index, found, cosine, model.rate) + model.offset
+                found, cosine = nearest(index, terms, weights, NEIGHBOURS)
+                vote = model.slope * _votes(index, found, cosine, model.rate) + model.offset
                 scores.append(float(1 / (1 + np.exp(-np.clip(vote, -30, 30)))))
-                evidence.append([{"doc_id": int(model.index.doc_id[i]), "cosine": float(c), "label": int(model.index.label[i])}
+                evidence.append([{"doc_id": int(index.doc_id[i]), "cosine": float(c), "label": int(index.label[i])}
                                  for i, c in zip(found[:EVIDENCE], cosine[:EVIDENCE], strict=True)])
             kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("label", pa.int32())]))
             found = {"doc_id": batch["doc_id"], "score": pa.array(scores, pa.float64()), "evidence": pa.array(evidence, kind), **handed_on(batch)}

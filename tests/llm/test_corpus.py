@@ -12,7 +12,7 @@ from quayside.llm.licences import licence_notices
 from quayside.llm.mixing import highest_quotients, mix_sources, mixed_texts
 from quayside.llm.pages import extract_main_text, fit_pages, main_texts, marginals
 from quayside.llm.labelled_pages import labelled_pages
-from quayside.llm.toxicity import fit_toxicity, nearest, score_toxicity, vector
+from quayside.llm.toxicity import block_index, fit_toxicity, nearest, score_toxicity, vector
 from quayside.llm.vectors import similar_vectors
 
 
@@ -91,22 +91,23 @@ def test_neighbours_match_cosines_of_all_examples(spark, monkeypatch):
     texts = [" ".join(f"w{n}" for n in random.zipf(1.4, random.integers(1, 60)) if n < 500) for _ in range(120)] + ["w1 w2", "w1 w2", "", None]
     rows = [(i, t, int(i % 3 == 0)) for i, t in enumerate(texts)]
     train = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
-    index = fit_toxicity(train, train).index
+    examples = fit_toxicity(train, train).examples
+    index = block_index(examples)
     counts = [Counter((t or "").split()) for t in texts]
     rarity = {w: math.log(1 + len(texts) / sum(w in c for c in counts)) for c in counts for w in c}
-    assert {w.decode() for w in index.terms} == set(rarity)
+    assert {w.decode() for w in examples.terms} == set(rarity)
 
     def weights(bag):
         found = {w: (1 + math.log(n)) * rarity[w] * link[w] for w, n in bag.items()}
         length = math.sqrt(sum(v * v for v in found.values()))
         return {w: v / length for w, v in found.items()}
 
-    link = {w.decode(): index.scale[k] / rarity[w.decode()] for w, k in index.terms.items()}
+    link = {w.decode(): examples.scale[k] / rarity[w.decode()] for w, k in examples.terms.items()}
     assert min(link.values()) >= 1 - 1e-9
     vectors = [weights(c) for c in counts]
     for own, text in enumerate(texts[:122]):
         cosines = {i: sum(v * other.get(w, 0) for w, v in vectors[own].items()) for i, other in enumerate(vectors) if i != own}
-        found, cosine = nearest(index, *vector(text, index.terms, index.scale), 7, own)
+        found, cosine = nearest(index, *vector(text, examples.terms, examples.scale), 7, own)
         assert cosine == pytest.approx(sorted((c for c in cosines.values() if c > 0), reverse=True)[:7], abs=1e-5)
         assert [cosines[i] for i in index.doc_id[found]] == pytest.approx(cosine, abs=1e-5)
 

@@ -31,7 +31,7 @@ EVIDENCE = 3
 #: Likelihood ratio between a word and the label up to which chance explains it (one unrelated word in 2,000 exceeds it).
 CHANCE = 12.0
 
-_BLOCK = 256
+_BLOCK = 1024
 
 
 class Examples(NamedTuple):

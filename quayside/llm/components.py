@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,16 +28,3 @@ def connected_components(links: DataFrame) -> DataFrame:
         jump = labels.select(F.col("node").alias("near"), F.col("component").alias("next"))
         labels = (labels.join(near, "node").select("node", "component", F.least("component", "near").alias("near"))
                   .join(jump, "near").select("node", F.col("component").alias("old"), F.least("near", "next").alias("component")))
-
-
-def group_roots(linked: np.ndarray) -> np.ndarray:
-    """The first member of each row's group, from a symmetric matrix of links between few rows."""
-    left, right = np.nonzero(linked)
-    root = np.arange(len(linked))
-    while True:
-        low = root.copy()
-        np.minimum.at(low, left, root[right])
-        low = low[low]
-        if (low == root).all():
-            return root
-        root = low

@@ -247,3 +247,25 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, block_rows, cell_rows)
         group = np.array([min(group[i], *group[linked[i]]) if linked[i].any() else group[i] for i in range(150)])
     assert all(got[i] == (linked[i].sum(), group[i], group[i] == i) for i in range(150))
     assert all(got[i] == (0, i, True) for i, _, _ in odd)
+
+
+def test_vectors_without_clusters_move_once_for_each_block(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_ROWS", 20)
+    moved = spark.sparkContext.accumulator(0)
+    join = vectors._join
+
+    def counted(cosine):
+        inner = join(cosine)
+
+        def run(key, rows):
+            moved.add(rows.num_rows)
+            return inner(key, rows)
+
+        return run
+
+    monkeypatch.setattr(vectors, "_join", counted)
+    random = np.random.default_rng(6).standard_normal((600, 32))
+    rows = [(i, v.tolist(), 1) for i, v in enumerate([*random, random[7] * 2])]
+    got = similar_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")).where("n_links > 0").collect()
+    assert sorted(tuple(r) for r in got) == [(7, 1, 7, True), (600, 1, 7, False)]
+    assert moved.value == 601

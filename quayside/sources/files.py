@@ -78,8 +78,8 @@ def file_listing(spark: SparkSession, path: str, pattern: str = "*") -> DataFram
             .load(path).select("path", "length", "modificationTime"))
 
 
-def file_digests(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """SHA-256 of every file under ``path``, computed on the executors."""
+def file_digests(spark: SparkSession, path: str | list[str], pattern: str = "*") -> DataFrame:
+    """SHA-256 of every file under ``path`` (or several paths), computed on the executors."""
     return (spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
             .load(path).select("path", "length", F.sha2(F.col("content"), 256).alias("sha256")))
 
@@ -91,14 +91,18 @@ def input_checksums(spark: SparkSession, folder: str, expected: list[str]) -> Da
     folder whose part files are each digested).  Columns: ``expected``,
     ``path``, ``size``, ``sha256``, ``present`` and ``digest_in_name`` (the
     file name carries its own digest, as checksum-named deliveries do).
-    Digests are computed on the executors; the manifest is the caller's
-    short list, so it is the side that is broadcast.
+    Files are listed first, so that only the expected ones are read.  Digests
+    are computed on the executors; the manifest is the caller's short list,
+    so it is the side that is broadcast.
     """
     root = folder.rstrip("/")
-    files = file_digests(spark, root).withColumn(
-        "_rel", F.regexp_replace(F.col("path"), r"^.*?" + re.escape(re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "", root)) + "/", ""))
-    files = files.withColumn("_top", F.element_at(F.split("_rel", "/"), 1))
+    below = r"^.*?" + re.escape(re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "", root)) + "/"
+    top = F.element_at(F.split(F.regexp_replace(F.col("path"), below, ""), "/"), 1)
+    found = [r["top"] for r in file_listing(spark, root).select(top.alias("top")).where(F.col("top").isin(expected)).distinct().collect()]
+    paths = [f"{root}/" + re.sub(r"([\\*?\[\]{}])", r"\\\1", name) for name in found]
     manifest = spark.createDataFrame([(name,) for name in expected], "expected STRING")
+    files = file_digests(spark, paths) if paths else spark.createDataFrame([], "path STRING, length BIGINT, sha256 STRING")
+    files = files.withColumn("_top", top)
     joined = files.join(F.broadcast(manifest), files["_top"] == manifest["expected"], "right")
     name = F.element_at(F.split(F.col("path"), "/"), -1)
     return joined.select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import feed, tables
 from quayside.plans import file_jobs
-from quayside.sources import fetch, stage, workbooks
+from quayside.sources import fetch, files, stage, workbooks
 
 
 def _tmp():
@@ -61,6 +61,19 @@ def test_input_checksums_digest_and_missing(spark):
     assert rows["absent.csv"]["present"] is False and rows["absent.csv"]["sha256"] is None
 
 
+def test_input_checksums_read_only_expected_files(spark, monkeypatch):
+    folder = _tmp()
+    for name in ("part [1] {a}.csv", "other.csv"):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(b"made-up delivery for the test\n")
+    read, digests = [], files.file_digests
+    monkeypatch.setattr(files, "file_digests", lambda spark, path: read.append(digests(spark, path)) or read[-1])
+    rows = file_jobs.input_file_checksums(spark, folder, ["part [1] {a}.csv", "absent.csv"]).collect()
+    assert {(r["expected"], r["present"]) for r in rows} == {("part [1] {a}.csv", True), ("absent.csv", False)}
+    assert [r.count() for r in read] == [1]
+    assert [r["present"] for r in file_jobs.input_file_checksums(spark, folder, ["absent.csv"]).collect()] == [False]
+
+
 def test_input_checksums_over_data_folder(spark, sf001):
     rows = file_jobs.input_file_checksums(spark, sf001).collect()
     assert {r["expected"] for r in rows} == set(file_jobs.CLASSIFICATION_INPUTS)

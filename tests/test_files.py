@@ -6,6 +6,7 @@ import os
 import tempfile
 import zipfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from quayside.operators import feed, tables
@@ -277,3 +278,11 @@ class _Raw:
 
     def __str__(self):
         return self.text
+
+
+def test_workbook_rows_are_handed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(workbooks, "PART_ROWS", 4)
+    book = _inline_xlsx({"TRANS": [["n"], *[[f"made up {i}"] for i in range(9)]]})
+    parts = list(workbooks._parse_batches(None)(iter([pd.DataFrame({"path": ["a", "b", "c"], "content": [book, b"broken", book]})])))
+    assert [len(p) for p in parts] == [4, 4, 4, 4, 3]
+    assert sum(p["error"].notna().sum() for p in parts) == 1

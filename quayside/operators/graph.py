@@ -3,7 +3,8 @@
 Every search is a frontier loop on the driver that only builds plans: one
 join of the frontier with the arcs per hop, written to the shared
 checkpoint folder so each hop's lineage stays short.  The data itself
-never leaves the executors.
+never leaves the executors: arcs and visited nodes are joined by merging,
+as a broadcast would pass them through the driver at every hop.
 """
 
 from __future__ import annotations
@@ -34,14 +35,14 @@ def reachable(arcs: DataFrame, start: str) -> DataFrame:
     ``start`` itself appears only when it lies on a cycle.
     """
     checkpoint_root(arcs.sparkSession)
-    a = arcs.checkpoint(eager=True)
+    a = arcs.checkpoint(eager=True).hint("merge")
     spark = arcs.sparkSession
     frontier = spark.createDataFrame([(start,)], "node string")
     visited = None
     for hop in count(1):
         step = frontier.join(a, frontier["node"] == a["src"]).select(F.col("dst").alias("node")).distinct()
         if visited is not None:
-            step = step.join(visited, "node", "left_anti")
+            step = step.join(visited.hint("merge"), "node", "left_anti")
         step = step.withColumn("hops", F.lit(hop)).checkpoint(eager=True)
         if step.isEmpty():
             break
@@ -55,7 +56,7 @@ def reachable(arcs: DataFrame, start: str) -> DataFrame:
 def simple_paths(arcs: DataFrame, start: str) -> DataFrame:
     """Every path of one or more arcs from ``start`` that visits no node twice."""
     checkpoint_root(arcs.sparkSession)
-    a = arcs.checkpoint(eager=True)
+    a = arcs.checkpoint(eager=True).hint("merge")
     spark = arcs.sparkSession
     frontier = spark.createDataFrame([([start], start)], "path array<string>, end_node string")
     found = []
@@ -83,7 +84,7 @@ def _distances(arcs: DataFrame, start: str) -> DataFrame:
     frontier = dist
     for hop in count(1):
         step = (frontier.join(arcs, frontier["node"] == arcs["src"]).select(F.col("dst").alias("node")).distinct()
-                .join(dist, "node", "left_anti").withColumn("d", F.lit(hop)).checkpoint(eager=True))
+                .join(dist.hint("merge"), "node", "left_anti").withColumn("d", F.lit(hop)).checkpoint(eager=True))
         if step.isEmpty():
             return dist
         dist = dist.unionByName(step).checkpoint(eager=True)
@@ -98,7 +99,7 @@ def all_shortest_paths(links: DataFrame, a: str, b: str) -> DataFrame:
     those links only, so no path longer than the shortest is ever built.
     """
     checkpoint_root(links.sparkSession)
-    arcs = links.checkpoint(eager=True)
+    arcs = links.checkpoint(eager=True).hint("merge")
     spark = links.sparkSession
     empty = spark.createDataFrame([], "path array<string>, hops int")
     if a == b:
@@ -111,9 +112,9 @@ def all_shortest_paths(links: DataFrame, a: str, b: str) -> DataFrame:
     back = arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     db = _distances(back, b)
     on_path = (arcs.join(da.select(F.col("node").alias("src"), F.col("d").alias("du")), "src")
-               .join(db.select(F.col("node").alias("dst"), F.col("d").alias("dv")), "dst")
+               .join(db.select(F.col("node").alias("dst"), F.col("d").alias("dv")).hint("merge"), "dst")
                .filter(F.col("du") + 1 + F.col("dv") == total)
-               .select("src", "dst", "du").checkpoint(eager=True))
+               .select("src", "dst", "du").checkpoint(eager=True).hint("merge"))
     paths = spark.createDataFrame([([a], a)], "path array<string>, end_node string")
     for hop in range(total):
         layer = on_path.filter(F.col("du") == hop)

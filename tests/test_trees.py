@@ -127,3 +127,16 @@ def test_tree_queries_run(spark, sf0001):
               tj.graph_paths, tj.shortest_paths):
         df = q(spark, sf0001)
         df.collect()
+
+
+def test_searches_broadcast_nothing(spark):
+    arcs = spark.createDataFrame([("a", "b"), ("b", "d"), ("a", "c"), ("c", "d"), ("d", "e")], "src string, dst string")
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "1")
+    try:
+        paths = sorted(tuple(r) for r in graph.all_shortest_paths(graph.undirected(arcs), "a", "e").collect())
+        assert paths == [(["a", "b", "d", "e"], 3), (["a", "c", "d", "e"], 3)]
+        assert {tuple(r) for r in graph.reachable(arcs, "a").collect()} == {("b", 1), ("c", 1), ("d", 2), ("e", 3)}
+        assert graph.simple_paths(arcs, "a").count() == 6
+    finally:
+        spark.conf.unset(limit)

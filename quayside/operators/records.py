@@ -94,7 +94,8 @@ def valid_owners_on(txns: DataFrame, owners: DataFrame) -> DataFrame:
     An owner is listed once for each stretch of ``STRETCH_DAYS`` days that
     its period touches, within the days that transactions fall on.  So a
     transaction only meets owners valid at about its time, and the rows of a
-    busy account spread over its stretches.
+    busy account spread over its stretches.  Owners are never broadcast: the
+    size of their table doesn't tell how often they are listed.
     """
     t = txns.filter(F.col("value_date").isNotNull())
     first, last = t.agg(F.min("value_date"), F.max("value_date")).first()
@@ -107,4 +108,4 @@ def valid_owners_on(txns: DataFrame, owners: DataFrame) -> DataFrame:
          .withColumn("_stretch", F.explode(touched)))
     cond = ((t["account_no"] == o["parent_code"]) & (stretch(t["value_date"]) == o["_stretch"])
             & (o["from_date"] <= t["value_date"]) & (t["value_date"] <= o["to_date"]))
-    return t.join(o, cond).select("txn_ref", "account_no", "value_date", "owner_id", "code", "ubo_type")
+    return t.join(o.hint("merge"), cond).select("txn_ref", "account_no", "value_date", "owner_id", "code", "ubo_type")

@@ -82,3 +82,14 @@ def test_classification_reports_errors_apart(spark, sf001, tmp_path):
     errors = spark.read.parquet(str(tmp_path / "out" / "errors"))
     assert errors.count() == labelled.where("trans_type = 'ERROR'").count() > 0
     assert {r.trans_type for r in errors.select("trans_type").distinct().collect()} == {"ERROR"}
+
+
+def test_owners_listed_many_times_are_not_broadcast(spark):
+    txns = spark.sql("SELECT 't' || id AS txn_ref, 'a' AS account_no, date_add(DATE'2000-01-01', int(id) * 100) AS value_date FROM range(90)")
+    owners = spark.sql("SELECT 1L AS owner_id, 'a' AS parent_code, 'c' AS code, 'W-9' AS ubo_type, DATE'2000-01-01' AS from_date, DATE'2030-01-01' AS to_date")
+    limit = "spark.sql.maxBroadcastTableSize"
+    spark.conf.set(limit, "1")
+    try:
+        assert records.valid_owners_on(txns, owners).count() == 90
+    finally:
+        spark.conf.unset(limit)

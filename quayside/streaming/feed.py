@@ -46,17 +46,18 @@ def start_parse(lines: DataFrame, out_dir: str, checkpoint: str, available_now:
 
     Each micro-batch is written under its batch id with overwrite, so a batch
     replayed after a failure replaces its own output and nothing is doubled.
+    The parsed lines are written once, beside the outputs, and each output is
+    picked from there, so that no task rereads all that another has parsed.
     """
     classified = feed.classified_feed(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, rows in (("orders", feed.order_rows(batch)), ("definitions", feed.definition_rows(batch)),
-                               ("rejects", feed.rejected_lines(batch))):
-                rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        parsed = f"{out_dir}/parsed/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(parsed)
+        rows = batch.sparkSession.read.schema(batch.schema).parquet(parsed)
+        for name, picked in (("orders", feed.order_rows(rows)), ("definitions", feed.definition_rows(rows)),
+                             ("rejects", feed.rejected_lines(rows))):
+            picked.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
 
     writer = classified.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, interval).start()

@@ -88,3 +88,12 @@ def test_topic_batch_queries_match_sql(spark, sf001):
     assert_same_rows(sj.drop_repeated_values(spark, sf001), sj.DROP_REPEATED_VALUES_SQL, sf001)
     assert_same_rows(sj.topic_successor_pairs(spark, sf001), sj.TOPIC_SUCCESSOR_PAIRS_SQL, sf001)
     assert sj.tennis_event_timeline(spark, sf001).count() > 0
+
+
+def test_feed_is_parsed_once_into_a_table(spark, sf0001, tmp_path):
+    lines = spark.read.parquet(f"{sf0001}/feed_lines.parquet")
+    stream = read_stream(spark, f"{sf0001}/feed_lines.parquet", lines.schema)
+    feed_stream.start_parse(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    parsed, orders = (spark.read.parquet(str(tmp_path / "out" / name)).drop("batch_id") for name in ("parsed", "orders"))
+    assert parsed.count() == feed.classified_feed(lines).count()
+    assert orders.count() == feed.order_rows(parsed).count() > 0

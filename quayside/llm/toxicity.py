@@ -33,9 +33,12 @@ CHANCE = 12.0
 
 _BLOCK = 1024
 
+#: Documents whose scores leave a task at once.
+PIECE = 256
+
 
 class Examples(NamedTuple):
-    """Labelled documents as vectors, in the compact form that goes to all executors.
+    """Labelled documents as vectors.
 
     ``terms`` numbers the words and ``scale`` weighs them.  The postings,
     ``example`` and ``weight``, run by term; ``held`` counts those of each.
@@ -111,9 +114,9 @@ def score_toxicity(documents: DataFrame, model: Model, carry: bool = False) -> D
     of label 1 among examples without known words, and has no evidence.
     ``carry`` adds all columns of the document as ``document``.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                             *([with_document(documents)] if carry else []))
+    shared = documents.sparkSession.sparkContext.broadcast(_lookup(model))
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"),
+                             with_document(documents) if carry else F.col("text").cast("string").alias("text"))
     columns = "doc_id bigint, score double, evidence array<struct<doc_id:bigint,cosine:double,label:int>>"
     return (texts.mapInArrow(_score(shared), result_schema(columns, documents, carry))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
@@ -202,7 +205,7 @@ def _examples(vocabulary: dict[bytes, int], scale: np.ndarray, term: np.ndarray,
 
 
 def block_index(examples: Examples) -> Index:
-    """The inverted index of the examples, made by each task from their compact form."""
+    """The inverted index of the examples, made once and sent to all executors, so that no task needs memory to build it."""
     terms, blocks = len(examples.terms), len(examples.label) // examples.width + 1
     term, block = np.repeat(np.arange(terms), examples.held), examples.example // examples.width
     largest = np.zeros((terms, blocks), np.float32)
@@ -246,10 +249,10 @@ def _votes(index: Index, found: np.ndarray, cosine: np.ndarray, rate: float) ->
 
 def _calibrated(sample: DataFrame, examples: Examples, rate: float, without: np.ndarray) -> Model:
     """Fit a logistic curve from votes to labels; each example is scored by the others.  ``without``: labels of texts without words."""
-    shared = sample.sparkSession.sparkContext.broadcast(examples)
+    shared = sample.sparkSession.sparkContext.broadcast((examples.terms, examples.scale, block_index(examples)))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, terms, scale = block_index(shared.value), shared.value.terms, shared.value.scale
+        terms, scale, index = shared.value
         for batch in batches:
             known = [(*vector(text.as_py(), terms, scale), doc_id, label) for text, doc_id, label in
                      zip(batch["text"], batch["doc_id"].to_pylist(), batch["label"].to_pylist(), strict=True)]
@@ -271,14 +274,18 @@ def _calibrated(sample: DataFrame, examples: Examples, rate: float, without: np.
     return Model(examples, rate, float((without.sum() + rate) / (len(without) + 1)), float(slope), float(offset))
 
 
+def _lookup(model: Model) -> tuple[Model, dict[bytes, int], np.ndarray, Index]:
+    """What scoring needs: the model without its examples, the numbers and weights of their words, and their index."""
+    return model._replace(examples=None), model.examples.terms, model.examples.scale, block_index(model.examples)
+
+
 def _score(shared) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        index = block_index(model.examples)
-        for batch in batches:
+        model, known, scale, index = shared.value
+        for batch in (b.slice(first, PIECE) for b in batches for first in range(0, b.num_rows, PIECE)):
             scores, evidence = [], []
-            for text in batch["text"]:
-                terms, weights = vector(text.as_py(), model.examples.terms, model.examples.scale)
+            for text in batch["document"].field("text").cast(pa.string()) if "document" in batch.schema.names else batch["text"]:
+                terms, weights = vector(text.as_py(), known, scale)
                 if not len(terms):
                     scores.append(model.rate_without)
                     evidence.append([])

@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -112,6 +113,18 @@ def test_neighbours_match_cosines_of_all_examples(spark, monkeypatch):
         assert [cosines[i] for i in index.doc_id[found]] == pytest.approx(cosine, abs=1e-5)
 
 
+def test_scores_leave_a_task_in_pieces(spark, monkeypatch):
+    """A batch of many texts is not held a second time as one large result, and its texts go in once."""
+    monkeypatch.setattr(toxicity, "PIECE", 3)
+    documents = spark.createDataFrame([(i, f"word{i % 4} text") for i in range(10)], "doc_id bigint, text string")
+    model = toxicity.fit_toxicity(documents, documents.selectExpr("doc_id", "int(doc_id % 4 = 0) as label"))
+    batch = documents.selectExpr("doc_id", "struct(doc_id, text) as document").toArrow().combine_chunks().to_batches()[0]
+    pieces = list(toxicity._score(SimpleNamespace(value=toxicity._lookup(model)))(iter([batch])))
+    assert [p.num_rows for p in pieces] == [3, 3, 3, 1]
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(documents, model).collect()}
+    assert {i: s for p in pieces for i, s in zip(p["doc_id"].to_pylist(), p["score"].to_pylist(), strict=True)} == scores
+
+
 def test_rare_insults_count(spark):
     # Made-up texts: "slur0" to "slur49" stand for insults, each in five toxic texts and "once" in a single one.
     def text(i):

@@ -70,7 +70,8 @@ def blocks(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str
 
 def scan(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
          aggs: Mapping[str, tuple[str, Column]] | None = None, previous: Sequence[str] = (),
-         prefix: str = "prev_", include_current: bool = True, contiguous: bool = False) -> DataFrame:
+         prefix: str = "prev_", include_current: bool = True, contiguous: bool = False,
+         tasks: int | None = None) -> DataFrame:
     """Running aggregates and previous-row values per group, in one pass over the blocks.
 
     ``aggs`` is ``{out: (fn, column)}`` with fn one of sum, max, min; with
@@ -84,6 +85,10 @@ def scan(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] |
     ``contiguous`` says the blocks came from ``ordered_blocks`` on this same
     group and order, so each block is one stretch of the ordered sequence;
     the carry then comes from one summary row per block instead.
+
+    ``tasks`` deals the blocks to that many tasks.  Otherwise Spark merges
+    small shuffle partitions by their compressed size, and since the rows of
+    a series compress well, a merged task may sort far more than fits.
     """
     g, o = _cols(group), _cols(order)
     aggs = dict(aggs or {})
@@ -95,14 +100,17 @@ def scan(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] |
     local += [F.lag(c).over(w).alias(f"_lag_{c}") for c in previous]
     if previous:
         local.append((F.row_number().over(w) == 1).alias("_first_in_block"))
-    out = blocked.select("*", *local)
+    dealt = blocked
+    if tasks:  # Range blocks are numbered, so that each can have a task of its own.
+        numbered = dict(blocked.dtypes)[BLOCK] == "int"
+        dealt = blocked.repartitionById(tasks, F.col(BLOCK)) if numbered else blocked.repartition(tasks, BLOCK, *g)
+    out = dealt.select("*", *local)
     if contiguous and _fast_carry_ok(out, aggs):
         return _finish(out, g, _carry_by_block(blocked, out, g, o, aggs, previous), aggs, previous, prefix)
     per_block = [fns[fn](col).alias(f"_tot_{name}") for name, (fn, col) in aggs.items()]
     if previous:
         per_block.append(F.max_by(F.struct(*previous), F.struct(*o)).alias("_last"))
-    # Totals come from the windowed rows, already partitioned by (block, group): no new shuffle.
-    totals = out.groupBy(BLOCK, *g).agg(*per_block)
+    totals = blocked.groupBy(BLOCK, *g).agg(*per_block)
     carry_w = Window.partitionBy(*g).orderBy(BLOCK)
     before = carry_w.rowsBetween(Window.unboundedPreceding, -1)
     carries = [fns[fn](F.col(f"_tot_{name}")).over(before).alias(f"_car_{name}") for name, (fn, _) in aggs.items()]
@@ -202,19 +210,19 @@ def _finish(out: DataFrame, g: list[str], carries: DataFrame | None, aggs: Mappi
 
 def running(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
             aggs: Mapping[str, tuple[str, Column]], include_current: bool = True,
-            contiguous: bool = False) -> DataFrame:
+            contiguous: bool = False, tasks: int | None = None) -> DataFrame:
     """Add running aggregates over each group in order: ``{out: (fn, column)}``, fn one of sum, max, min.
 
     With ``include_current`` false the current row is left out (the frame
     ends at the previous row), and a group's first row gets NULL.
     """
-    return scan(blocked, group, order, aggs=aggs, include_current=include_current, contiguous=contiguous)
+    return scan(blocked, group, order, aggs=aggs, include_current=include_current, contiguous=contiguous, tasks=tasks)
 
 
 def row_numbers(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
-                out: str = "row_number", contiguous: bool = False) -> DataFrame:
+                out: str = "row_number", contiguous: bool = False, tasks: int | None = None) -> DataFrame:
     """Number each group's rows from 1 in order."""
-    return running(blocked, group, order, {out: ("sum", F.lit(1).cast("bigint"))}, contiguous=contiguous)
+    return running(blocked, group, order, {out: ("sum", F.lit(1).cast("bigint"))}, contiguous=contiguous, tasks=tasks)
 
 
 def previous_values(blocked: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,

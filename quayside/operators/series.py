@@ -135,6 +135,8 @@ def majority_value(df: DataFrame, group: Sequence[str] | str, value: str,
 
 #: Rows of a series that one task compares with each other when it counts inversions.
 STRETCH_ROWS = 1 << 17
+#: About so many rows of a series are sorted by one task, whatever the number of rows.
+TASK_ROWS = 1 << 18
 
 
 def order_inversions(df: DataFrame, group: Sequence[str] | str, order: Sequence[str] | str,
@@ -154,17 +156,21 @@ def order_inversions(df: DataFrame, group: Sequence[str] | str, order: Sequence[
     from the number of rows in each combination of stretches.
     """
     g, o = _cols(group), _cols(order)
-    in_order = ordered.blocks(df.select(*g, *o, F.col(value).alias("_v")), g, o, block_width)
-    actual = ordered.row_numbers(in_order, g, o, "_act", contiguous=True).drop(ordered.BLOCK).withColumn("_vnull", F.col("_v").isNull())
+    stored = ordered.blocks(df.select(*g, *o, F.col(value).alias("_v")), g, o, block_width)
+    tasks = 1 + stored.count() // TASK_ROWS
+    # By value first: dealing rows out by value reads them twice, and so reads stored rows instead of sorting them twice.
     by_value = ["_vnull", "_v", *o]
-    places = (ordered.row_numbers(ordered.ordered_blocks(actual, g, by_value), g, by_value, "_srt", contiguous=True)
+    valued = stored.withColumn("_vnull", F.col("_v").isNull()).withColumnRenamed(ordered.BLOCK, "_place_blk")
+    valued = ordered.row_numbers(ordered.ordered_blocks(valued, g, by_value, tasks), g, by_value, "_srt", contiguous=True, tasks=tasks)
+    in_order = valued.select(*g, *o, "_vnull", "_srt", F.col("_place_blk").alias(ordered.BLOCK))
+    places = (ordered.row_numbers(in_order, g, [*o, "_srt"], "_act", contiguous=True, tasks=tasks)
               .select(*g, "_vnull", "_act", "_srt").checkpoint(eager=True))
     lines = places.groupBy(*g).agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("_srt") - F.col("_act") > jump).alias("far_ahead"))
     known = places.where("not _vnull").select(*g, "_act", "_srt", *[F.floor((F.col(c) - 1) / STRETCH_ROWS).alias(f"{c}_part") for c in ("_act", "_srt")])
     keys = [f"{name} {kind}" for name, kind in df.select(*g).dtypes]
 
     def inside(part: str, line: str, key: str) -> DataFrame:
-        return known.select(*g, part, line, F.col(key).alias("_key")).groupBy(*g, part).applyInArrow(
+        return known.select(*g, part, line, F.col(key).alias("_key")).repartition(tasks, *g, part).groupBy(*g, part).applyInArrow(
             _inversions_inside(g, line), ", ".join([*keys, "_inv bigint"]))
 
     pairs = (inside("_srt_part", "_srt", "_act").unionByName(inside("_act_part", "_act", "_srt_part"))

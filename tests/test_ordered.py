@@ -160,3 +160,28 @@ def test_null_group_spanning_blocks(spark):
         for i, (_, o, v) in enumerate(items):
             total += v
             assert got[(g, o)] == (total, items[i - 1][2] if i else None)
+
+
+def test_blocks_stay_apart_in_as_many_tasks_as_named(spark):
+    df = spark.createDataFrame(_rows(), "g string, o long, v long")
+    blocked = ordered.value_blocks(df, "o", 10)
+    merged, apart = (ordered.row_numbers(blocked, "g", "o", tasks=tasks) for tasks in (None, 7))
+    assert apart.select(F.spark_partition_id()).distinct().count() > 1
+    assert sorted(map(str, apart.collect())) == sorted(map(str, merged.collect()))
+
+
+@pytest.mark.parametrize("width, groups", [(None, (None, "x")), (8, ("w", "x"))])
+def test_order_inversions_of_odd_rows(spark, monkeypatch, width, groups):
+    # Made-up rows: a NULL group where blocks follow the rows, NULL values and rows that come twice; few rows per task and stretch.
+    monkeypatch.setattr(series, "TASK_ROWS", 16)
+    monkeypatch.setattr(series, "STRETCH_ROWS", 8)
+    rows = [(g, i, None if i % 11 == 0 else i * 7 % 23) for g in groups for i in range(60)] * 2
+    df = spark.createDataFrame(rows, "g string, o long, v long")
+    got = {r.g: (r.lines, r.inversions, r.far_ahead) for r in series.order_inversions(df, "g", "o", "v", block_width=width).collect()}
+    one = sorted((o, v is None, v or 0) for g, o, v in rows if g == "x")
+    by_value = sorted(range(len(one)), key=lambda i: (one[i][1:], one[i][0]))
+    inversions = sum(a[0] < b[0] and not a[1] and not b[1] and a[2] > b[2] for a in one for b in one)
+    far = sum(place - i > 2 for place, i in enumerate(by_value))
+    assert got == {g: (len(one), inversions, far) for g in groups}
+    empty = series.order_inversions(df.where("o < 0"), "g", "o", "v", block_width=width)
+    assert empty.count() == 0

feed_file_lines: read the feed files once

Symptom: numbering the lines of feed files read every file twice, once to count the lines of its splits and once for the lines themselves.
Evidence: on 2.4 million lines (383 MB of text), 7,200,000 rows read to return 2,400,000, with two scans of the text. Each scan planned its splits by itself, so the two could disagree if the cluster grew in between.
Fix: the lines are dealt out by split once, in as many parts as there are splits, and both the counts and the result read them from that shuffle.
Effect: at 1 GB of input CPU 348 -> 345 s, shuffle 2.55 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 4.43 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 1382 -> 1383 s, shuffle 15.33 -> 15.33 GB, spill 1.32 -> 1.07 GB, read 49.72 -> 26.59 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 1208 -> 1242 MB; with hot keys, at 1 GB of input CPU 351 -> 355 s, shuffle 2.55 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 4.43 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -29,16 +29,21 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     """Feed files as lines: ``feed_file`` (the name without folder), ``line_no`` (from 1) and ``line``.
 
-    Large files are read in splits, each by its own task.  A first pass counts
-    the lines of each split; a line's number is its place in its split after
-    the lines of the splits before.  Only that short table of splits is joined.
+    Large files are read in splits, each by its own task.  A line's number is
+    its place in its split after the lines of the splits before.  The files
+    are read once: the lines are dealt out by split, and both the counts of
+    the splits and the result take them from there.  Only the short table of
+    splits is joined.
     """
     place = ["_metadata.file_path", F.col("_metadata.file_block_start").alias("start")]
-    lines = spark.read.text(path).select(*place, F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
-    splits = lines.groupBy("file_path", "start").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    text = spark.read.text(path)
+    lines = (text.select(*place, F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+             .repartition(max(1, text.rdd.getNumPartitions()), "file_path", "start"))
+    # Counting the texts, which are never NULL, keeps all columns on both ways, so that Spark shares the dealt lines.
+    splits = lines.groupBy("file_path", "start").agg(F.min("id").alias("first"), F.count("line").alias("n"))
     before = Window.partitionBy("file_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
-    return lines.join(splits, ["file_path", "start"]).select(
+    return lines.join(F.broadcast(splits), ["file_path", "start"]).select(
         F.url_decode(F.regexp_replace(F.element_at(F.split("file_path", "/"), -1), r"\+", "%2B")).alias("feed_file"),
         (F.col("before") + F.col("id") - F.col("first") + 1).alias("line_no"), "line")
 

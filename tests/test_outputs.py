@@ -65,6 +65,16 @@ def test_feed_files_number_lines_across_splits(spark):
     assert got["two.log"] == {1: "x", 2: "", 3: "x", 4: "y"}
 
 
+def test_feed_files_are_read_once(spark, tmp_path):
+    # Made-up files: equal, empty and blank lines, and a file without any.
+    (tmp_path / "a.log").write_text("x\n\nx\n  \n")
+    (tmp_path / "b.log").write_text("")
+    lines = files.read_feed_files(spark, str(tmp_path))
+    assert sorted(map(tuple, lines.collect())) == [("a.log", 1, "x"), ("a.log", 2, ""), ("a.log", 3, "x"), ("a.log", 4, "  ")]
+    ran = lines._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert ran.count("FileScan text") == 1 and "ReusedExchange" in ran
+
+
 def test_comparison_on_near_keys(spark):
     left = [(1, 1.0), (2, 1.05), (3, 7.0), (4, None), (5, float("nan")), (6, -0.05), (7, 1e300)]
     right = [(11, 1.1), (12, 0.05), (13, 6.0), (14, None), (15, 1e300), (16, 1e300)]
